@@ -85,7 +85,7 @@ def adult_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _WINE_DISTINCT_SQL = ("(SELECT *, row_number() OVER (ORDER BY seq_no) - 1 AS counter FROM "
-                      "(SELECT DISTINCT ON (seq_no) * FROM wine_records))")
+                      "(SELECT DISTINCT ON (seq_no) * FROM wine_records ORDER BY seq_no, run_id, run_pos))")
 
 
 def _cells_sql(key_expr: str, families: dict[str, str], source: str,
@@ -107,7 +107,7 @@ WINE_LOAD_KEY_DESIGN_SQL = _cells_sql(
 ADULT_LOAD_PLAIN_SQL = _cells_sql(
     "CAST(counter AS VARCHAR)", ADULT_PLAIN_FAMILIES,
     "(SELECT *, row_number() OVER (ORDER BY seq_no) - 1 AS counter FROM "
-    "(SELECT DISTINCT ON (seq_no) * FROM adult_records))", ADULT_QUALIFIERS)
+    "(SELECT DISTINCT ON (seq_no) * FROM adult_records ORDER BY seq_no, run_id, run_pos))", ADULT_QUALIFIERS)
 ADULT_SCAN_SQL = (
     f"SELECT row_key, string_agg(qualifier || ':' || value, ',' ORDER BY family, qualifier) "
     f"AS line FROM ({ADULT_LOAD_PLAIN_SQL}) GROUP BY row_key")

@@ -37,8 +37,17 @@ def distinct_deliveries(records: DataFrame) -> DataFrame:
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per seq_no; all deliveries of a record carry the same fields."""
-    return records.dropDuplicates(["seq_no"])
+    """One row per seq_no, with the content of its first delivery.
+
+    Deliveries of a record should carry the same fields; taking the one
+    with the smallest (run_id, run_pos) keeps the result deterministic
+    when they do not.  The choice is a partial ``min`` per record, so a
+    record delivered many times costs one row per task in the shuffle.
+    """
+    rest = [c for c in records.columns if c not in ("seq_no", "run_id", "run_pos")]
+    first = F.min(F.struct("run_id", "run_pos", *rest)).alias("_f")
+    return records.groupBy("seq_no").agg(first).select(
+        "seq_no", *[F.col(f"_f.{c}").alias(c) for c in ["run_id", "run_pos", *rest]])
 
 
 def dedup_records(records: DataFrame, fields: list[str], first_pos: bool) -> DataFrame:
@@ -64,12 +73,16 @@ def wine_records_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_records(_wine(spark, data_dir), WINE_FIELDS, first_pos=True)
 
 
-WINE_RECORDS_DEDUP_SQL = (
-    "WITH d AS (SELECT DISTINCT * FROM wine_records) SELECT seq_no, count(*) AS deliveries, "
-    "arg_min(run_id, (run_id, run_pos)) AS first_run_id, arg_min(run_pos, (run_id, run_pos)) AS "
-    "first_run_pos, arg_min(emitted_at, (run_id, run_pos)) AS first_emitted_at, "
-    + ", ".join(f"any_value({f}) AS {f}" for f in WINE_FIELDS)
-    + " FROM d GROUP BY seq_no")
+def _dedup_sql(table: str, fields: list[str], first_pos: bool) -> str:
+    first = "f.run_id AS first_run_id" + (
+        ", f.run_pos AS first_run_pos, f.emitted_at AS first_emitted_at" if first_pos else "")
+    return (f"WITH d AS (SELECT DISTINCT * FROM {table}), f AS (SELECT DISTINCT ON (seq_no) * "
+            "FROM d ORDER BY seq_no, run_id, run_pos), c AS (SELECT seq_no, count(*) AS "
+            f"deliveries FROM d GROUP BY seq_no) SELECT seq_no, c.deliveries, {first}, "
+            + ", ".join(f"f.{x}" for x in fields) + " FROM f JOIN c USING (seq_no)")
+
+
+WINE_RECORDS_DEDUP_SQL = _dedup_sql("wine_records", WINE_FIELDS, True)
 
 
 def adult_records_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,11 +90,7 @@ def adult_records_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_records(_adult(spark, data_dir), ADULT_RECORD_FIELDS, first_pos=False)
 
 
-ADULT_RECORDS_DEDUP_SQL = (
-    "WITH d AS (SELECT DISTINCT * FROM adult_records) SELECT seq_no, count(*) AS deliveries, "
-    "min(run_id) AS first_run_id, "
-    + ", ".join(f"any_value({f}) AS {f}" for f in ADULT_RECORD_FIELDS)
-    + " FROM d GROUP BY seq_no")
+ADULT_RECORDS_DEDUP_SQL = _dedup_sql("adult_records", ADULT_RECORD_FIELDS, False)
 
 
 def wine_records_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,8 +176,9 @@ def adult_salary_rate_by_education(spark: SparkSession, data_dir: str) -> DataFr
 ADULT_SALARY_RATE_BY_EDUCATION_SQL = (
     "SELECT education, count(*) AS labelled, count(*) FILTER (WHERE salary_range = 'above_50k') "
     "AS above, count(*) FILTER (WHERE salary_range = 'above_50k') / count(*) AS rate FROM "
-    "(SELECT DISTINCT seq_no, education, salary_range FROM adult_records WHERE salary_range IS "
-    "NOT NULL AND education IS NOT NULL) GROUP BY education")
+    "(SELECT DISTINCT ON (seq_no) seq_no, education, salary_range FROM adult_records WHERE "
+    "salary_range IS NOT NULL AND education IS NOT NULL ORDER BY seq_no, run_id, run_pos) "
+    "GROUP BY education")
 
 
 def adult_approx_distinct_fnlwgt_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
