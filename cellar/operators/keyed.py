@@ -49,19 +49,20 @@ def scan_key_range(cells: DataFrame, start: str | None = None,
 def prefix_upper_bound(prefix: str) -> str | None:
     """Smallest string greater than every string that starts with ``prefix``.
 
-    Computed on the UTF-8 bytes: the last byte below 0xFF is incremented
-    and the rest dropped.  Returns None when there is no such bound.
+    UTF-8 byte order equals code-point order, so the bound is the prefix
+    with its last code point incremented (dropping trailing maximal code
+    points).  Returns None when there is no such bound.
     """
-    data = bytearray(prefix.encode("utf-8"))
-    while data and data[-1] == 0xFF:
-        data.pop()
-    if not data:
-        return None
-    data[-1] += 1
-    try:
-        return data.decode("utf-8")
-    except UnicodeDecodeError:
-        return None
+    chars = list(prefix)
+    while chars:
+        nxt = ord(chars[-1]) + 1
+        if 0xD800 <= nxt <= 0xDFFF:
+            nxt = 0xE000
+        if nxt <= 0x10FFFF:
+            chars[-1] = chr(nxt)
+            return "".join(chars)
+        chars.pop()
+    return None
 
 
 def composite_prefix(parts: list[str], sep: str = "-") -> str:

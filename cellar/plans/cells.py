@@ -96,19 +96,24 @@ WINE_KEY_RANGE_SCAN_SQL = _rendered_sql(
     "row_key >= 'type_3-1-' AND row_key < 'type_3-2-'")
 
 
-def wine_export_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest table state as comma-separated wine job lines."""
-    newest = keyed.newest_cells(_cells(spark, data_dir)).where(
-        F.col("qualifier").isin(WINE_FIELDS))
+def export_rows(cells: DataFrame) -> DataFrame:
+    """The newest state of a wine keyed table as ``rec_key, line`` job input:
+    the 15 wine fields in line order, empty where the row has no cell."""
+    newest = keyed.newest_cells(cells).where(F.col("qualifier").isin(WINE_FIELDS))
     # A qualifier may sit in either family; the row holds it once.
     per_row = newest.groupBy("row_key").agg(
         F.map_from_entries(F.collect_list(F.struct("qualifier", "value"))).alias("_m"))
-    all_rows = _cells(spark, data_dir).select("row_key").distinct()
+    all_rows = cells.select("row_key").distinct()
     line = F.concat_ws(",", *[F.coalesce(F.col("_m")[f], F.lit("")) for f in WINE_FIELDS])
     return (all_rows.join(per_row, "row_key", "left")
                     .select(F.col("row_key").alias("rec_key"), line.alias("line")))
 
 
+def wine_export_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest table state as comma-separated wine job lines."""
+    return export_rows(_cells(spark, data_dir))
+
+
 WINE_EXPORT_LINES_SQL = (
     f"WITH n AS {NEWEST_CELLS_SQL} SELECT k.row_key AS rec_key, concat_ws(',', "
     + ", ".join(f"coalesce(max(value) FILTER (WHERE qualifier = '{f}'), '')" for f in WINE_FIELDS)

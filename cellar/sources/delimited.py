@@ -135,8 +135,9 @@ def write_csv_lines(df: DataFrame, path: str, line: str = "line") -> None:
 def read_csv(spark: SparkSession, path: str, field_names: list[str]) -> DataFrame:
     """Read a header-less CSV file with an explicit all-text schema.
 
-    Fields are kept exactly as written (no trimming, empty stays empty);
-    a missing trailing field is null.  Numbers are parsed afterwards with
+    Fields are kept exactly as written (no trimming or case change); a
+    missing trailing field is null, and so is an unquoted empty field,
+    which Spark's CSV parser cannot tell from a missing one.  Numbers are parsed afterwards with
     the ASCII rules of :mod:`cellar.functions.text`, which the CSV reader's
     own number parsing does not follow.
     """
