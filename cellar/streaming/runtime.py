@@ -120,7 +120,13 @@ def start_batch_log(df: DataFrame, out: str, handler, output_mode: str = "append
     spark = df.sparkSession
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        handler(batch, batch_id)
+        # The handler may read the batch more than once; keep one copy so
+        # the source and any state are read once per batch.
+        batch = batch.persist()
+        try:
+            handler(batch, batch_id)
+        finally:
+            batch.unpersist()
         commit_batch(spark, out, batch_id)
 
     writer = (df.writeStream.outputMode(output_mode).foreachBatch(each)
