@@ -152,7 +152,8 @@ class IncrementalKeyDesignLoad:
     * ``progress/batch=N``: the commit record of batch N, written last.
 
     A batch is rerun from the last commit after a stop; its folders are
-    overwritten, so a rerun never duplicates cells.  Records are numbered
+    overwritten, so a rerun never duplicates cells, and readers only see
+    batches up to the last commit.  Records are numbered
     by their rank by seq_no over all records, which requires first
     deliveries to arrive in seq_no order; a record that would renumber
     earlier keys stops the load with an error.
@@ -188,7 +189,8 @@ class IncrementalKeyDesignLoad:
             return False
         batch = recs.where(F.col("run_id") <= runs[-1])
         last = batch.agg(F.max(F.struct("run_id", "run_pos")).alias("m")).first()["m"]
-        loaded = self.spark.read.parquet(f"{self.table}/keys") if state["batch"] >= 0 else None
+        loaded = (self.spark.read.parquet(f"{self.table}/keys")
+                  .where(F.col("batch") <= state["batch"]) if state["batch"] >= 0 else None)
         fresh = distinct_records(batch).select("seq_no", *WINE_FIELDS)
         if loaded is not None:
             fresh = fresh.join(loaded.select("seq_no"), "seq_no", "left_anti")
@@ -227,7 +229,11 @@ class IncrementalKeyDesignLoad:
         return done
 
     def cells(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.table}/cells").drop("batch")
+        """Cells of the committed batches (a batch cut short is invisible)."""
+        state = self._progress()
+        upto = state["batch"] if state else -1
+        return (self.spark.read.parquet(f"{self.table}/cells")
+                .where(F.col("batch") <= upto).drop("batch"))
 
 
 def wine_load_restart_job(spark: SparkSession, data_dir: str) -> DataFrame:
