@@ -34,6 +34,9 @@ def standardize(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.crossJoin(F.broadcast(stats)).select(*keep, *exprs)
 
 
+POINTS_PER_TASK = 50_000
+
+
 def _partial_sums(columns: list[str], centres, previous):
     """Per-partition k-means statistics: for each cluster under ``centres``,
     its point count, the points that were in another cluster under
@@ -83,6 +86,15 @@ def kmeans(points: DataFrame, columns: list[str], initial: list[list[float]],
     """
     k = len(initial)
     pts = points.select(*columns).persist()
+    n_points = pts.count()
+    # Tasks of at least POINTS_PER_TASK points: each round is a short job,
+    # so tiny tasks would cost more in scheduling than in arithmetic.
+    wanted = max(1, -(-n_points // POINTS_PER_TASK))
+    if wanted < pts.rdd.getNumPartitions():
+        coalesced = pts.coalesce(wanted).persist()
+        coalesced.count()
+        pts.unpersist()
+        pts = coalesced
     schema = ", ".join(["_a int", "_n long", "_chg long"] + [f"{c} double" for c in columns])
     centres = [list(map(float, c)) for c in initial]
     previous = centres

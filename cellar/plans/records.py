@@ -202,12 +202,15 @@ def _complete_wine(spark, data_dir):
 
 def wine_kmeans_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three clusters of standardized measures, started from the type means."""
-    z = ml.standardize(_complete_wine(spark, data_dir), WINE_MEASURES)
-    starts = {r["type"]: [float(r[m]) for m in WINE_MEASURES]
-              for r in z.where(F.col("type").isin(WINE_TYPES)).groupBy("type")
-                        .agg(*[F.avg(m).alias(m) for m in WINE_MEASURES]).collect()}
-    initial = [starts.get(t, [0.0] * len(WINE_MEASURES)) for t in WINE_TYPES]
-    centres, sizes, rounds = ml.kmeans(z, WINE_MEASURES, initial)
+    z = ml.standardize(_complete_wine(spark, data_dir), WINE_MEASURES).persist()
+    try:
+        starts = {r["type"]: [float(r[m]) for m in WINE_MEASURES]
+                  for r in z.where(F.col("type").isin(WINE_TYPES)).groupBy("type")
+                            .agg(*[F.avg(m).alias(m) for m in WINE_MEASURES]).collect()}
+        initial = [starts.get(t, [0.0] * len(WINE_MEASURES)) for t in WINE_TYPES]
+        centres, sizes, rounds = ml.kmeans(z, WINE_MEASURES, initial)
+    finally:
+        z.unpersist()
     rows = [(i + 1, sizes[i], centres[i], rounds) for i in range(len(centres))]
     return spark.createDataFrame(
         rows, "cluster int, records bigint, centre array<double>, rounds int")

@@ -44,79 +44,96 @@ def typed_columns(pieces: Column, specs: list[FieldSpec]) -> list[Column]:
     return [field_value(pieces, s).alias(s[0]) for s in specs]
 
 
+def parsed_lines(df: DataFrame, specs: list[FieldSpec], line: str = "line",
+                 keep: tuple[str, ...] = ("rec_key",)) -> DataFrame:
+    """``keep`` columns, the line, every typed field and ``_n`` (the piece
+    count), with each line split and parsed exactly once.
+
+    The split is its own projection; the fields are parsed from it in a
+    second projection (where repeated trims and casts of one piece are
+    shared), and emitted through a one-row ``inline`` so that filters on
+    the parsed fields stay above it instead of being pushed down into a
+    second parse of the line.
+    """
+    split = df.select(*keep, line, split_pieces(line).alias("_p"))
+    parsed = split.select(*keep, line, *typed_columns(F.col("_p"), specs),
+                          F.size("_p").alias("_n"))
+    fields = [s[0] for s in specs] + ["_n"]
+    return parsed.select(*keep, line, F.inline(F.array(F.struct(*fields))))
+
+
 def parse_permissive(df: DataFrame, specs: list[FieldSpec], line: str = "line",
                      keep: tuple[str, ...] = ("rec_key",)) -> DataFrame:
     """One typed row per input row; nulls for missing or bad fields."""
-    pieces = split_pieces(line)
-    return df.select(*keep, *typed_columns(pieces, specs))
+    return parsed_lines(df, specs, line, keep).select(*keep, *[s[0] for s in specs])
 
 
 def parse_strict(df: DataFrame, specs: list[FieldSpec], line: str = "line",
                  key: str = "rec_key") -> DataFrame:
     """Typed rows for the chosen fields; fails the job on a bad chosen field.
 
-    Rows with a null line are skipped.  The check is a filter, so it runs
-    even when later steps prune the parsed columns away.
+    Rows with a null line are skipped.  A text field is bad when its piece
+    is missing, a number when it is missing or does not parse.  The check
+    is a filter, so it runs even when later steps prune the parsed columns.
     """
-    pieces = split_pieces(line)
-    problems = []
-    for spec in specs:
-        name, position, kind = spec
-        raw = piece(pieces, position)
-        bad = raw.isNull() if kind == "text" else field_value(pieces, spec).isNull()
-        problems.append(F.when(bad, F.lit(f"{name} (position {position})")))
-    problem = F.coalesce(*problems)
+    rows = parsed_lines(df.where(F.col(line).isNotNull()), specs, line, (key,))
+    problem = F.coalesce(*[F.when(F.col(name).isNull(), F.lit(f"{name} (position {pos})"))
+                           for name, pos, _ in specs])
     message = F.concat(F.lit("bad record "), F.col(key).cast("string"),
                        F.lit(": missing or unparsable field "), problem)
     guard = F.when(problem.isNotNull(), F.raise_error(message)).otherwise(F.lit(True))
-    return (df.where(F.col(line).isNotNull())
-              .where(guard)
-              .select(key, *typed_columns(pieces, specs)))
+    return rows.where(guard).select(key, *[s[0] for s in specs])
 
 
 def wine_reason(line: str = "line") -> Column:
-    """First reason that makes a wine line unusable, or ``ok``."""
-    pieces = split_pieces(line)
+    """First reason that makes a parsed wine line unusable, or ``ok``; over
+    the columns of :func:`parsed_lines` with :data:`WINE_SPECS`."""
     bad_measure = F.lit(False)
-    for _, position, _ in WINE_SPECS[2:]:
-        bad_measure = bad_measure | parse_decimal(piece(pieces, position)).isNull()
+    for name, _, _ in WINE_SPECS[2:]:
+        bad_measure = bad_measure | F.col(name).isNull()
     return (F.when(F.col(line).isNull(), "null_line")
-             .when(F.size(pieces) < len(WINE_FIELDS), "too_few_fields")
-             .when(parse_int(piece(pieces, 1)).isNull(), "bad_region")
+             .when(F.col("_n") < len(WINE_FIELDS), "too_few_fields")
+             .when(F.col("region").isNull(), "bad_region")
              .when(bad_measure, "bad_measure")
              .otherwise("ok"))
 
 
 def adult_reason(line: str = "line") -> Column:
-    """First reason that makes a census line unusable, or ``ok``."""
-    pieces = split_pieces(line)
+    """First reason that makes a parsed census line unusable, or ``ok``."""
     bad_integer = F.lit(False)
-    for name, position, kind in ADULT_SPECS:
+    for name, _, kind in ADULT_SPECS:
         if kind == "int":
-            bad_integer = bad_integer | parse_int(piece(pieces, position)).isNull()
+            bad_integer = bad_integer | F.col(name).isNull()
     return (F.when(F.col(line).isNull(), "null_line")
-             .when(F.size(pieces) < len(ADULT_FIELDS), "too_few_fields")
+             .when(F.col("_n") < len(ADULT_FIELDS), "too_few_fields")
              .when(bad_integer, "bad_integer")
              .otherwise("ok"))
 
 
-def validate(df: DataFrame, specs: list[FieldSpec], reason: Column,
+def line_reasons(df: DataFrame, specs: list[FieldSpec], reason, line: str = "line",
+                 key: str = "rec_key") -> DataFrame:
+    """``key, line, reason`` for every input row."""
+    return parsed_lines(df, specs, line, (key,)).select(key, line, reason(line).alias("reason"))
+
+
+def validate(df: DataFrame, specs: list[FieldSpec], reason,
              line: str = "line", key: str = "rec_key") -> tuple[DataFrame, DataFrame]:
-    """Split lines into (typed valid rows, quarantine of key, line, reason)."""
-    tagged = df.select(key, line, reason.alias("reason"))
-    pieces = split_pieces(line)
-    valid = (tagged.where(F.col("reason") == "ok")
-                   .select(key, *typed_columns(pieces, specs)))
+    """Split lines into (typed valid rows, quarantine of key, line, reason).
+
+    ``reason`` is :func:`wine_reason` or :func:`adult_reason`.
+    """
+    tagged = parsed_lines(df, specs, line, (key,)).withColumn("reason", reason(line))
+    valid = tagged.where(F.col("reason") == "ok").select(key, *[s[0] for s in specs])
     quarantine = tagged.where(F.col("reason") != "ok").select(key, line, "reason")
     return valid, quarantine
 
 
 def valid_wine(df: DataFrame) -> DataFrame:
-    return validate(df, WINE_SPECS, wine_reason())[0]
+    return validate(df, WINE_SPECS, wine_reason)[0]
 
 
 def valid_adult(df: DataFrame) -> DataFrame:
-    return validate(df, ADULT_SPECS, adult_reason())[0]
+    return validate(df, ADULT_SPECS, adult_reason)[0]
 
 
 # CSV stand-in files -------------------------------------------------------
@@ -165,6 +182,6 @@ def project_csv(spark: SparkSession, path: str, columns: list[str],
 
 __all__ = [
     "WINE_SPECS", "ADULT_SPECS", "parse_permissive", "parse_strict", "validate",
-    "wine_reason", "adult_reason", "valid_wine", "valid_adult", "write_csv_lines",
+    "wine_reason", "adult_reason", "line_reasons", "parsed_lines", "valid_wine", "valid_adult", "write_csv_lines",
     "read_csv", "project_csv", "WINE_FIELDS",
 ]

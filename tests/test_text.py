@@ -30,7 +30,8 @@ def test_decimal_rule(spark):
 
 
 def test_reasons_in_order(spark, odd_wine):
-    reasons = dict(odd_wine.select("rec_key", delimited.wine_reason().alias("r")).collect())
+    reasons = {r.rec_key: r.reason for r in delimited.line_reasons(
+        odd_wine, delimited.WINE_SPECS, delimited.wine_reason).collect()}
     assert reasons["k1"] == "ok"
     assert reasons["o1"] == "null_line"
     assert reasons["o2"] == "too_few_fields"
