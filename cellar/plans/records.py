@@ -241,13 +241,13 @@ def salary_features(records: DataFrame) -> DataFrame:
     """Numeric predictors of the salary label.
 
     Education, weekly hours and age carry the signal; the effect of age
-    levels off past 60 and capital gain matters only above 40,000, so both
-    enter as those shapes.  The category labels add nothing measurable
+    levels off past about 50 and capital gain matters only above 40,000,
+    so both enter as those shapes.  The category labels add nothing measurable
     and are left out, which also makes unseen or null labels harmless.
     """
     return records.select(
         "seq_no", "salary_range",
-        F.least(F.col("age"), F.lit(60)).alias("age_capped"),
+        F.least(F.col("age"), F.lit(50)).alias("age_capped"),
         F.col("education_num"), F.col("hours_per_week"),
         F.when(F.col("capital_gain").isNotNull(),
                (F.col("capital_gain") > 40_000).cast("int")).alias("high_gain"),
