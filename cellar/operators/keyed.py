@@ -172,6 +172,23 @@ def to_cells(df: DataFrame, key: str, families: dict[str, str],
               .where(F.col("value").isNotNull()))
 
 
+def split_families(df: DataFrame, key: str, families: dict[str, str],
+                   default: str = "all") -> DataFrame:
+    """Row form of a vertically partitioned record: ``row_key`` plus one
+    struct column per family holding that family's fields.
+
+    ``families`` maps fields to families; every other non-key field goes
+    to ``default``.  Each field lands in exactly one family, and a scan of
+    one family prunes the others' fields down to the Parquet reader.
+    """
+    groups: dict[str, list[str]] = {}
+    for c in df.columns:
+        if c != key:
+            groups.setdefault(families.get(c, default), []).append(c)
+    return df.select(F.col(key).alias("row_key"),
+                     *[F.struct(*cols).alias(fam) for fam, cols in groups.items()])
+
+
 def write_keyed_table(cells: DataFrame, path: str) -> None:
     """Write cells as a new keyed table: one folder per family, each file
     sorted by row key, key ranges disjoint across files.  An existing path

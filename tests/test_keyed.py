@@ -131,3 +131,13 @@ def test_keyed_table_write_and_pruned_scans(spark, small_table, tmp_out):
     ranged = keyed.scan_key_prefix(table, ["type_3", "0"])
     assert "PushedFilters: [IsNotNull(row_key), GreaterThanOrEqual(row_key,type_3-0-)" in plan(ranged)
     assert "LessThan(row_key,type_3-0.)" in plan(ranged)
+
+
+def test_split_families_row_form(small_records):
+    rows = keyed.split_families(small_records, "rec_key", {"type": "q1", "region": "q1",
+                                                           "flav": "q1"}, default="others")
+    assert rows.columns == ["row_key", "q1", "others"]
+    assert rows.schema["q1"].dataType.fieldNames() == ["type", "region", "flav"]
+    assert len(rows.schema["others"].dataType.fieldNames()) == 12
+    k6 = rows.where("row_key = 'k6'").first()
+    assert (k6.q1.type, k6.q1.region, k6.q1.flav) == ("type_3", 0, 0.4)
