@@ -98,15 +98,18 @@ WINE_KEY_RANGE_SCAN_SQL = _rendered_sql(
 
 def export_rows(cells: DataFrame) -> DataFrame:
     """The newest state of a wine keyed table as ``rec_key, line`` job input:
-    the 15 wine fields in line order, empty where the row has no cell."""
-    newest = keyed.newest_cells(cells).where(F.col("qualifier").isin(WINE_FIELDS))
-    # A qualifier may sit in either family; the row holds it once.
-    per_row = newest.groupBy("row_key").agg(
-        F.map_from_entries(F.collect_list(F.struct("qualifier", "value"))).alias("_m"))
-    all_rows = cells.select("row_key").distinct()
-    line = F.concat_ws(",", *[F.coalesce(F.col("_m")[f], F.lit("")) for f in WINE_FIELDS])
-    return (all_rows.join(per_row, "row_key", "left")
-                    .select(F.col("row_key").alias("rec_key"), line.alias("line")))
+    the 15 wine fields in line order, empty where the row has no cell.
+
+    One conditional aggregate per field over the row's newest cells, so a
+    qualifier stored in two families cannot break the row, and every row
+    key (even one holding only other qualifiers) yields a line.
+    """
+    newest = keyed.newest_cells(cells)
+    fields = [F.max(F.when(F.col("qualifier") == f, F.col("value"))).alias(f)
+              for f in WINE_FIELDS]
+    line = F.concat_ws(",", *[F.coalesce(F.col(f), F.lit("")) for f in WINE_FIELDS])
+    return (newest.groupBy("row_key").agg(*fields)
+                  .select(F.col("row_key").alias("rec_key"), line.alias("line")))
 
 
 def wine_export_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
