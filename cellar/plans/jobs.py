@@ -19,6 +19,7 @@ from cellar.plans import cells as cell_queries
 from cellar.plans import line_jobs as lj
 from cellar.plans.adult_lines import PROJECTION_FIELDS as ADULT_PROJECTION
 from cellar.plans.adult_lines import validate_adult_lines
+from cellar.plans.loads import WINE_LOAD_KEY_DESIGN_SQL as L_SQL
 from cellar.plans.loads import adult_cells, run_wine_load
 from cellar.plans.wine_lines import PROJECTION_FIELDS as WINE_PROJECTION
 from cellar.plans.wine_lines import validate_wine_lines
@@ -167,3 +168,19 @@ def export_lines(spark: SparkSession, table: str, output: str) -> dict:
     rows = cell_queries.export_rows(cells)
     sinks.write_keyed_text(rows, output, "rec_key", ["line"])
     return {"lines": spark.read.text(output).count()}
+
+
+def wine_key_design_roundtrip_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the delivered wine records under composite keys into a new
+    keyed table (family folders, row-key order) under the shared folder,
+    then scan type_3 in region 0 from that table by key prefix."""
+    from cellar.session import scratch_path
+    from cellar.sources.tables import table_path
+    table = scratch_path(spark, "wine-key-design")
+    run_load(spark, "key_design", table_path(data_dir, "wine_records"), table)
+    return scan_table(spark, "prefix", table)
+
+
+WINE_KEY_DESIGN_ROUNDTRIP_SCAN_SQL = (
+    "SELECT row_key, string_agg(qualifier || ':' || value, ',' ORDER BY family, qualifier) AS line "
+    f"FROM ({L_SQL}) WHERE starts_with(row_key, 'type_3-0-') GROUP BY row_key")

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from cellar.operators import keyed
 from cellar.plans.records import distinct_records
-from cellar.schemas import (ADULT_FIELDS, ADULT_QUALIFIERS, WINE_FIELDS,
+from cellar.plans.sql_text import sql_java_double_text
+from cellar.schemas import (ADULT_FIELDS, ADULT_QUALIFIERS, WINE_FIELDS, WINE_MEASURES,
                             WINE_PLAIN_FAMILIES, WINE_VERTICAL_FAMILIES)
 from cellar.session import scratch_path
 from cellar.sources.tables import read_table
@@ -91,9 +92,10 @@ _WINE_DISTINCT_SQL = ("(SELECT *, row_number() OVER (ORDER BY seq_no) - 1 AS cou
 def _cells_sql(key_expr: str, families: dict[str, str], source: str,
                qualifiers: dict[str, str] | None = None) -> str:
     qualifiers = qualifiers or {}
+    text = lambda f: sql_java_double_text(f) if f in WINE_MEASURES else f"CAST({f} AS VARCHAR)"
     return " UNION ALL ".join(
         f"SELECT {key_expr} AS row_key, '{fam}' AS family, '{qualifiers.get(f, f)}' AS qualifier, "
-        f"CAST({f} AS VARCHAR) AS value FROM {source} WHERE {f} IS NOT NULL AND {key_expr} IS NOT NULL"
+        f"{text(f)} AS value FROM {source} WHERE {f} IS NOT NULL AND {key_expr} IS NOT NULL"
         for f, fam in families.items())
 
 

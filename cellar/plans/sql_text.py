@@ -30,3 +30,15 @@ def sql_decimal(expr: str) -> str:
 def sql_split(table: str, extra: str = "") -> str:
     """``rec_key, line, s`` rows of a line table, with ``s`` the pieces."""
     return f"SELECT rec_key, line, string_split(line, ',') AS s{extra} FROM {table}"
+
+
+def sql_java_double_text(expr: str) -> str:
+    """A double as text the way Spark (and Java) print it: plain decimal for
+    magnitudes in [1e-3, 1e7), otherwise ``<mantissa>E<exponent>``."""
+    sci = f"printf('%.15e', {expr})"
+    mantissa = (f"regexp_replace(regexp_replace(split_part({sci}, 'e', 1), '0+$', ''), "
+                f"'\\.$', '.0')")
+    exponent = f"CAST(CAST(split_part({sci}, 'e', 2) AS INTEGER) AS VARCHAR)"
+    return (f"(CASE WHEN {expr} IS NULL THEN NULL WHEN {expr} = 0 THEN '0.0' "
+            f"WHEN abs({expr}) >= 0.001 AND abs({expr}) < 10000000 THEN CAST({expr} AS VARCHAR) "
+            f"ELSE {mantissa} || 'E' || {exponent} END)")

@@ -40,7 +40,7 @@ def tmp_out():
     return tempfile.mkdtemp(prefix="cellar-out-")
 
 
-# The small wine table: record key and line.
+# A small wine table made up for the tests: record key and line.
 SMALL_WINE = [
     ("k1", "type_1,0,12.5,2.0,2.5,20.0,100.0,2.0,0.5,2.0,0.5,1.0,1.0,2.0,500.0"),
     ("k2", "type_1,0,12.5,2.0,2.5,20.0,100.0,2.0,0.5,2.0,0.5,1.0,1.0,2.0,500.0"),

@@ -9,6 +9,7 @@ import pytest
 
 from cellar.plans import adult_lines as A
 from cellar.plans import cells as C
+from cellar.plans import jobs as J
 from cellar.plans import loads as L
 from cellar.plans import records as R
 from cellar.plans import wine_lines as W
@@ -57,6 +58,7 @@ PAIRS = [
     (L.wine_load_restart_job, L.WINE_LOAD_KEY_DESIGN_SQL),
     (L.adult_load_plain_job, L.ADULT_LOAD_PLAIN_SQL),
     (L.adult_scan_job, L.ADULT_SCAN_SQL),
+    (J.wine_key_design_roundtrip_scan, J.WINE_KEY_DESIGN_ROUNDTRIP_SCAN_SQL),
     (C.wine_scan_all_job, C.WINE_SCAN_ALL_SQL),
     (C.wine_scan_q1_job, C.WINE_SCAN_Q1_SQL),
     (C.wine_scan_prefix_job, C.WINE_SCAN_PREFIX_SQL),
@@ -84,9 +86,9 @@ PAIRS = [
     (S.cell_change_feed_stream, S.CELL_CHANGE_FEED_STREAM_SQL),
 ]
 
-# Loads print measures in any spelling that reads back to the same double.
-NUMERIC_TEXT = {"wine_load_plain_job", "wine_load_vertical_job", "wine_load_key_design_job",
-                "wine_load_restart_job"}
+# Queries whose text values are compared as numbers (none: the reference SQL
+# spells doubles the way Spark prints them).
+NUMERIC_TEXT: set[str] = set()
 
 
 def norm(v):
