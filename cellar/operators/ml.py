@@ -105,16 +105,19 @@ def kmeans(points: DataFrame, columns: list[str], initial: list[list[float]],
             rounds += 1
             # k rows per partition: a bounded set, summed on the driver.
             partials = pts.mapInPandas(_partial_sums(columns, centres, previous),
-                                       schema).toPandas()
-            stats = partials.groupby("_a").sum()
-            changes = int(stats["_chg"].sum())
-            sizes = [0] * k
+                                       schema).collect()
+            counts = np.zeros(k, dtype=np.int64)
+            sums = np.zeros((k, len(columns)))
+            changes = 0
+            for r in partials:
+                counts[r["_a"] - 1] += r["_n"]
+                changes += r["_chg"]
+                sums[r["_a"] - 1] += [r[c] for c in columns]
+            sizes = [int(n) for n in counts]
             new_centres = [list(c) for c in centres]
-            for a, r in stats.iterrows():
-                n = int(r["_n"])
-                sizes[int(a) - 1] = n
-                if n:
-                    new_centres[int(a) - 1] = [float(r[c]) / n for c in columns]
+            for i in range(k):
+                if counts[i]:
+                    new_centres[i] = [float(v) for v in sums[i] / counts[i]]
             if rounds > 1 and changes == 0:
                 break
             previous, centres = centres, new_centres
