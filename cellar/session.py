@@ -46,26 +46,25 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+_LOCAL_FALLBACK: dict[int, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared working folder, from ``spark.checkpoint.dir``.
 
     The folder is also registered as the checkpoint directory so that
     ``DataFrame.checkpoint()`` writes there.  A local-mode session without
-    the setting gets a fresh temporary folder.
+    the setting gets one temporary folder for its lifetime (the setting
+    itself cannot change after the session starts).
     """
     sc = spark.sparkContext
     base = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir", None)
-    if not base:
-        current = sc.getCheckpointDir()
-        if current:
-            base = os.path.dirname(current.rstrip("/"))
+        "spark.checkpoint.dir", None) or _LOCAL_FALLBACK.get(id(sc))
     if not base:
         if not _is_local(spark):
             raise RuntimeError(
                 "set spark.checkpoint.dir to a folder shared by all executors")
-        base = tempfile.mkdtemp(prefix="cellar-")
-        spark.conf.set("spark.checkpoint.dir", base)
+        base = _LOCAL_FALLBACK.setdefault(id(sc), tempfile.mkdtemp(prefix="cellar-"))
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(base.rstrip("/") + "/checkpoints")
     return base.rstrip("/")
