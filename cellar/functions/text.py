@@ -32,14 +32,6 @@ def piece(pieces: Column, position: int) -> Column:
     return F.get(pieces, position)
 
 
-def piece_count(pieces: Column) -> Column:
-    return F.size(pieces)
-
-
-def is_integer_text(text) -> Column:
-    return F.trim(_col(text)).rlike(INTEGER_PATTERN)
-
-
 def parse_int(text, type_name: str = "int") -> Column:
     """The piece as an integer, or null when it is not one or overflows."""
     trimmed = F.trim(_col(text))
