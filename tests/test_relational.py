@@ -107,3 +107,14 @@ def test_selection_and_projection_do_not_shuffle(small_wine):
 def test_sort_by_key_is_byte_order(spark):
     df = spark.createDataFrame([("a",), ("Z",), ("10",), ("2",), ("é",)], "k string")
     assert [r[0] for r in rel.sort_by_key(df, "k").collect()] == ["10", "2", "Z", "a", "é"]
+
+
+def test_empty_side_gives_no_pairs(small_wine):
+    # No type_9 rows: the right side is empty.
+    assert lj.cartesian(small_wine, WINE_FIELDS, "type", "type_1", "type_9").count() == 0
+    assert lj.equi_join_on(small_wine, WINE_FIELDS, "type", "type_1", "type_9",
+                           "region").count() == 0
+    assert lj.semi_join_on(small_wine, WINE_FIELDS, "type", "type_1", "type_9",
+                           "region").count() == 0
+    assert tuple(lj.side_counts(small_wine, WINE_FIELDS, "type", "type_1", "type_9").first()) == (
+        3, 0, 0)
