@@ -3,6 +3,7 @@
 Commands:
   job NAME INPUT OUTPUT [--input-format parquet|sequence]
   load LAYOUT SOURCE TABLE [--records wine|adult]
+  load-incremental SOURCE TABLE [--runs-per-batch N] [--max-batches N]
   scan LAYOUT TABLE [--output OUT] [--start KEY] [--stop KEY]
   upsert TABLE PUTS OUTPUT
   compact TABLE OUTPUT [--max-versions N]
@@ -16,6 +17,7 @@ import json
 import logging
 
 from cellar.plans import jobs
+from cellar.plans.loads import IncrementalKeyDesignLoad
 from cellar.session import build_session
 
 
@@ -33,6 +35,11 @@ def main(argv: list[str] | None = None) -> dict:
     p.add_argument("source")
     p.add_argument("table")
     p.add_argument("--records", default="wine", choices=["wine", "adult"])
+    p = sub.add_parser("load-incremental")
+    p.add_argument("source")
+    p.add_argument("table")
+    p.add_argument("--runs-per-batch", type=int, default=1)
+    p.add_argument("--max-batches", type=int, default=None)
     p = sub.add_parser("scan")
     p.add_argument("layout", choices=list(jobs.SCAN_LAYOUTS))
     p.add_argument("table")
@@ -58,6 +65,10 @@ def main(argv: list[str] | None = None) -> dict:
         report = jobs.run_job(spark, args.name, args.input, args.output, args.input_format)
     elif args.command == "load":
         report = jobs.run_load(spark, args.layout, args.source, args.table, args.records)
+    elif args.command == "load-incremental":
+        load = IncrementalKeyDesignLoad(spark, spark.read.parquet(args.source), args.table,
+                                        args.runs_per_batch)
+        report = {"batches": load.run(args.max_batches), "cells": load.cells().count()}
     elif args.command == "scan":
         rows = jobs.scan_table(spark, args.layout, args.table, args.output, args.start, args.stop)
         report = {"rows": rows.count()}

@@ -18,6 +18,7 @@ import json
 import logging
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -171,7 +172,7 @@ class IncrementalKeyDesignLoad:
     def _progress(self) -> dict | None:
         try:
             df = self.spark.read.json(f"{self.table}/progress")
-        except Exception:  # no commit yet
+        except AnalysisException:  # no batch committed yet
             return None
         row = df.orderBy(F.col("batch").desc()).first()
         return json.loads(row["state"]) if row else None

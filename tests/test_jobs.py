@@ -71,3 +71,13 @@ def test_command_line_load_scan_upsert_compact_export(spark, data_root, tmp_out)
     assert exported["lines"] == compact_rows
     line = spark.read.text(f"{tmp_out}/export").first()[0]
     assert line.split("\t")[1].count(",") == 14
+
+
+def test_command_line_incremental_load_resumes(spark, data_root, tmp_out):
+    src = os.path.join(data_root, "odd", "wine_records.parquet")
+    table = f"{tmp_out}/inc"
+    first = main(["load-incremental", src, table, "--max-batches", "2"])
+    assert first["batches"] == 2
+    rest = main(["load-incremental", src, table])
+    assert rest["batches"] >= 1 and rest["cells"] > first["cells"]
+    assert main(["load-incremental", src, table])["batches"] == 0
