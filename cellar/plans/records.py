@@ -163,6 +163,12 @@ def wine_alc_proline_correlation_by_type(spark: SparkSession, data_dir: str) ->
                 .where(F.col("n") >= 2))
 
 
+WINE_ALC_PROLINE_CORRELATION_BY_TYPE_SQL = (
+    "SELECT type, count(*) AS n, corr(alc, proline) AS corr FROM (SELECT DISTINCT ON (seq_no) * "
+    "FROM wine_records WHERE alc IS NOT NULL AND proline IS NOT NULL ORDER BY seq_no, run_id, "
+    "run_pos) GROUP BY type HAVING count(*) >= 2")
+
+
 def adult_salary_rate_by_education(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of labelled records above the threshold, per education."""
     recs = distinct_records(_adult(spark, data_dir).where(

@@ -202,6 +202,9 @@ def wine_lines_sort_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return sort_by_key(lines, "rec_key", F.xxhash64("line"))
 
 
+WINE_LINES_SORT_BY_KEY_SQL = "SELECT rec_key, line FROM wine_lines ORDER BY rec_key"
+
+
 def wine_lines_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (rec_key, line) rows with their number of copies."""
     return profile.row_copies(_lines(spark, data_dir), ["rec_key", "line"])

@@ -29,6 +29,7 @@ PAIRS = [
     (W.wine_lines_parse_permissive, W.WINE_LINES_PARSE_PERMISSIVE_SQL),
     (W.wine_lines_validate_job, W.WINE_LINES_VALIDATE_SQL),
     (W.wine_bad_line_reasons, W.WINE_BAD_LINE_REASONS_SQL),
+    (W.wine_lines_sort_by_key, W.WINE_LINES_SORT_BY_KEY_SQL),
     (W.wine_lines_dedup, W.WINE_LINES_DEDUP_SQL),
     (W.wine_key_conflicts, W.WINE_KEY_CONFLICTS_SQL),
     (W.wine_lines_sequence_file_roundtrip, W.WINE_LINES_SEQUENCE_FILE_ROUNDTRIP_SQL),
@@ -45,11 +46,13 @@ PAIRS = [
     (A.adult_lines_validate_job, A.ADULT_LINES_VALIDATE_SQL),
     (A.adult_crosstab_relationship_sex, A.ADULT_CROSSTAB_RELATIONSHIP_SEX_SQL),
     (A.adult_country_stats, A.ADULT_COUNTRY_STATS_SQL),
+    (A.adult_heavy_hitter_countries, A.ADULT_HEAVY_HITTER_COUNTRIES_SQL),
     (A.adult_unknown_categories, A.ADULT_UNKNOWN_CATEGORIES_SQL),
     (R.wine_records_dedup, R.WINE_RECORDS_DEDUP_SQL),
     (R.wine_records_run_summary, R.WINE_RECORDS_RUN_SUMMARY_SQL),
     (R.wine_sequential_key, R.WINE_SEQUENTIAL_KEY_SQL),
     (R.wine_composite_key, R.WINE_COMPOSITE_KEY_SQL),
+    (R.wine_alc_proline_correlation_by_type, R.WINE_ALC_PROLINE_CORRELATION_BY_TYPE_SQL),
     (R.adult_records_dedup, R.ADULT_RECORDS_DEDUP_SQL),
     (R.adult_salary_rate_by_education, R.ADULT_SALARY_RATE_BY_EDUCATION_SQL),
     (L.wine_load_plain_job, L.WINE_LOAD_PLAIN_SQL),
@@ -131,3 +134,9 @@ def test_cartesian_matches_reference_sql_by_pair_counts(spark, sf01, duck):
         want = sorted(duck.execute(
             f"SELECT left_key, right_key, count(*) FROM ({sql}) GROUP BY ALL").fetchall())
         assert got == want
+
+
+def test_sorted_lines_arrive_in_key_byte_order(spark, sf01):
+    keys = [r.rec_key for r in W.wine_lines_sort_by_key(spark, sf01).collect()]
+    encoded = [k.encode("utf-8") for k in keys]
+    assert encoded == sorted(encoded)
