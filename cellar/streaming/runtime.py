@@ -69,9 +69,10 @@ def run_until_caught_up(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def start_file_sink(df: DataFrame, out: str, available_now: bool = True,
-                    max_batches: int | None = None) -> StreamingQuery:
-    """Append a stream to a Parquet folder, exactly once."""
+def start_file_sink(df: DataFrame, out: str, available_now: bool = True) -> StreamingQuery:
+    """Append a stream to a Parquet folder, exactly once.  With
+    ``available_now`` the query processes what has arrived and stops;
+    otherwise it keeps running."""
     writer = (df.writeStream.format("parquet").outputMode("append")
                 .option("path", f"{out.rstrip('/')}/data")
                 .option("checkpointLocation", checkpoint_of(out)))
