@@ -22,16 +22,19 @@ log = logging.getLogger(__name__)
 
 
 def standardize(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Replace each column by (x - mean) / population standard deviation."""
+    """Replace each column by (x - mean) / population standard deviation
+    (0 for a constant column).  The statistics are one aggregate row."""
     stats = df.agg(*[F.avg(c).alias(f"{c}__m") for c in columns],
-                   *[F.stddev_pop(c).alias(f"{c}__s") for c in columns])
+                   *[F.stddev_pop(c).alias(f"{c}__s") for c in columns]).first()
     exprs = []
     for c in columns:
-        sd = F.col(f"{c}__s")
-        exprs.append(F.when(sd > 0, (F.col(c) - F.col(f"{c}__m")) / sd)
-                      .otherwise(F.lit(0.0)).alias(c))
+        mean, sd = stats[f"{c}__m"], stats[f"{c}__s"]
+        if sd:
+            exprs.append(((F.col(c) - F.lit(mean)) / F.lit(sd)).alias(c))
+        else:
+            exprs.append(F.lit(0.0).alias(c))
     keep = [c for c in df.columns if c not in columns]
-    return df.crossJoin(F.broadcast(stats)).select(*keep, *exprs)
+    return df.select(*keep, *exprs)
 
 
 POINTS_PER_TASK = 50_000
@@ -161,17 +164,16 @@ def impute_with_indicators(df: DataFrame, reference: DataFrame,
                            numeric: list[str]) -> tuple[DataFrame, list[str]]:
     """Fill null numbers with their mean over ``reference`` (the training
     rows) and add a 0/1 null indicator per column; returns the frame and
-    the feature names.  The means are one small aggregate, broadcast."""
-    means = reference.agg(*[F.avg(F.col(c).cast("double")).alias(f"{c}__mean")
-                            for c in numeric])
-    out = df.crossJoin(F.broadcast(means))
+    the feature names.  The means are one row of numbers, used as literals."""
+    means = reference.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in numeric]).first()
+    out = df
     names = []
     for c in numeric:
-        out = (out.withColumn(f"{c}__v", F.coalesce(F.col(c).cast("double"),
-                                                     F.col(f"{c}__mean"), F.lit(0.0)))
+        fill = float(means[c]) if means[c] is not None else 0.0
+        out = (out.withColumn(f"{c}__v", F.coalesce(F.col(c).cast("double"), F.lit(fill)))
                   .withColumn(f"{c}__null", F.col(c).isNull().cast("double")))
         names += [f"{c}__v", f"{c}__null"]
-    return out.drop(*[f"{c}__mean" for c in numeric]), names
+    return out, names
 
 
 def positive_probability() -> Column:

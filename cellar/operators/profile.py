@@ -51,13 +51,12 @@ def heavy_hitters(df: DataFrame, key: str, share: float) -> DataFrame:
     """Keys holding at least ``share`` of all rows, with their row counts.
 
     Counting is a partial aggregate (one row per key per task), so the
-    counts are exact at no extra shuffle cost; the total is a second,
-    tiny aggregate joined in by broadcast.
+    counts are exact at no extra shuffle cost; the total is one number,
+    computed first and used as a literal threshold.
     """
+    total = df.count()
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
-    total = df.agg(F.count(F.lit(1)).alias("_total"))
-    return (counts.crossJoin(F.broadcast(total))
-                  .where(F.col("rows") >= F.col("_total") * F.lit(share))
+    return (counts.where(F.col("rows") >= F.lit(total * share))
                   .select(key, F.col("rows").cast("double").alias("rows")))
 
 
