@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -146,22 +147,28 @@ class IncrementalKeyDesignLoad:
     """Composite-key wine load that consumes deliveries in (run_id, run_pos)
     order, a batch of runs at a time, and can stop and resume.
 
-    Folder layout under ``table``:
+    Folder layout under ``table`` (``A`` is a fresh id per attempt):
 
-    * ``cells/batch=N``: the cells first loaded by batch N (appended, never
-      rewritten once committed);
-    * ``keys/batch=N``: seq_no and counter of the records of batch N, the
+    * ``cells/batch=N/attempt=A``: the cells first loaded by batch N;
+    * ``keys/batch=N/attempt=A``: seq_no and counter of those records, the
       durable record of what is loaded;
-    * ``progress/batch=N``: the commit record of batch N, written last.
-
-    A batch is rerun from the last commit after a stop; its folders are
-    overwritten, so a rerun never duplicates cells, and readers only see
-    batches up to the last commit.  Records are numbered
-    by their rank by seq_no over all records, which requires first
-    deliveries to arrive in seq_no order; a record that would renumber
-    earlier keys stops the load with an error.
+    * ``progress/batch=N/attempt=A``: the commit record of batch N, written
+      last.
+
+    Every attempt writes new folders and nothing is overwritten.  After a
+    stop, the batch is loaded again from the last commit under a new
+    attempt; readers only use committed attempts, so an attempt cut short
+    is never seen and no cell is doubled.  Records are numbered by their
+    rank by seq_no over all records, which requires first deliveries to
+    arrive in seq_no order; a record that would renumber earlier keys
+    stops the load with an error.
     """
 
+    PROGRESS_SCHEMA = "state string, batch long, attempt string"
+    CELL_SCHEMA = ("row_key string, family string, qualifier string, value string, "
+                   "batch long, attempt string")
+    KEY_SCHEMA = "seq_no long, counter long, row_key string, batch long, attempt string"
+
     def __init__(self, spark: SparkSession, records: DataFrame, table: str,
                  runs_per_batch: int = 1):
         self.spark = spark
@@ -169,14 +176,26 @@ class IncrementalKeyDesignLoad:
         self.table = table.rstrip("/")
         self.runs_per_batch = runs_per_batch
 
-    def _progress(self) -> dict | None:
+    def _commits(self) -> DataFrame | None:
         try:
-            df = self.spark.read.json(f"{self.table}/progress")
+            return self.spark.read.schema(self.PROGRESS_SCHEMA).json(f"{self.table}/progress")
         except AnalysisException:  # no batch committed yet
             return None
-        row = df.orderBy(F.col("batch").desc()).first()
+
+    def _progress(self) -> dict | None:
+        commits = self._commits()
+        row = commits.orderBy(F.col("batch").desc()).first() if commits is not None else None
         return json.loads(row["state"]) if row else None
 
+    def _committed(self, kind: str, schema: str) -> DataFrame:
+        """Rows of ``kind`` written by committed attempts only."""
+        commits = self._commits()
+        if commits is None:
+            return self.spark.createDataFrame([], schema)
+        df = self.spark.read.schema(schema).parquet(f"{self.table}/{kind}")
+        return df.join(F.broadcast(commits.select("batch", "attempt")),
+                       ["batch", "attempt"], "left_semi")
+
     def step(self) -> bool:
         """Load the next batch; returns False when nothing is left."""
         state = self._progress() or {"batch": -1, "run_id": None, "run_pos": None,
@@ -192,18 +211,20 @@ class IncrementalKeyDesignLoad:
             return False
         batch = recs.where(F.col("run_id") <= runs[-1])
         last = batch.agg(F.max(F.struct("run_id", "run_pos")).alias("m")).first()["m"]
-        loaded = (self.spark.read.parquet(f"{self.table}/keys")
-                  .where(F.col("batch") <= state["batch"]) if state["batch"] >= 0 else None)
         fresh = distinct_records(batch).select("seq_no", *WINE_FIELDS)
-        if loaded is not None:
-            fresh = fresh.join(loaded.select("seq_no"), "seq_no", "left_anti")
+        if state["batch"] >= 0:
+            loaded = self._committed("keys", self.KEY_SCHEMA).select("seq_no")
+            fresh = fresh.join(loaded, "seq_no", "left_anti")
         n_batch = state["batch"] + 1
+        attempt = uuid.uuid4().hex
+        where = f"batch={n_batch}/attempt={attempt}"
         bounds = fresh.agg(F.count(F.lit(1)).alias("n"), F.min("seq_no").alias("lo"),
                            F.max("seq_no").alias("hi")).first()
         if bounds["n"] and state["max_seq"] is not None and bounds["lo"] <= state["max_seq"]:
             raise RuntimeError(
                 f"record {bounds['lo']} arrives after record {state['max_seq']}; "
                 "numbering it would renumber loaded keys")
+        left_out = 0
         if bounds["n"]:
             ranked = keyed.dense_index(fresh, ["seq_no"], start=state["loaded"], name="counter")
             ranked = ranked.withColumn(
@@ -211,18 +232,16 @@ class IncrementalKeyDesignLoad:
             cells = keyed.to_cells(ranked.where(F.col("_key").isNotNull()), "_key",
                                    WINE_VERTICAL_FAMILIES)
             (cells.repartitionByRange("row_key").sortWithinPartitions("row_key")
-                  .write.mode("overwrite").parquet(f"{self.table}/cells/batch={n_batch}"))
+                  .write.mode("error").parquet(f"{self.table}/cells/{where}"))
             (ranked.select("seq_no", "counter", F.col("_key").alias("row_key"))
-                   .write.mode("overwrite").parquet(f"{self.table}/keys/batch={n_batch}"))
+                   .write.mode("error").parquet(f"{self.table}/keys/{where}"))
             left_out = ranked.where(F.col("_key").isNull()).count()
-        else:
-            left_out = 0
         new_state = {"batch": n_batch, "run_id": last["run_id"], "run_pos": last["run_pos"],
                      "loaded": state["loaded"] + bounds["n"],
                      "max_seq": bounds["hi"] if bounds["n"] else state["max_seq"],
                      "left_out": state["left_out"] + left_out}
         self.spark.createDataFrame([(json.dumps(new_state),)], "state string") \
-            .write.mode("overwrite").json(f"{self.table}/progress/batch={n_batch}")
+            .write.mode("error").json(f"{self.table}/progress/{where}")
         return True
 
     def run(self, max_batches: int | None = None) -> int:
@@ -232,11 +251,8 @@ class IncrementalKeyDesignLoad:
         return done
 
     def cells(self) -> DataFrame:
-        """Cells of the committed batches (a batch cut short is invisible)."""
-        state = self._progress()
-        upto = state["batch"] if state else -1
-        return (self.spark.read.parquet(f"{self.table}/cells")
-                .where(F.col("batch") <= upto).drop("batch"))
+        """Cells of the committed batches (an attempt cut short is invisible)."""
+        return self._committed("cells", self.CELL_SCHEMA).drop("batch", "attempt")
 
 
 def wine_load_restart_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,16 +5,17 @@ output folder, so a stopped job resumes where it left off.  State (seen
 keys, running aggregates) lives in Spark's state store.  Sinks are one of:
 
 * a Parquet file sink (``append``), exactly-once through its metadata log;
-* a *batch log*: ``foreachBatch`` writes each micro-batch to
-  ``<out>/<name>/batch_id=N`` with overwrite, then records ``N`` in
-  ``<out>/_commits``.  A batch replayed after a stop rewrites the same
-  folder with the same rows, so nothing is doubled, and readers only look
-  at committed batch ids, so they never see a half-written batch.
+* a *batch log*: ``foreachBatch`` writes each attempt at a micro-batch to a
+  new folder ``<out>/<name>/batch_id=N/attempt=A``, then records ``(N, A)``
+  in ``<out>/_commits``.  Readers take one committed attempt per batch,
+  so a batch replayed after a stop is never doubled, a half-written
+  attempt is never seen, and nothing is ever overwritten or deleted.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
+from cellar.operators.relational import broadcast_if_small
 from cellar.sources.tables import table_path
 
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -85,50 +87,81 @@ def read_file_sink(spark: SparkSession, out: str) -> DataFrame:
 
 # Batch logs --------------------------------------------------------------------
 
-def write_batch(df: DataFrame, out: str, name: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{out.rstrip('/')}/{name}/batch_id={batch_id}")
+COMMIT_SCHEMA = "committed long, committed_attempt string, batch_id long, attempt string"
 
 
-def commit_batch(spark: SparkSession, out: str, batch_id: int) -> None:
-    """Record that every log of ``batch_id`` is complete."""
-    spark.createDataFrame([(batch_id,)], "committed long").write.mode("overwrite") \
-        .parquet(f"{out.rstrip('/')}/_commits/batch_id={batch_id}")
+def new_attempt() -> str:
+    """A fresh id for one attempt at writing a batch."""
+    return uuid.uuid4().hex
 
 
-def last_commit(spark: SparkSession, out: str) -> int:
+def write_batch(df: DataFrame, out: str, name: str, batch_id: int, attempt: str) -> None:
+    """Write one attempt of a batch to its own new folder (never over another)."""
+    df.write.mode("error").parquet(
+        f"{out.rstrip('/')}/{name}/batch_id={batch_id}/attempt={attempt}")
+
+
+def commit_batch(spark: SparkSession, out: str, batch_id: int, attempt: str) -> None:
+    """Record that every log of this attempt of ``batch_id`` is complete."""
+    spark.createDataFrame([(batch_id, attempt)], "committed long, committed_attempt string") \
+        .write.mode("error").parquet(
+            f"{out.rstrip('/')}/_commits/batch_id={batch_id}/attempt={attempt}")
+
+
+def committed_attempts(spark: SparkSession, out: str) -> DataFrame | None:
+    """One committed (batch_id, attempt) per batch, or None before the first commit."""
     try:
-        row = spark.read.parquet(f"{out.rstrip('/')}/_commits").agg(
-            F.max("committed").alias("m")).first()
+        commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{out.rstrip('/')}/_commits")
     except AnalysisException:
-        return -1
+        return None
+    return (commits.groupBy("committed").agg(F.max("committed_attempt").alias("attempt"))
+                   .select(F.col("committed").alias("batch_id"), "attempt"))
+
+
+def last_commit(spark: SparkSession, out: str) -> int:
+    commits = committed_attempts(spark, out)
+    row = commits.agg(F.max("batch_id").alias("m")).first() if commits is not None else None
     return -1 if row is None or row["m"] is None else int(row["m"])
 
 
 def read_log(spark: SparkSession, out: str, name: str, schema: str) -> DataFrame:
-    """Committed rows of a batch log (with their ``batch_id``)."""
-    upto = last_commit(spark, out)
-    full = StructType.fromDDL(schema).add("batch_id", "long")
+    """Committed rows of a batch log (with their ``batch_id``).
+
+    Rows of attempts that never committed (a batch cut short and then
+    replayed) are left out; the committed-attempt list is broadcast only
+    after counting it.
+    """
+    full = StructType.fromDDL(schema).add("batch_id", "long").add("attempt", "string")
+    empty = spark.createDataFrame([], full).drop("attempt")
+    commits = committed_attempts(spark, out)
+    if commits is None:
+        return empty
     try:
         df = spark.read.schema(full).parquet(f"{out.rstrip('/')}/{name}")
     except AnalysisException:
-        return spark.createDataFrame([], full)
-    return df.where(F.col("batch_id") <= upto)
+        return empty
+    chosen, _ = broadcast_if_small(commits)
+    return df.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
 def start_batch_log(df: DataFrame, out: str, handler, output_mode: str = "append",
                     available_now: bool = True) -> StreamingQuery:
-    """Run ``handler(batch_df, batch_id)`` per micro-batch, then commit it."""
+    """Run ``handler(batch_df, emit)`` per micro-batch, then commit it.
+
+    ``emit(frame, name)`` writes a frame to log ``name`` for this attempt.
+    """
     spark = df.sparkSession
 
     def each(batch: DataFrame, batch_id: int) -> None:
+        attempt = new_attempt()
         # The handler may read the batch more than once; keep one copy so
         # the source and any state are read once per batch.
         batch = batch.persist()
         try:
-            handler(batch, batch_id)
+            handler(batch, lambda frame, name: write_batch(frame, out, name, batch_id, attempt))
         finally:
             batch.unpersist()
-        commit_batch(spark, out, batch_id)
+        commit_batch(spark, out, batch_id, attempt)
 
     writer = (df.writeStream.outputMode(output_mode).foreachBatch(each)
                 .option("checkpointLocation", checkpoint_of(out)))

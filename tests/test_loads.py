@@ -70,6 +70,7 @@ def test_incremental_load_with_stops_equals_full_load(spark, records, tmp_out):
     # the batch is loaded again on restart without doubling its cells.
     second = loads.IncrementalKeyDesignLoad(spark, records, table)
     assert second.run(max_batches=1) == 1
+    # Dropping the commit record of batch 1 leaves its cells uncommitted.
     progress = f"{table}/progress/batch=1"
     shutil.rmtree(progress)
     resumed = loads.IncrementalKeyDesignLoad(spark, records, table)
