@@ -18,11 +18,9 @@ from cellar.operators import keyed
 from cellar.plans import cells as cell_queries
 from cellar.plans import line_jobs as lj
 from cellar.plans.adult_lines import PROJECTION_FIELDS as ADULT_PROJECTION
-from cellar.plans.adult_lines import validate_adult_lines
 from cellar.plans.loads import WINE_LOAD_KEY_DESIGN_SQL as L_SQL
 from cellar.plans.loads import adult_cells, run_wine_load
 from cellar.plans.wine_lines import PROJECTION_FIELDS as WINE_PROJECTION
-from cellar.plans.wine_lines import validate_wine_lines
 from cellar.schemas import ADULT_FIELDS, WINE_FIELDS
 from cellar.session import scratch_path
 from cellar.sources import delimited, sinks
@@ -77,8 +75,8 @@ TEXT_JOBS: dict[str, tuple[Callable[[DataFrame], DataFrame], Callable[[DataFrame
                                                    "Ecuador"), _pairs),
 }
 
-VALIDATE_JOBS = {"wine_lines_validate_job": validate_wine_lines,
-                 "adult_lines_validate_job": validate_adult_lines}
+VALIDATE_JOBS = {"wine_lines_validate_job": (delimited.WINE_SPECS, delimited.wine_reason),
+                 "adult_lines_validate_job": (delimited.ADULT_SPECS, delimited.adult_reason)}
 
 
 def run_job(spark: SparkSession, name: str, input_path: str, output_path: str,
@@ -90,9 +88,15 @@ def run_job(spark: SparkSession, name: str, input_path: str, output_path: str,
         write(build(lines), output_path)
         return {"lines": spark.read.text(output_path).count()}
     if name in VALIDATE_JOBS:
-        valid, quarantine = VALIDATE_JOBS[name](lines)
-        valid.write.mode("error").parquet(f"{output_path}/valid")
-        quarantine.write.mode("error").parquet(f"{output_path}/quarantine")
+        specs, reason = VALIDATE_JOBS[name]
+        # Both outputs come from one parse of each line.
+        tagged = delimited.tag_lines(lines, specs, reason).persist()
+        try:
+            valid, quarantine = delimited.split_tagged(tagged, specs)
+            valid.write.mode("error").parquet(f"{output_path}/valid")
+            quarantine.write.mode("error").parquet(f"{output_path}/quarantine")
+        finally:
+            tagged.unpersist()
         report = {"valid": spark.read.parquet(f"{output_path}/valid").count(),
                   "quarantined": spark.read.parquet(f"{output_path}/quarantine").count()}
         log.info("%s: %d valid, %d quarantined", name, report["valid"], report["quarantined"])

@@ -116,16 +116,27 @@ def line_reasons(df: DataFrame, specs: list[FieldSpec], reason, line: str = "lin
     return parsed_lines(df, specs, line, (key,)).select(key, line, reason(line).alias("reason"))
 
 
+def tag_lines(df: DataFrame, specs: list[FieldSpec], reason, line: str = "line",
+              key: str = "rec_key") -> DataFrame:
+    """Parsed lines with the ``reason`` column (``ok`` for valid rows)."""
+    return parsed_lines(df, specs, line, (key,)).withColumn("reason", reason(line))
+
+
+def split_tagged(tagged: DataFrame, specs: list[FieldSpec], line: str = "line",
+                 key: str = "rec_key") -> tuple[DataFrame, DataFrame]:
+    """(typed valid rows, quarantine of key, line, reason) of tagged lines."""
+    valid = tagged.where(F.col("reason") == "ok").select(key, *[s[0] for s in specs])
+    quarantine = tagged.where(F.col("reason") != "ok").select(key, line, "reason")
+    return valid, quarantine
+
+
 def validate(df: DataFrame, specs: list[FieldSpec], reason,
              line: str = "line", key: str = "rec_key") -> tuple[DataFrame, DataFrame]:
     """Split lines into (typed valid rows, quarantine of key, line, reason).
 
     ``reason`` is :func:`wine_reason` or :func:`adult_reason`.
     """
-    tagged = parsed_lines(df, specs, line, (key,)).withColumn("reason", reason(line))
-    valid = tagged.where(F.col("reason") == "ok").select(key, *[s[0] for s in specs])
-    quarantine = tagged.where(F.col("reason") != "ok").select(key, line, "reason")
-    return valid, quarantine
+    return split_tagged(tag_lines(df, specs, reason, line, key), specs, line, key)
 
 
 def valid_wine(df: DataFrame) -> DataFrame:
