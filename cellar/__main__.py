@@ -8,6 +8,7 @@ Commands:
   upsert TABLE PUTS OUTPUT
   compact TABLE OUTPUT [--max-versions N]
   export TABLE OUTPUT
+  train wine_type|salary DATA_DIR MODEL_PATH
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import argparse
 import json
 import logging
 
-from cellar.plans import jobs
+from cellar.plans import jobs, records
 from cellar.plans.loads import IncrementalKeyDesignLoad
 from cellar.session import build_session
 
@@ -57,6 +58,10 @@ def main(argv: list[str] | None = None) -> dict:
     p = sub.add_parser("export")
     p.add_argument("table")
     p.add_argument("output")
+    p = sub.add_parser("train")
+    p.add_argument("model", choices=["wine_type", "salary"])
+    p.add_argument("data_dir")
+    p.add_argument("model_path")
     args = parser.parse_args(argv)
 
     logging.basicConfig(level=logging.INFO)
@@ -76,6 +81,11 @@ def main(argv: list[str] | None = None) -> dict:
         report = jobs.run_upsert(spark, args.table, args.puts, args.output)
     elif args.command == "compact":
         report = jobs.run_compaction(spark, args.table, args.output, args.max_versions)
+    elif args.command == "train":
+        train = records.train_wine_type if args.model == "wine_type" else records.train_salary
+        predictions, accuracy = train(spark, args.data_dir, args.model_path)
+        report = {"held_out": predictions.count(), "accuracy": accuracy,
+                  "model": args.model_path}
     else:
         report = jobs.export_lines(spark, args.table, args.output)
     print(json.dumps(report))

@@ -227,20 +227,24 @@ def _holdout(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return df.where(~held), df.where(held)
 
 
-def wine_type_classifier(spark: SparkSession, data_dir: str,
-                         model_path: str | None = None) -> DataFrame:
-    """Random forest over the 13 measures; predicted type per held-out record.
-
-    The model is saved (under the shared folder unless a path is given) and
-    the held-out accuracy is logged.
-    """
+def train_wine_type(spark: SparkSession, data_dir: str,
+                    model_path: str | None = None) -> tuple[DataFrame, float]:
+    """Train a random forest over the 13 measures on the non-held-out
+    records, save it (under the shared folder unless a path is given) and
+    return (predicted type per held-out record, held-out accuracy)."""
     train, held = _holdout(_complete_wine(spark, data_dir))
     model = ml.train_forest(train, WINE_MEASURES, "type",
                             model_path or scratch_path(spark, "wine-type-model"))
     scored = model.transform(held.select("seq_no", *WINE_MEASURES))
     out = scored.select("seq_no", "predicted")
-    ml.accuracy(out.join(held.select("seq_no", "type"), "seq_no"), "type", "predicted")
-    return out
+    acc = ml.accuracy(out.join(held.select("seq_no", "type"), "seq_no"), "type", "predicted")
+    return out, acc
+
+
+def wine_type_classifier(spark: SparkSession, data_dir: str,
+                         model_path: str | None = None) -> DataFrame:
+    """Predicted wine type per held-out record (see :func:`train_wine_type`)."""
+    return train_wine_type(spark, data_dir, model_path)[0]
 
 
 def salary_features(records: DataFrame) -> DataFrame:
@@ -263,12 +267,13 @@ def salary_features(records: DataFrame) -> DataFrame:
 SALARY_NUMERIC = ["age_capped", "education_num", "hours_per_week", "high_gain", "capital_loss"]
 
 
-def adult_salary_classifier(spark: SparkSession, data_dir: str,
-                            model_path: str | None = None) -> DataFrame:
-    """Logistic regression predicting the salary range of held-out records.
+def train_salary(spark: SparkSession, data_dir: str,
+                 model_path: str | None = None) -> tuple[DataFrame, float]:
+    """Train a logistic regression predicting the salary range, save it and
+    return (predictions for held-out records, held-out accuracy).
 
     Null inputs are mean-imputed with an indicator, so every held-out
-    record is scored.  The model is saved and the held-out accuracy logged.
+    record is scored.
     """
     recs = distinct_records(_adult(spark, data_dir).where(F.col("salary_range").isNotNull()))
     train, held = _holdout(salary_features(recs))
@@ -281,6 +286,12 @@ def adult_salary_classifier(spark: SparkSession, data_dir: str,
                         F.when(F.col("prediction") == 1.0, "above_50k")
                          .otherwise("at_most_50k").alias("predicted"),
                         ml.positive_probability().alias("p_above"))
-    ml.accuracy(out.join(held.select("seq_no", "salary_range"), "seq_no"),
-                "salary_range", "predicted")
-    return out
+    acc = ml.accuracy(out.join(held.select("seq_no", "salary_range"), "seq_no"),
+                      "salary_range", "predicted")
+    return out, acc
+
+
+def adult_salary_classifier(spark: SparkSession, data_dir: str,
+                            model_path: str | None = None) -> DataFrame:
+    """Predicted salary range per held-out labelled record (see :func:`train_salary`)."""
+    return train_salary(spark, data_dir, model_path)[0]

@@ -81,3 +81,9 @@ def test_command_line_incremental_load_resumes(spark, data_root, tmp_out):
     rest = main(["load-incremental", src, table])
     assert rest["batches"] >= 1 and rest["cells"] > first["cells"]
     assert main(["load-incremental", src, table])["batches"] == 0
+
+
+def test_command_line_training_reports_accuracy(spark, data_root, tmp_out):
+    report = main(["train", "wine_type", os.path.join(data_root, "sf0.1"), f"{tmp_out}/model"])
+    assert report["accuracy"] >= 0.75 and report["held_out"] > 0
+    assert os.path.isdir(f"{tmp_out}/model")
