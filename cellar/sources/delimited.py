@@ -163,23 +163,23 @@ def write_csv_lines(df: DataFrame, path: str, line: str = "line") -> None:
 def read_csv(spark: SparkSession, path: str, field_names: list[str]) -> DataFrame:
     """Read a header-less CSV file with an explicit all-text schema.
 
-    Fields are kept exactly as written (no trimming or case change); a
-    missing trailing field is null, and so is an unquoted empty field,
-    which Spark's CSV parser cannot tell from a missing one.  Numbers are parsed afterwards with
-    the ASCII rules of :mod:`cellar.functions.text`, which the CSV reader's
-    own number parsing does not follow.
+    Each line is parsed with ``from_csv`` against the schema.  Fields are
+    kept exactly as written (no trimming or case change).  The CSV parser
+    reads an unquoted empty field as null; because the raw line is still at
+    hand, a null inside the line's field count is restored to the empty
+    text it was, and only a missing trailing field stays null.
     """
     schema = ", ".join(f"`{n}` string" for n in field_names)
-    return (spark.read.schema(schema)
-            .option("header", "false")
-            .option("mode", "PERMISSIVE")
-            .option("nullValue", _NO_NULL_MARKER)
-            .option("emptyValue", "")
-            .option("ignoreLeadingWhiteSpace", "false")
-            .option("ignoreTrailingWhiteSpace", "false")
-            .option("quote", _NO_NULL_MARKER)
-            .option("escape", _NO_NULL_MARKER)
-            .csv(path))
+    options = {"mode": "PERMISSIVE", "nullValue": _NO_NULL_MARKER, "emptyValue": "",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+               "quote": _NO_NULL_MARKER, "escape": _NO_NULL_MARKER}
+    text = spark.read.text(path)
+    parsed = text.select(F.size(F.split("value", ",", -1)).alias("_n"),
+                         F.from_csv("value", schema, options).alias("_r"))
+    return parsed.select(*[
+        F.when(F.col(f"_r.{n}").isNull() & (F.col("_n") > i), F.lit(""))
+         .otherwise(F.col(f"_r.{n}")).alias(n)
+        for i, n in enumerate(field_names)])
 
 
 def project_csv(spark: SparkSession, path: str, columns: list[str],

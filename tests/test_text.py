@@ -79,7 +79,6 @@ def test_csv_reader_keeps_text_and_types_age(spark, tmp_out):
     path = f"{tmp_out}/csv"
     delimited.write_csv_lines(lines, path)
     got = delimited.project_csv(spark, path, ["age", "relationship", "native_country"]).collect()
-    # The CSV reader reads an unquoted empty field as null.
     assert sorted(map(tuple, got), key=repr) == sorted(
-        [(39, " Lodger ", "São-Tomé"), (None, None, None), (40, None, None), (41, "d", "Italy")],
+        [(39, " Lodger ", "São-Tomé"), (None, "", ""), (40, None, None), (41, "d", "Italy")],
         key=repr)
