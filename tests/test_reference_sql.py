@@ -86,6 +86,7 @@ PAIRS = [
     (S.puts_per_hour_stream, S.PUTS_PER_HOUR_STREAM_SQL),
     (S.hot_row_per_day_stream, S.HOT_ROW_PER_DAY_STREAM_SQL),
     (S.cell_puts_stream_upsert, C.CELL_UPSERT_SQL),
+    (S.cell_stream_compaction_job, C.CELL_UPSERT_SQL),
     (S.cell_change_feed_stream, S.CELL_CHANGE_FEED_STREAM_SQL),
 ]
 
