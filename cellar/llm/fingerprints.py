@@ -20,7 +20,7 @@ from cellar.llm.staging import stage
 
 LETTERS = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", dtype=np.uint8)
 LONGEST = 64
-SHORTEST = 32
+SHORTEST = 12
 SEGMENT = 1 << 22
 WINDOW = 8
 # Fingerprints without a common run of this many letters are unrelated.
@@ -49,42 +49,45 @@ def fingerprint(data: bytes) -> str:
     """``block:chunks:chunks at twice the block`` of a text's bytes.
 
     The block is the expected chunk length, a power of two that gives about 32
-    to 64 letters.  It is halved while a repetitive text gives fewer, and what
-    follows the 63rd chunk counts as the last one.
+    to 64 letters.  It is halved while a repetitive text gives under 12.  Of a run
+    of equal chunks three count, and what follows the 63rd chunk is the last one.
     """
     size = len(data)
     if not size:
         return "1::"
     raw = np.frombuffer(data, dtype=np.uint8)
     before = np.zeros(WINDOW - 1, dtype=np.uint8)
-    hashes = []
     block = 1 << max(0, (size - 1) // LONGEST).bit_length()
-    cuts: dict[int, list[np.ndarray]] = {}
     steps = [1 << b for b in range(block.bit_length() + 1)]
-    total, sums_at = np.uint32(0), []
+    cuts: dict[int, list[np.ndarray]] = {step: [] for step in steps}
+    total = np.uint32(0)
     counts = dict.fromkeys(steps, 0)
     for at in range(0, size, SEGMENT):
         rolled = _rolling(raw[at:at + SEGMENT], before)
         before = raw[max(0, at + SEGMENT - WINDOW + 1):at + SEGMENT]
         sums = np.cumsum(_mix(rolled + np.uint32(1)), dtype=np.uint32) + total
         total = sums[-1]
-        chosen = None
-        for step in reversed(steps):  # cuts of a block are among those of the half
-            if chosen is None or step >= block or counts[step * 2] < SHORTEST:
-                hit = np.flatnonzero((rolled & np.uint32(step - 1)) == step - 1)[:LONGEST * 4]
-                cuts.setdefault(step, []).append(sums[hit])
-                counts[step] += len(hit)
-                chosen = step
+        for step in reversed(steps):
+            if size <= SEGMENT and step < block and counts[step * 2] >= SHORTEST:
+                break  # smaller blocks are not needed
+            hit = np.flatnonzero((rolled & np.uint32(step - 1)) == step - 1)
+            cuts[step].append(sums[hit])
+            counts[step] += len(hit)
     while block > 1 and counts[block] < SHORTEST:
         block //= 2
     return f"{block}:{_letters(cuts[block], total)}:{_letters(cuts[block * 2], total)}"
 
 
 def _letters(ends: list[np.ndarray], total: np.uint32) -> str:
-    marks = np.concatenate([np.zeros(1, np.uint32), np.concatenate(ends)[:LONGEST - 1], [total]]).astype(np.uint32)
+    marks = np.concatenate([np.zeros(1, np.uint32), *ends, [total]]).astype(np.uint32)
     chunks = np.diff(marks)
     if len(chunks) > 1 and chunks[-1] == 0:
         chunks = chunks[:-1]
+    if len(chunks) > 3:
+        same = chunks[1:] == chunks[:-1]
+        chunks = chunks[np.concatenate([[True] * 3, ~(same[:-2] & same[1:-1] & same[2:])])]
+    if len(chunks) > LONGEST:
+        chunks = np.append(chunks[:LONGEST - 1], chunks[LONGEST - 1:].sum(dtype=np.uint32))
     return LETTERS[_mix(chunks) >> np.uint32(26)].tobytes().decode()
 
 
@@ -92,8 +95,8 @@ def _common(one: str, two: str) -> float:
     """Share of letters that the shortest edit by insertions and deletions keeps."""
     if one == two:
         return 1.0
-    run = min(COMMON_RUN, len(one), len(two))
-    if not run or not {one[k:k + run] for k in range(len(one) - run + 1)} & {
+    run = min(COMMON_RUN, max(2, min(len(one), len(two)) // 3))
+    if not {one[k:k + run] for k in range(len(one) - run + 1)} & {
             two[k:k + run] for k in range(len(two) - run + 1)}:
         return 0.0
     places: dict[str, int] = {}
