@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellar.llm.staging import stage
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -85,11 +87,12 @@ def mix_sources(sized: DataFrame, doc_id: str = "doc_id", source: str = "source"
     document of a source and shard is taken in part.  ``taken`` is at most
     ``most_repeats`` times the size, reruns agree, and rows of size 0 give
     nothing.  A null source is a source of its own.  Columns named like the
-    results are replaced; others are kept.  ``sized`` is read several times.
+    results are replaced; others are kept.
     """
     kept = [c for c in sized.columns if c not in ("source_size", "target", "taken")]
     plain = sized.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"),
                          F.coalesce(F.col(size), F.lit(0)).cast("long").alias("size"))
+    plain = stage(plain, "sizes")
     whole = plain.agg(F.sum("size"), F.count(F.lit(1))).first()
     shards = 1 + ((whole[0] or 0) + whole[1]) // shard_words
     shard = lambda c: F.pmod(F.xxhash64(F.lit(seed), c), F.lit(shards))
