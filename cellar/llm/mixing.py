@@ -78,7 +78,7 @@ def apportion(votes: DataFrame, block_words: int) -> DataFrame:
 
 def mix_sources(sized: DataFrame, doc_id: str = "doc_id", source: str = "source",
                 size: str = "size", weights: tuple[int, ...] = (1, 2, 3), most_repeats: int = 3,
-                block_words: int = 10, shard_words: int = 5_000_000, seed: int = 17) -> DataFrame:
+                block_words: int = 10, shard_words: int = 500_000, seed: int = 17) -> DataFrame:
     """Add ``source_size``, ``target`` and ``taken`` to every row of ``sized``.
 
     ``taken`` is how many of the row's words the mix takes, repeats counted: a
