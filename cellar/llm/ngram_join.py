@@ -24,8 +24,16 @@ from cellar.llm.words import mix, shingle_sets, text_groups
 # Growth of set sizes from one band to the next.  It is over 1 / similarity,
 # so a set has partners in its own band and at most one next to it.
 BAND = 1.4
-# Signatures on fewer shingles say little and gather unrelated texts.
-LEAST_CONTENT = 2
+# One group more for so many that are needed.
+SPARE = 12
+# All texts of a bucket of so many, and texts that share so many signatures with
+# a third, are compared as one family, in blocks of so many texts.
+LARGE_BUCKET = 32
+FAMILY_SHARES = 3
+BLOCK_TEXTS = 1_000
+# Shingles in so large a share of the sets say nothing about two texts.  At most
+# 1 / COMMON times the mean set size can be so common.
+COMMON = 0.01
 
 
 def size_bands(percent: int, largest: int) -> list[int]:
@@ -44,16 +52,33 @@ def band_plan(lower: int, upper: int, percent: int) -> tuple[int, int, int]:
     (a + b)(100 - percent) / (100 + percent) of them.  At most half of these
     many groups hold two differences or more; each other group agrees on all
     but one partition.  Besides the one that must agree, the plan has spare
-    groups, so that as many may go without their weak signatures.
+    groups, so that each set may leave out as many.
     """
     differing = 2 * (upper - 1) * (100 - percent) // (100 + percent)
     needed = differing // 2 + 1
-    spare = needed // 12 + 2 if differing else 0
+    spare = needed // SPARE + 2 if differing else 0
     return needed + spare, 3 if differing <= 6 else 2, spare
 
 
-def signatures(sets: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Signatures of each set and the set's index, for all sets together."""
+def common_shingles(sets: np.ndarray, counts: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Shingles that many of the distinct sets of a group of texts have."""
+    _, first = np.unique(keys, return_index=True)
+    fresh = np.zeros(len(keys), dtype=bool)
+    fresh[first] = True
+    found, n = np.unique(sets[np.repeat(fresh, counts)], return_counts=True)
+    return found[n >= max(8, COMMON * len(first))]
+
+
+def signatures(sets: np.ndarray, counts: np.ndarray, percent: int,
+               common: np.ndarray = np.zeros(0, np.uint64)) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures of each set and the set's index, for all sets together.
+
+    Sets that are too small to link with any but their equals have none.
+    Shingles in ``common``, which is sorted, don't count as content.
+    """
+    telling = np.ones(len(sets))
+    if len(common):
+        telling = (common[np.minimum(np.searchsorted(common, sets), len(common) - 1)] != sets).astype(float)
     bounds = np.array(size_bands(percent, 2 * int(counts.max(initial=0)) + 2))
     plans = np.array([band_plan(lo, hi, percent) for lo, hi in zip(bounds, bounds[1:])])
     own = np.searchsorted(bounds, counts, side="right") - 1
@@ -63,6 +88,7 @@ def signatures(sets: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.n
     # Every set signs for its own band, and for the next if partners fit there.
     for band, rows in ((own, np.flatnonzero(counts > 0)),
                        (own + 1, np.flatnonzero((counts > 0) & (100 * counts >= percent * bounds[own + 1])))):
+        rows = rows[plans[band[rows], 2] > 0]
         if not len(rows):
             continue
         groups, width, spare = plans[band[rows]].T
@@ -77,16 +103,21 @@ def signatures(sets: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.n
         total = int(cells.sum())
         sums = np.zeros(total, dtype=np.uint64)
         np.add.at(sums, cell, sets[take])
-        held = np.bincount(cell, minlength=total)
+        held = np.bincount(cell, telling[take], minlength=total)
         # The partitions of a group lie together: the content of all but one.
         row = np.repeat(np.arange(len(rows)), cells)
         inner = np.arange(total) - base[row]
         starts = np.flatnonzero(inner % width[row] == 0)
         by_group = np.repeat(np.arange(len(starts)), width[row[starts]])
         rest = np.add.reduceat(sums, starts)[by_group] - sums
-        weak = np.add.reduceat(held, starts)[by_group] - held < LEAST_CONTENT
-        weak_groups = np.bincount(row[starts[np.logical_or.reduceat(weak, starts)]], minlength=len(rows))
-        keep = ~weak | (weak_groups > spare)[row]
+        rest_n = np.add.reduceat(held, starts)[by_group] - held
+        # Signatures on few telling shingles gather unrelated texts.  Each set leaves out
+        # those below the highest content that spares no more groups than it may.
+        # Of two linked sets the stricter one still keeps a group that agrees.
+        least = np.minimum.reduceat(rest_n, starts)
+        order = np.lexsort((least, row[starts]))
+        floor = least[order][np.cumsum(groups) - groups + np.minimum(spare, groups - 1)]
+        keep = rest_n >= floor[row]
         label = ((band[rows][row] << 40) + inner).astype(np.uint64)
         found.append(mix(mix(rest + np.uint64(1)) ^ mix(label))[keep])
         owner.append(rows[row[keep]])
@@ -105,14 +136,15 @@ def _digests(width: int):
         for batch in batches:
             for lo, hi, data, offsets in text_groups(batch.column(1)):
                 sets, counts = shingle_sets(data, offsets, width)
+                keys = set_keys(sets, counts)
+                common = [common_shingles(sets, counts, keys).view(np.int64), *[None] * (hi - lo - 1)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[lo:hi], pa.array(counts.astype(np.int64)),
-                     pa.array(set_keys(sets, counts), mask=counts == 0)],
-                    names=["doc_id", "n_shingles", "node"])
+                    [batch.column(0)[lo:hi], pa.array(counts.astype(np.int64)), pa.array(keys, mask=counts == 0),
+                     pa.array(common, pa.list_(pa.int64()))], names=["doc_id", "n_shingles", "node", "common"])
     return run
 
 
-def _signed(width: int, percent: int):
+def _signed(width: int, percent: int, common: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # sets of this task: copies send nothing more
         for batch in batches:
@@ -125,7 +157,7 @@ def _signed(width: int, percent: int):
                         seen.add(key)
                         fresh[k] = True
                 sets = sets[np.repeat(fresh, counts)]
-                found, owner = signatures(sets, counts[fresh], percent)
+                found, owner = signatures(sets, counts[fresh], percent, common)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(found.view(np.int64)), pa.array(keys[fresh][owner])],
                     names=["signature", "node"])
@@ -165,6 +197,33 @@ def _linked(width: int, percent: int):
     return run
 
 
+def _linked_within(width: int, percent: int):
+    """Compare all texts of a group with each other.  Only links that connect
+    texts for the first time leave the task, fewer than there are texts."""
+    def run(group: pa.Table) -> pa.Table:
+        nodes = group.column("node").to_pylist()
+        parts = [shingle_sets(data, offsets, width)
+                 for _, _, data, offsets in text_groups(group.column("text").combine_chunks())]
+        counts = np.concatenate([c for _, c in parts])
+        _, shingle = np.unique(np.concatenate([s for s, _ in parts]), return_inverse=True)
+        ends = np.cumsum(counts)
+        root, links = np.arange(len(nodes)), []
+        here = np.zeros(int(shingle.max()) + 1, dtype=bool)
+        for k in range(len(nodes) - 1):
+            own = shingle[ends[k] - counts[k]:ends[k]]
+            here[own] = True
+            shared = np.add.reduceat(here[shingle[ends[k]:]], ends[k:-1] - ends[k], dtype=np.int64)
+            here[own] = False
+            near = 100 * shared >= percent * (counts[k] + counts[k + 1:] - shared)
+            for j in (np.flatnonzero(near) + k + 1).tolist():
+                if root[j] != root[k]:
+                    links.append((nodes[k], nodes[j]))
+                    root[root == root[j]] = root[k]
+        a, b = zip(*links) if links else ((), ())
+        return pa.table([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+    return run
+
+
 def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                            words: int = 4, percent: int = 85) -> DataFrame:
     """One row for each document with the class that its links lead to.
@@ -177,20 +236,26 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     Repeated rows stay and share a class.  Other columns are not read.
 
     Equal sets count as one node from the start, so copies cost one row for
-    each task.  Candidates are first compared with one member of their
-    signature's bucket; what that merges is not compared again, and all
-    other pairs of a bucket from different classes follow.  Nodes and
-    shingles are 64-bit hashes.
+    each task.  Texts that share several signatures form families, which are
+    compared in blocks of bounded size without listing their pairs; what shares
+    a signature across families is compared pair by pair.  Nodes and shingles are
+    64-bit hashes.
     """
     plain = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     id_type = plain.schema["doc_id"].dataType.simpleString()
     digests = stage(plain.mapInArrow(
-        _digests(words), f"doc_id {id_type}, n_shingles long, node long"), "digests")
+        _digests(words), f"doc_id {id_type}, n_shingles long, node long, common array<long>"), "digests")
+    groups = digests.where("common is not null")
+    often = (groups.select(F.explode("common").alias("shingle")).groupBy("shingle").count()
+                   .where(F.col("count") >= groups.count() / 10).select("shingle").collect())
+    common = np.sort(np.array([r[0] for r in often], dtype=np.int64).view(np.uint64))
+    digests = digests.drop("common")
     by_signature = Window.partitionBy("signature")
     shared = stage(
-        plain.select("text").mapInArrow(_signed(words, percent), "signature long, node long")
+        plain.select("text").mapInArrow(_signed(words, percent, common), "signature long, node long")
              .withColumn("centre", F.min("node").over(by_signature))
              .withColumn("most", F.max("node").over(by_signature))
+             .withColumn("bucket", F.count(F.lit(1)).over(by_signature))
              .where("centre <> most").drop("most"), "signatures")
 
     # One text for each node that shares a signature.
@@ -206,24 +271,33 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
         return stage(pairs.join(one, "a").join(two, "b").select("a", "b", "a_text", "b_text")
                           .mapInArrow(_linked(words, percent), "a long, b long"), "verified")
 
-    # Each node against the member that it meets in most buckets.
-    stars = (shared.where("node <> centre").groupBy("node", "centre").count()
-                   .groupBy("node").agg(F.max_by("centre", F.struct("count", "centre")).alias("b"))
-                   .select(F.col("node").alias("a"), "b"))
-    links = verified(stars)
-    roots = connected_components(links)
-
-    # Then all pairs of a bucket that are still in different classes.
-    across = (shared.select("signature", "node").join(roots, "node", "left")
+    # Families: a node goes with the first of its large buckets, and with the one
+    # that comes first in most of its buckets.  So pairs across families come from
+    # small buckets only, and are at most so many times the rows.
+    stars = shared.where("node <> centre").groupBy(F.col("node").alias("a"), F.col("centre").alias("b")).agg(
+        F.count(F.lit(1)).alias("n"), F.max("bucket").alias("bucket"))
+    closest = stars.where(F.col("n") >= FAMILY_SHARES).groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b"))
+    stars = stars.where(F.col("bucket") >= LARGE_BUCKET).select("a", "b").union(closest)
+    families = connected_components(stars)
+    sizes = families.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS).alias("blocks"))
+    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    cells = (texts.join(families.join(sizes, "root"), "node").withColumn("one", block)
+                  .withColumn("two", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+                  .select("root", F.least("one", "two").alias("low"), F.greatest("one", "two").alias("high"), "node", "text"))
+    within = stage(cells.groupBy("root", "low", "high").applyInArrow(_linked_within(words, percent), "a long, b long"),
+                   "within")
+
+    # Pairs of a bucket from different families.
+    across = (shared.select("signature", "node").join(families, "node", "left")
                     .withColumn("root", F.coalesce("root", "node"))
                     .withColumn("least", F.min("root").over(by_signature))
                     .withColumn("most", F.max("root").over(by_signature))
                     .where("least <> most").select("signature", "node", "root"))
     across = stage(across, "across")
     other = across.select("signature", F.col("node").alias("b"), F.col("root").alias("b_root"))
-    rest = (across.withColumnRenamed("node", "a").join(other, "signature").where("root < b_root")
-                  .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    roots = connected_components(links.union(verified(rest)))
+    pairs = (across.withColumnRenamed("node", "a").join(other, "signature").where("root < b_root")
+                   .select("a", "b").distinct())
+    roots = connected_components(within.union(verified(pairs)))
 
     labelled = digests.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = labelled.where("root is not null").groupBy("root").agg(

@@ -80,7 +80,7 @@ def test_similar_sets_share_a_signature(percent):
             gone = rng.integers(0, differing + 1)
             one = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64))
             two = np.sort(np.concatenate([one[gone:], rng.integers(0, 1 << 63, differing - gone, dtype=np.uint64)]))
-            if 100 * (size - gone) < percent * (size + differing - gone):
+            if np.array_equal(one, two) or 100 * (size - gone) < percent * (size + differing - gone):
                 continue
             found, owner = signatures(np.concatenate([one, two]), np.array([len(one), len(two)]), percent)
             assert set(found[owner == 0]) & set(found[owner == 1])
