@@ -31,6 +31,8 @@ SPARE = 12
 LARGE_BUCKET = 32
 FAMILY_SHARES = 3
 BLOCK_TEXTS = 1_000
+# Ids of texts to compare that may be sent to all executors.
+SENT_IDS = 1_000_000
 # Shingles in so large a share of the sets say nothing about two texts.  At most
 # 1 / COMMON times the mean set size can be so common.
 COMMON = 0.01
@@ -261,7 +263,10 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     # One text for each node that shares a signature.
     chosen = (shared.select("node").distinct().join(digests, "node")
                     .groupBy("node").agg(F.min("doc_id").alias("doc_id")))
-    texts = stage(stage(chosen, "chosen").join(plain, "doc_id").select("node", "text")
+    chosen = stage(chosen, "chosen")
+    if chosen.count() <= SENT_IDS:  # 16 bytes each; more are joined by a shuffle
+        chosen = F.broadcast(chosen)
+    texts = stage(plain.join(chosen, "doc_id").select("node", "text")
                   .mapInArrow(_true_texts(words), "node long, text string")
                   .dropDuplicates(["node"]), "texts")
 
