@@ -13,9 +13,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An integer: ASCII digits with an optional sign.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # A decimal: ASCII digits with optional sign, decimal point and exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c) -> Column:
@@ -49,3 +49,11 @@ def parse_decimal(text) -> Column:
 def text_or_empty(c) -> Column:
     """Null as an empty text field, for delimited output."""
     return F.coalesce(_col(c).cast("string"), F.lit(""))
+
+
+def plain_number(c) -> Column:
+    """A double without an exponent: ``33415719.0``, not ``3.3415719E7``."""
+    text = _col(c).cast("string")
+    exact = text.try_cast("decimal(38,10)").cast("string")
+    short = F.regexp_replace(exact, r"(\.\d+?)0+\z", "$1")
+    return F.when(text.contains("E") & exact.isNotNull() & (F.abs(_col(c)) >= 1), short).otherwise(text)

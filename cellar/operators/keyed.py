@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cellar.session import shared_dir
+
 CELL_KEY = ["row_key", "family", "qualifier"]
 _LOW_BITS = (1 << 33) - 1
 
@@ -128,6 +130,7 @@ def dense_index(df: DataFrame, order_by: list[str], start: int = 0,
     position in the low 33 bits), and the per-partition row counts (one
     row per partition) are turned into offsets and broadcast.
     """
+    shared_dir(df.sparkSession)  # makes sure that there is a checkpoint folder
     ranged = (df.repartitionByRange(*order_by)
                 .sortWithinPartitions(*order_by)
                 .checkpoint(eager=True))
@@ -230,7 +233,7 @@ def upsert_latest(base: DataFrame, puts: DataFrame) -> DataFrame:
 def snapshot_as_of(cells: DataFrame, as_of) -> DataFrame:
     """The table as it stood at ``as_of``: per cell, the newest version not
     after that time.  Cells with only later versions are absent."""
-    return newest_cells(cells.where(F.col("version") <= F.lit(as_of)))
+    return newest_cells(cells.where(F.col("version") <= F.lit(str(as_of)).cast("timestamp_ntz")))
 
 
 def version_counts(cells: DataFrame) -> DataFrame:

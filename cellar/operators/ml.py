@@ -37,9 +37,6 @@ def standardize(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(*keep, *exprs)
 
 
-POINTS_PER_TASK = 50_000
-
-
 def _partial_sums(columns: list[str], centres, previous):
     """Per-partition k-means statistics: for each cluster under ``centres``,
     its point count, the points that were in another cluster under
@@ -82,22 +79,12 @@ def kmeans(points: DataFrame, columns: list[str], initial: list[list[float]],
     Each round is one pass over the cached points: every task assigns its
     points to the nearest current centre and emits k rows of partial
     counts and coordinate sums (plus the points whose assignment changed
-    since the previous round).  Only those k rows per partition and the k
-    centres travel through the driver, whatever the number of points.  It stops when no assignment
+    since the previous round).  Only their k sums and the k centres travel through the driver, whatever the number of points.  It stops when no assignment
     changes (or after ``max_rounds``); an empty cluster keeps its centre.
     Returns (centres, cluster sizes, rounds).
     """
     k = len(initial)
     pts = points.select(*columns).persist()
-    n_points = pts.count()
-    # Tasks of at least POINTS_PER_TASK points: each round is a short job,
-    # so tiny tasks would cost more in scheduling than in arithmetic.
-    wanted = max(1, -(-n_points // POINTS_PER_TASK))
-    if wanted < pts.rdd.getNumPartitions():
-        coalesced = pts.coalesce(wanted).persist()
-        coalesced.count()
-        pts.unpersist()
-        pts = coalesced
     schema = ", ".join(["_a int", "_n long", "_chg long"] + [f"{c} double" for c in columns])
     centres = [list(map(float, c)) for c in initial]
     previous = centres
@@ -106,9 +93,10 @@ def kmeans(points: DataFrame, columns: list[str], initial: list[list[float]],
     try:
         while rounds < max_rounds:
             rounds += 1
-            # k rows per partition: a bounded set, summed on the driver.
-            partials = pts.mapInPandas(_partial_sums(columns, centres, previous),
-                                       schema).collect()
+            # Summed by cluster in Spark, so k rows reach the driver.
+            partials = (pts.mapInPandas(_partial_sums(columns, centres, previous), schema)
+                           .groupBy("_a").agg(*[F.sum(c).alias(c) for c in ["_n", "_chg", *columns]])
+                           .collect())
             counts = np.zeros(k, dtype=np.int64)
             sums = np.zeros((k, len(columns)))
             changes = 0

@@ -45,7 +45,8 @@ def distinct_puts(puts: DataFrame) -> DataFrame:
 
 def micros_between(start: str, end: str):
     """``end - start`` in microseconds, with no time-zone conversion."""
-    return F.timestamp_diff("MICROSECOND", F.col(start), F.col(end))
+    seconds = (F.col(end) - F.col(start)).cast("interval second").cast("decimal(20,6)")
+    return (seconds * 1_000_000).cast("long")
 
 
 _NEWEST_SQL = ("(SELECT row_key, family, qualifier, arg_max(value, version) AS value, "
@@ -218,11 +219,15 @@ CELL_UPSERT_SQL = (
 
 def cell_changed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows whose newest content the puts change, with changed and new cells."""
-    before = keyed.newest_cells(_cells(spark, data_dir)).select(
-        *keyed.CELL_KEY, F.col("value").alias("_before"))
-    after = cell_upsert_job(spark, data_dir)
-    changed = (after.join(before, keyed.CELL_KEY, "left")
-                    .where(F.col("_before").isNull() | (F.col("_before") != F.col("value"))))
+    stored = _cells(spark, data_dir).select(*keyed.CELL_KEY, "version", F.lit(0).alias("_src"),
+                                            F.lit(None).cast("long").alias("put_id"), "value")
+    puts = split_puts(_puts(spark, data_dir))[0].select(*keyed.CELL_KEY, "version", F.lit(1).alias("_src"),
+                                                        "put_id", "value")
+    latest = F.max(F.struct("version", "_src", "put_id", "value"))["value"]
+    before = F.max(F.when(F.col("_src") == 0, F.struct("version", "value")))["value"]
+    changed = (stored.unionByName(puts).groupBy(*keyed.CELL_KEY)
+                     .agg(latest.alias("value"), before.alias("_before"))
+                     .where(F.col("_before").isNull() | (F.col("_before") != F.col("value"))))
     return changed.groupBy("row_key").agg(
         F.count(F.lit(1)).alias("changed_cells"),
         F.count(F.when(F.col("_before").isNull(), 1)).alias("new_cells"))

@@ -247,24 +247,22 @@ def wine_type_classifier(spark: SparkSession, data_dir: str,
     return train_wine_type(spark, data_dir, model_path)[0]
 
 
+SALARY_FIELDS = ["age", "education_num", "hours_per_week", "capital_gain", "capital_loss"]
+
+
 def salary_features(records: DataFrame) -> DataFrame:
     """Numeric predictors of the salary label.
 
-    Education, weekly hours and age carry the signal; the effect of age
-    levels off past about 50 and capital gain matters only above 40,000,
-    so both enter as those shapes.  The category labels add nothing measurable
-    and are left out, which also makes unseen or null labels harmless.
+    The numeric fields enter as they are and squared, which lets an effect
+    level off.  The category labels add nothing measurable and are left out,
+    which also makes unseen or null labels harmless.
     """
     return records.select(
         "seq_no", "salary_range",
-        F.least(F.col("age"), F.lit(50)).alias("age_capped"),
-        F.col("education_num"), F.col("hours_per_week"),
-        F.when(F.col("capital_gain").isNotNull(),
-               (F.col("capital_gain") > 40_000).cast("int")).alias("high_gain"),
-        F.col("capital_loss"))
+        *SALARY_FIELDS, *[(F.col(c).cast("double") * F.col(c)).alias(f"{c}_squared") for c in SALARY_FIELDS])
 
 
-SALARY_NUMERIC = ["age_capped", "education_num", "hours_per_week", "high_gain", "capital_loss"]
+SALARY_NUMERIC = [*SALARY_FIELDS, *(f"{c}_squared" for c in SALARY_FIELDS)]
 
 
 def train_salary(spark: SparkSession, data_dir: str,

@@ -30,8 +30,8 @@ JOIN_FIELD = "region"
 STRICT_FIELDS = ["type", "region", "col"]
 
 
-def _lines(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
-    return read_table(spark, data_dir, "wine_lines", spread)
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "wine_lines")
 
 
 def _known_types(valid: DataFrame) -> DataFrame:
@@ -151,7 +151,7 @@ WINE_JOIN_REGION_SEMI_SQL = (
 
 def wine_lines_parse_permissive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line as a typed record; missing or bad fields are null."""
-    return delimited.parse_permissive(_lines(spark, data_dir, True), delimited.WINE_SPECS)
+    return delimited.parse_permissive(_lines(spark, data_dir), delimited.WINE_SPECS)
 
 
 WINE_LINES_PARSE_PERMISSIVE_SQL = (
@@ -171,7 +171,7 @@ def validate_wine_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def wine_lines_validate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid lines as typed records (the quarantine is written by the job)."""
-    return validate_wine_lines(_lines(spark, data_dir, True))[0]
+    return validate_wine_lines(_lines(spark, data_dir))[0]
 
 
 WINE_LINES_VALIDATE_SQL = VALID_WINE_ROWS_SQL
@@ -179,7 +179,7 @@ WINE_LINES_VALIDATE_SQL = VALID_WINE_ROWS_SQL
 
 def wine_bad_line_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and distinct record keys per first reason of unusability."""
-    reasons = delimited.line_reasons(_lines(spark, data_dir, True), delimited.WINE_SPECS,
+    reasons = delimited.line_reasons(_lines(spark, data_dir), delimited.WINE_SPECS,
                                      delimited.wine_reason)
     return (reasons.groupBy("reason")
                  .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("rec_key").alias("keys")))
@@ -240,7 +240,7 @@ WINE_LINES_SEQUENCE_FILE_ROUNDTRIP_SQL = (
 
 def wine_sample_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reproducible 1% Bernoulli sample (seed 42) of all rows."""
-    lines = read_table(spark, data_dir, "wine_lines", spread=False)
+    lines = read_table(spark, data_dir, "wine_lines")
     return profile.bernoulli_sample(lines, 0.01, 42).select("rec_key", "line")
 
 
@@ -253,7 +253,7 @@ def wine_approx_distinct_rec_keys(spark: SparkSession, data_dir: str) -> DataFra
 # Profiles of valid lines ----------------------------------------------------------
 
 def _valid(spark, data_dir):
-    return delimited.valid_wine(_lines(spark, data_dir, True))
+    return delimited.valid_wine(_lines(spark, data_dir))
 
 
 def wine_type_region_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,18 +16,6 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{base}/{name}"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read a table; with ``spread``, a scan with fewer splits than the
-    cluster has cores is spread round-robin over all of them (for plans
-    whose per-row work, such as parsing every field, outweighs a shuffle).
-
-    Large inputs always have more splits than cores, so this only changes
-    the plan for small tables, where one or two row groups would otherwise
-    leave the per-row parsing to one or two tasks.
-    """
-    df = spark.read.parquet(table_path(data_dir, name))
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table of the data folder."""
+    return spark.read.parquet(table_path(data_dir, name))

@@ -23,13 +23,16 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
-from cellar.operators.relational import broadcast_if_small
 from cellar.sources.tables import table_path
 
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+# Input of one micro-batch, so that a backlog is worked off in steps.
+MAX_BATCH_BYTES = "64g"
+
+
 def use_disk_state(spark: SparkSession) -> None:
     """Keep unbounded streaming state in RocksDB (on local disk, backed up
     to the checkpoint) unless the session already chose a provider."""
@@ -49,6 +52,8 @@ def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
     if path.endswith(".parquet") and os.path.isfile(path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(
             os.path.dirname(path))
@@ -124,24 +129,25 @@ def last_commit(spark: SparkSession, out: str) -> int:
     return -1 if row is None or row["m"] is None else int(row["m"])
 
 
-def read_log(spark: SparkSession, out: str, name: str, schema: str) -> DataFrame:
+def read_log(spark: SparkSession, out: str, name: str, schema: str,
+             last_batch: int | None = None) -> DataFrame:
     """Committed rows of a batch log (with their ``batch_id``).
 
     Rows of attempts that never committed (a batch cut short and then
-    replayed) are left out; the committed-attempt list is broadcast only
-    after counting it.
+    replayed) are left out.  With ``last_batch``, so are later batches.
     """
     full = StructType.fromDDL(schema).add("batch_id", "long").add("attempt", "string")
     empty = spark.createDataFrame([], full).drop("attempt")
     commits = committed_attempts(spark, out)
     if commits is None:
         return empty
+    if last_batch is not None:
+        commits = commits.where(F.col("batch_id") <= last_batch)
     try:
         df = spark.read.schema(full).parquet(f"{out.rstrip('/')}/{name}")
     except AnalysisException:
         return empty
-    chosen, _ = broadcast_if_small(commits)
-    return df.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
+    return df.join(commits, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
 def start_batch_log(df: DataFrame, out: str, handler, output_mode: str = "append",
@@ -153,6 +159,10 @@ def start_batch_log(df: DataFrame, out: str, handler, output_mode: str = "append
     spark = df.sparkSession
 
     def each(batch: DataFrame, batch_id: int) -> None:
+        # A stop between this log's commit and the stream's own replays the
+        # batch; its rows are already here.
+        if batch_id <= last_commit(spark, out):
+            return
         attempt = new_attempt()
         # The handler may read the batch more than once; keep one copy so
         # the source and any state are read once per batch.
