@@ -23,9 +23,9 @@ from cellar.llm.words import mix, shingle_sets, text_groups
 
 # Growth of set sizes from one band to the next.  It is over 1 / similarity,
 # so a set has partners in its own band and at most one next to it.
-BAND = 1.4
+BAND = 1.27
 # One group more for so many that are needed.
-SPARE = 12
+SPARE = 4
 # All texts of a bucket of so many, and texts that share so many signatures with
 # a third, are compared as one family, in blocks of so many texts.
 LARGE_BUCKET = 32
