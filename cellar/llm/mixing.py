@@ -55,7 +55,7 @@ def apportion(votes: DataFrame, block_words: int) -> DataFrame:
     """Sainte-Laguë seats within each shard: ``shard, source, blocks``.
 
     ``votes(shard, source, votes)`` holds the words that are due.  A shard has
-    one seat for every ``block_words`` of them, and each seat goes to the
+    one seat for every ``block_words`` of them, at least one, and each seat goes to the
     highest quotient votes / (2 * seats + 1).  With n parties the divisor that
     settles all seats is within n / 2 seats of the plain one, so a party's
     seats below that range are certain and only the few above are ranked.
@@ -63,7 +63,7 @@ def apportion(votes: DataFrame, block_words: int) -> DataFrame:
     shard = Window.partitionBy("shard")
     known = votes.where("votes > 0").withColumns({
         "all_votes": F.sum("votes").over(shard), "half": F.count(F.lit(1)).over(shard) / 2})
-    known = known.withColumn("seats", F.round(F.col("all_votes") / block_words))
+    known = known.withColumn("seats", F.greatest(F.lit(1), F.round(F.col("all_votes") / block_words)))
     share = F.col("votes") / F.col("all_votes")
     known = known.withColumns({
         "sure": F.greatest(F.lit(0), F.floor(share * (F.col("seats") - F.col("half")) - 0.5)).cast("long"),
@@ -102,7 +102,9 @@ def mix_sources(sized: DataFrame, doc_id: str = "doc_id", source: str = "source"
     held = held.withColumn("votes", F.when(F.col("held") > 0, F.col("target") * F.col("held") / F.col("source_size")))
     quotas = apportion(held.select("shard", "source", "votes"), block_words).withColumnsRenamed(
         {"shard": "_k", "source": "_s"})
-    due = F.least(F.coalesce(F.col("blocks"), F.lit(0)) * block_words, F.col("held") * most_repeats)
+    # The only block of a source with few words due is a short one.
+    due = F.least(F.coalesce(F.col("blocks"), F.lit(0)) * F.when(F.col("blocks") == 1, F.least(
+        F.lit(block_words), F.ceil("votes"))).otherwise(block_words), F.col("held") * most_repeats)
     quotas = held.join(quotas, (F.col("shard") == F.col("_k")) & F.col("source").eqNullSafe(F.col("_s")), "left") \
         .select(F.col("shard").alias("_shard"), F.col("source").alias("_source"),
                 F.col("source_size").alias("_source_size"), F.col("target").alias("_target"),
