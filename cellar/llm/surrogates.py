@@ -18,7 +18,7 @@ from cellar.llm.staging import stage
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+",
     "key": r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)",
-    "secret": r"(?<=(?:token|secret|password|api.?key)\s{0,2}[=:]\s{0,2}[\x22']?)[\w+/=-]{12,}",
+    "secret": r"(?<=[=:\s\x22'])(?<=(?:token|secret|password|api.?key)\s{0,2}[=:]\s{0,2}[\x22']?)[\w+/=-]{12,}",
     "iban": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)",
     "card": r"(?<![\w.+-])\d(?:[ -]?\d){12,18}(?![\w]|[.-]\d)",
@@ -33,6 +33,8 @@ GROUPS = ["0123456789", "aeiouy", "bcdfghjklmnpqrstvwxz", "AEIOUY", "BCDFGHJKLMN
           "аеиоу", "бвгдклмнпрст",
           "АЕИОУ", "БВГДКЛМНПРСТ"]
 HEX = "0123456789abcdef"
+# Draws before a stand-in may be longer than what it replaces.
+SAME_LENGTH_DRAWS = 3
 
 
 def entity_type(entity: Column) -> Column:
@@ -52,8 +54,9 @@ def kept_letters(kind: Column, entity: Column) -> Column:
              .when(kind == "iban", 2).when(kind == "card", 1).otherwise(0))
 
 
-def _drawn(entity: Column, start: Column, digest: Column, hexadecimal: Column) -> Column:
-    """Replace every letter and digit after ``start`` by one of its group."""
+def _drawn(entity: Column, start: Column, digest: Column, hexadecimal: Column, name: Column) -> Column:
+    """Replace every letter and digit after ``start`` by one of its group.  The last
+    letter of each part of a ``name`` stays, as it often marks the gender."""
     def letter(c: Column, i: Column) -> Column:
         number = F.conv(F.substring(digest, F.greatest(F.lit(0), 2 * (i - start)) % 248 + 1, F.lit(4)), 16, 10).cast("int")
         out = c
@@ -62,7 +65,8 @@ def _drawn(entity: Column, start: Column, digest: Column, hexadecimal: Column) -
                          F.substring(F.lit(group), number % len(group) + 1, F.lit(1))).otherwise(out)
         out = F.when(hexadecimal & (F.instr(F.lit(HEX), c) > 0),
                      F.substring(F.lit(HEX), number % 16 + 1, F.lit(1))).otherwise(out)
-        return F.when(i < start, c).otherwise(out)
+        ends = name & ~F.substring(entity, i + 2, F.lit(1)).rlike(r"\p{L}")
+        return F.when((i < start) | ends, c).otherwise(out)
     return F.array_join(F.transform(F.split(entity, ""), letter), "")
 
 
@@ -85,8 +89,13 @@ def surrogate(kind: Column, entity: Column, key: str, attempt: Column) -> Column
     digests = [F.sha2(F.concat_ws("|", F.lit(key), F.lit(str(n)), kind, plain, attempt.cast("string")), 256)
                for n in range(4)]
     digest = F.concat(*digests)
-    compact = F.when(numbers, F.concat(F.substring(entity, F.lit(1), start), plain)).otherwise(entity)
-    drawn = _drawn(compact, start, digest, (kind == "secret") & entity.rlike("^[0-9a-f]+$"))
+    # Short entities may have no free stand-in of their length, so later draws are longer.
+    more = F.greatest(F.lit(0), attempt - SAME_LENGTH_DRAWS)
+    longer = F.when(kind == "person", F.concat(entity, F.repeat(F.substring(entity, -1, 1), more))).otherwise(
+        F.concat(F.substring(entity, F.lit(1), start), F.repeat(F.lit("a"), more),
+                 F.substring(entity, start + 1, F.length(entity))))
+    compact = F.when(numbers, F.concat(F.substring(entity, F.lit(1), start), plain)).otherwise(longer)
+    drawn = _drawn(compact, start, digest, (kind == "secret") & entity.rlike("^[0-9a-f]+$"), kind == "person")
     byte = lambda n: (F.conv(F.substring(digest, 5 * n + 1, 4), 16, 10).cast("int") % 254 + 1).cast("string")
     domain = F.concat(F.lit("m"), F.substring(F.sha2(F.concat(F.lit(key), F.lower(F.substring_index(entity, "@", -1))), 256), 1, 6))
     body = F.substring(drawn, F.lit(1), F.length(drawn) - 1)
@@ -97,11 +106,9 @@ def surrogate(kind: Column, entity: Column, key: str, attempt: Column) -> Column
     ahead = lambda i: F.length(F.regexp_replace(F.substring(entity, start + 1, F.greatest(F.lit(0), i - start)), r"\D", ""))
     spelled = F.array_join(F.transform(F.split(entity, ""), lambda c, i: F.when(
         (i >= start) & c.rlike(r"\d"), F.substring(rest, ahead(i) + 1, F.lit(1))).otherwise(c)), "")
-    # A name's last letter often marks the gender.
-    person = F.concat(F.substring(drawn, F.lit(1), F.length(drawn) - 1), F.substring(entity, -1, 1))
     return (F.when(kind == "ip", F.concat_ws(".", *(byte(n) for n in range(4))))
              .when(kind == "email", F.concat(F.substring_index(drawn, "@", 1), F.lit("@"), domain, F.lit(".example.com")))
-             .when(kind == "person", person).when(numbers, spelled).otherwise(drawn))
+             .when(numbers, spelled).otherwise(drawn))
 
 
 def _same(kind: Column, text: Column) -> Column:
@@ -114,7 +121,8 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
     """``entity, type, surrogate`` for the distinct strings of ``entities(entity)``.
 
     An entity draws again while its stand-in is that of another entity, or is
-    itself an entity of the corpus.
+    itself an entity of the corpus.  After a few draws the stand-ins get longer,
+    so short names and scripts without listed letters find a free one too.
     """
     kind = F.col("type")
     table = stage(entities.distinct().withColumn("type", entity_type(F.col("entity")))
