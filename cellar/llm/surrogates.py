@@ -79,36 +79,45 @@ def _luhn(digits: Column) -> Column:
     return ((10 - F.aggregate(values, F.lit(0), add) % 10) % 10).cast("string")
 
 
-def surrogate(kind: Column, entity: Column, key: str, attempt: Column) -> Column:
-    """The stand-in of an entity.  It depends on the normalized entity alone, so
-    other spellings of a phone number or card get the same digits."""
-    start = kept_letters(kind, entity)
+def with_surrogates(table: DataFrame, key: str) -> DataFrame:
+    """Add ``surrogate`` to ``table(entity, type, attempt)``.
+
+    It depends on the normalized entity alone, so other spellings of a phone
+    number or card get the same digits.  Each step is a column of its own, which
+    keeps digests from being computed anew for every letter.
+    """
+    kind, entity, attempt = F.col("type"), F.col("entity"), F.col("attempt")
+    start, digest, plain = F.col("_start"), F.col("_digest"), F.col("_plain")
+    compact, drawn, checked = F.col("_compact"), F.col("_drawn"), F.col("_checked")
     numbers = kind.isin("phone", "card", "ssn")
-    plain = F.when(numbers, F.regexp_replace(F.substring(entity, start + 1, F.length(entity)), r"\D", "")).otherwise(
-        F.lower(entity))
-    digests = [F.sha2(F.concat_ws("|", F.lit(key), F.lit(str(n)), kind, plain, attempt.cast("string")), 256)
-               for n in range(4)]
-    digest = F.concat(*digests)
+    digits = lambda text: F.regexp_replace(text, r"\D", "")
+    but_last = lambda text: F.substring(text, F.lit(1), F.length(text) - 1)
+    after_start = lambda text: F.substring(text, start + 1, F.length(text))
     # Short entities may have no free stand-in of their length, so later draws are longer.
     more = F.greatest(F.lit(0), attempt - SAME_LENGTH_DRAWS)
     longer = F.when(kind == "person", F.concat(entity, F.repeat(F.substring(entity, -1, 1), more))).otherwise(
-        F.concat(F.substring(entity, F.lit(1), start), F.repeat(F.lit("a"), more),
-                 F.substring(entity, start + 1, F.length(entity))))
-    compact = F.when(numbers, F.concat(F.substring(entity, F.lit(1), start), plain)).otherwise(longer)
-    drawn = _drawn(compact, start, digest, (kind == "secret") & entity.rlike("^[0-9a-f]+$"), kind == "person")
-    byte = lambda n: (F.conv(F.substring(digest, 5 * n + 1, 4), 16, 10).cast("int") % 254 + 1).cast("string")
-    domain = F.concat(F.lit("m"), F.substring(F.sha2(F.concat(F.lit(key), F.lower(F.substring_index(entity, "@", -1))), 256), 1, 6))
-    body = F.substring(drawn, F.lit(1), F.length(drawn) - 1)
-    checked = F.when((kind == "card") & (F.substring(compact, -1, 1) == _luhn(
-        F.substring(compact, F.lit(1), F.length(compact) - 1))), F.concat(body, _luhn(body))).otherwise(drawn)
+        F.concat(F.substring(entity, F.lit(1), start), F.repeat(F.lit("a"), more), after_start(entity)))
+    steps = table.withColumn("_start", kept_letters(kind, entity))
+    steps = steps.withColumn("_plain", F.when(numbers, digits(after_start(entity))).otherwise(F.lower(entity)))
+    steps = steps.withColumns({
+        "_digest": F.concat(*(F.sha2(F.concat_ws("|", F.lit(key), F.lit(str(n)), kind, plain, attempt.cast("string")), 256)
+                              for n in range(4))),
+        "_compact": F.when(numbers, F.concat(F.substring(entity, F.lit(1), start), plain)).otherwise(longer)})
+    steps = steps.withColumn("_drawn", _drawn(
+        compact, start, digest, (kind == "secret") & entity.rlike("^[0-9a-f]+$"), kind == "person"))
+    valid_card = (kind == "card") & (F.substring(compact, -1, 1) == _luhn(but_last(compact)))
+    steps = steps.withColumn("_checked", F.when(
+        valid_card, F.concat(but_last(drawn), _luhn(but_last(drawn)))).otherwise(drawn))
     # Put the digits back between the entity's own punctuation.
-    rest = F.substring(checked, start + 1, F.length(checked))
-    ahead = lambda i: F.length(F.regexp_replace(F.substring(entity, start + 1, F.greatest(F.lit(0), i - start)), r"\D", ""))
+    ahead = lambda i: F.length(digits(F.substring(entity, start + 1, F.greatest(F.lit(0), i - start))))
     spelled = F.array_join(F.transform(F.split(entity, ""), lambda c, i: F.when(
-        (i >= start) & c.rlike(r"\d"), F.substring(rest, ahead(i) + 1, F.lit(1))).otherwise(c)), "")
-    return (F.when(kind == "ip", F.concat_ws(".", *(byte(n) for n in range(4))))
-             .when(kind == "email", F.concat(F.substring_index(drawn, "@", 1), F.lit("@"), domain, F.lit(".example.com")))
-             .when(numbers, spelled).otherwise(drawn))
+        (i >= start) & c.rlike(r"\d"), F.substring(checked, start + ahead(i) + 1, F.lit(1))).otherwise(c)), "")
+    byte = lambda n: (F.conv(F.substring(digest, 5 * n + 1, 4), 16, 10).cast("int") % 254 + 1).cast("string")
+    domain = F.concat(F.lit("m"), F.substring(F.sha2(F.concat(F.lit(key), F.lower(F.substring_index(entity, "@", -1))), 256), 1, 6))
+    found = (F.when(kind == "ip", F.concat_ws(".", *(byte(n) for n in range(4))))
+              .when(kind == "email", F.concat(F.substring_index(drawn, "@", 1), F.lit("@"), domain, F.lit(".example.com")))
+              .when(numbers, spelled).otherwise(drawn))
+    return steps.select(*table.columns, found.alias("surrogate"))
 
 
 def _same(kind: Column, text: Column) -> Column:
@@ -130,8 +139,7 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
     known = table.select(F.col("type").alias("t"), F.col("same").alias("s")).distinct()
     settled = None
     while True:
-        drawn = table.withColumn("surrogate", surrogate(kind, F.col("entity"), key, F.col("attempt")))
-        drawn = stage(drawn.withColumn("taken", _same(kind, F.col("surrogate"))), "drawn")
+        drawn = stage(with_surrogates(table, key).withColumn("taken", _same(kind, F.col("surrogate"))), "drawn")
         owners = drawn.select("type", "taken", F.col("same").alias("owner"), F.lit(0).alias("turn"))
         if settled is not None:
             owners = owners.withColumn("turn", F.lit(1)).union(
