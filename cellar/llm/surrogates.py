@@ -26,7 +26,8 @@ PATTERNS = {
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?![\w]|[.-]\d)",
     "person": r"(?<!\w)(?:Mrs?|Ms|Dr|Herr|Frau|Señora?|Sra?|Monsieur|Madame|Mme)\.? \p{Lu}\p{L}+(?:[ -]\p{Lu}\p{L}+)*",
 }
-ANY = "|".join(PATTERNS.values())
+# No pattern starts within a word; saying so first skips most places at once.
+ANY = rf"(?<!\w)(?:{'|'.join(PATTERNS.values())})"
 
 # Letters stay in their group, which keeps script, case and how a name sounds.
 GROUPS = ["0123456789", "aeiouy", "bcdfghjklmnpqrstvwxz", "AEIOUY", "BCDFGHJKLMNPQRSTVWXZ",
