@@ -4,7 +4,7 @@ Commands:
   job NAME INPUT OUTPUT [--input-format parquet|sequence]
   load LAYOUT SOURCE TABLE [--records wine|adult]
   load-incremental SOURCE TABLE [--runs-per-batch N] [--max-batches N]
-  scan LAYOUT TABLE [--output OUT] [--start KEY] [--stop KEY]
+  scan LAYOUT TABLE [--output OUT] [--start KEY] [--stop KEY] [--families F ...] [--prefix PART ...]
   upsert TABLE PUTS OUTPUT
   compact TABLE OUTPUT [--max-versions N]
   export TABLE OUTPUT
@@ -47,6 +47,8 @@ def main(argv: list[str] | None = None) -> dict:
     p.add_argument("--output")
     p.add_argument("--start")
     p.add_argument("--stop")
+    p.add_argument("--families", nargs="+")
+    p.add_argument("--prefix", nargs="+")
     p = sub.add_parser("upsert")
     p.add_argument("table")
     p.add_argument("puts")
@@ -75,7 +77,8 @@ def main(argv: list[str] | None = None) -> dict:
                                         args.runs_per_batch)
         report = {"batches": load.run(args.max_batches), "cells": load.cells().count()}
     elif args.command == "scan":
-        rows = jobs.scan_table(spark, args.layout, args.table, args.output, args.start, args.stop)
+        rows = jobs.scan_table(spark, args.layout, args.table, args.output, args.start, args.stop,
+                               args.families, args.prefix)
         report = {"rows": rows.count()}
     elif args.command == "upsert":
         report = jobs.run_upsert(spark, args.table, args.puts, args.output)

@@ -19,7 +19,7 @@ from cellar.plans import cells as cell_queries
 from cellar.plans import line_jobs as lj
 from cellar.plans.adult_lines import PROJECTION_FIELDS as ADULT_PROJECTION
 from cellar.plans.loads import WINE_LOAD_KEY_DESIGN_SQL as L_SQL
-from cellar.plans.loads import adult_cells, run_wine_load
+from cellar.plans.loads import adult_cells, read_loaded_table, run_wine_load
 from cellar.plans.wine_lines import PROJECTION_FIELDS as WINE_PROJECTION
 from cellar.schemas import ADULT_FIELDS, WINE_FIELDS
 from cellar.session import scratch_path
@@ -131,18 +131,26 @@ SCAN_LAYOUTS = ("all", "q1", "prefix", "range")
 
 
 def scan_table(spark: SparkSession, layout: str, table: str, output: str | None = None,
-               start: str | None = None, stop: str | None = None) -> DataFrame:
+               start: str | None = None, stop: str | None = None,
+               families: list[str] | None = None, prefix: list[str] | None = None) -> DataFrame:
     """Render the newest rows of a keyed table; with ``output`` also write
-    ``row_key<TAB>line`` text in row-key byte order."""
-    cells = keyed.read_keyed_table(spark, table)
+    ``row_key<TAB>line`` text in row-key byte order.
+
+    ``families``, ``prefix`` (leading key parts) and the key bounds narrow any
+    layout, all together if given.  The layouts ``q1`` and ``prefix`` fill in
+    the family ``q1`` and the prefix of type_3 in region 0 where none is given.
+    """
+    if layout not in SCAN_LAYOUTS:
+        raise ValueError(f"unknown scan layout {layout!r}; use one of {SCAN_LAYOUTS}")
     if layout == "q1":
-        cells = keyed.scan_families(cells, cell_queries.SCAN_FAMILIES)
+        families = families or cell_queries.SCAN_FAMILIES
     elif layout == "prefix":
-        cells = keyed.scan_key_prefix(cells, cell_queries.SCAN_PREFIX)
-    elif layout == "range":
-        cells = keyed.scan_key_range(cells, start, stop)
-    elif layout != "all":
-        raise ValueError(f"unknown scan layout {layout!r}; use one of {SCAN_LAYOUTS}")
+        prefix = prefix or cell_queries.SCAN_PREFIX
+    cells = keyed.scan_key_range(read_loaded_table(spark, table), start, stop)
+    if families:
+        cells = keyed.scan_families(cells, families)
+    if prefix:
+        cells = keyed.scan_key_prefix(cells, prefix)
     rows = keyed.render_rows(keyed.newest_cells(cells))
     if output:
         sinks.write_keyed_text(rows, output, "row_key", ["line"], in_key_order=True)

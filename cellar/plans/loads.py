@@ -149,7 +149,7 @@ class IncrementalKeyDesignLoad:
 
     Folder layout under ``table`` (``A`` is a fresh id per attempt):
 
-    * ``cells/batch=N/attempt=A``: the cells first loaded by batch N;
+    * ``cells/batch=N/attempt=A``: the cells first loaded by batch N, a folder for each family;
     * ``keys/batch=N/attempt=A``: seq_no and counter of those records, the
       durable record of what is loaded;
     * ``progress/batch=N/attempt=A``: the commit record of batch N, written
@@ -166,10 +166,10 @@ class IncrementalKeyDesignLoad:
 
     PROGRESS_SCHEMA = "state string, batch long, attempt string"
     CELL_SCHEMA = ("row_key string, family string, qualifier string, value string, "
-                   "batch long, attempt string")
+                   "version timestamp_ntz, batch long, attempt string")
     KEY_SCHEMA = "seq_no long, counter long, row_key string, batch long, attempt string"
 
-    def __init__(self, spark: SparkSession, records: DataFrame, table: str,
+    def __init__(self, spark: SparkSession, records: DataFrame | None, table: str,
                  runs_per_batch: int = 1):
         self.spark = spark
         self.records = records
@@ -182,6 +182,9 @@ class IncrementalKeyDesignLoad:
         except AnalysisException:  # no batch committed yet
             return None
 
+    def has_commits(self) -> bool:
+        return self._commits() is not None
+
     def _progress(self) -> dict | None:
         commits = self._commits()
         row = commits.orderBy(F.col("batch").desc()).first() if commits is not None else None
@@ -193,8 +196,7 @@ class IncrementalKeyDesignLoad:
         if commits is None:
             return self.spark.createDataFrame([], schema)
         df = self.spark.read.schema(schema).parquet(f"{self.table}/{kind}")
-        return df.join(F.broadcast(commits.select("batch", "attempt")),
-                       ["batch", "attempt"], "left_semi")
+        return df.join(commits.select("batch", "attempt"), ["batch", "attempt"], "left_semi")
 
     def step(self) -> bool:
         """Load the next batch; returns False when nothing is left."""
@@ -231,8 +233,8 @@ class IncrementalKeyDesignLoad:
                 "_key", keyed.composite_key(["type", "region", "counter"])).checkpoint()
             cells = keyed.to_cells(ranked.where(F.col("_key").isNotNull()), "_key",
                                    WINE_VERTICAL_FAMILIES)
-            (cells.repartitionByRange("row_key").sortWithinPartitions("row_key")
-                  .write.mode("error").parquet(f"{self.table}/cells/{where}"))
+            keyed.write_keyed_table(cells.withColumn("version", F.localtimestamp()),
+                                    f"{self.table}/cells/{where}")
             (ranked.select("seq_no", "counter", F.col("_key").alias("row_key"))
                    .write.mode("error").parquet(f"{self.table}/keys/{where}"))
             left_out = ranked.where(F.col("_key").isNull()).count()
@@ -255,6 +257,13 @@ class IncrementalKeyDesignLoad:
         return self._committed("cells", self.CELL_SCHEMA).drop("batch", "attempt")
 
 
+def read_loaded_table(spark: SparkSession, table: str) -> DataFrame:
+    """Cells of a keyed table, whether it was loaded at once or in batches.
+    Filters on families and keys reach the files of both."""
+    load = IncrementalKeyDesignLoad(spark, None, table)
+    return load.cells() if load.has_commits() else keyed.read_keyed_table(spark, table)
+
+
 def wine_load_restart_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the incremental composite-key load to the end, one run per batch,
     into a new table under the shared folder, and return its cells."""

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellar.operators import keyed
-from cellar.plans import loads
+from cellar.plans import jobs, loads
 
 
 def rows(df):
@@ -81,6 +81,21 @@ def test_incremental_load_with_stops_equals_full_load(spark, records, tmp_out):
     assert rows(got) == rows(full)
 
 
+def test_scans_of_a_table_loaded_in_batches(spark, records, data_root, tmp_out):
+    whole, parts = f"{tmp_out}/whole", f"{tmp_out}/parts"
+    loads.run_wine_load(spark, "key_design", os.path.join(data_root, "odd", "wine_records.parquet"), whole)
+    loads.IncrementalKeyDesignLoad(spark, records, parts).run(max_batches=1)
+    loads.IncrementalKeyDesignLoad(spark, records, parts).run()
+    for choice in ({"layout": "all"}, {"layout": "q1"}, {"layout": "prefix"},
+                   {"layout": "all", "families": ["others"], "prefix": ["type_1"], "start": "type_1-1", "stop": "type_1-3"}):
+        found = jobs.scan_table(spark, table=parts, **choice)
+        assert found.count() > 0
+        assert rows(found) == rows(jobs.scan_table(spark, table=whole, **choice))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(row_key,type_1-1)" in plan
+    assert "PartitionFilters: [family" in plan or "(family#" in plan.split("PartitionFilters:")[1][:200]
+
+
 def test_out_of_order_record_is_refused(spark, records, tmp_out):
     # Made-up delivery order: the highest seq_no arrives in the first run.
     top = records.agg(F.max("seq_no")).first()[0]
