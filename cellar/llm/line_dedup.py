@@ -1,6 +1,7 @@
-"""Removal of repeated runs of lines by winnowing.
+"""Removal of repeated lines, and of repeated runs of lines by winnowing.
 
-A gram is the shortest run of lines from some line on that has enough words.
+Every line that is not blank leads to its first occurrence, and later copies are
+deleted.  Runs are matched as well, so the blank lines in them go too.  A gram is the shortest run of lines from some line on that has enough words.
 Of the grams that begin within a window of words, the one with the smallest
 hash is a fingerprint, so two texts that share a long enough run of lines also
 share a fingerprint in it.  Each fingerprint leads to its first occurrence; the
@@ -22,6 +23,7 @@ from cellar.llm.staging import stage
 # Lines by which a match is extended past its outermost fingerprints.  Farther
 # lines of a longer run lie near fingerprints of their own.
 REACH = 32
+BLANK = xxhash.xxh64_intdigest("") - (1 << 63)
 
 
 def winnow(hashes: list[int], words: list[int], gram_words: int, window_words: int) -> list[tuple[int, int]]:
@@ -98,13 +100,21 @@ def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [batch.column(0), pa.array(out, pa.list_(pa.int32()))], names=["doc", "gone"])
 
 
+def with_blanks(lines: list[int], gone: set[int]) -> list[int]:
+    """Deleted lines and the blank ones between them, or all if only blank ones are left."""
+    full = [at for at, line in enumerate(lines) if line != BLANK]
+    if gone.issuperset(full):
+        return list(range(len(lines)))
+    return sorted(gone.union(*(range(a, b) for a, b in zip(full, full[1:]) if a in gone and b in gone)))
+
+
 def _kept_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What is left between deleted lines, as runs: first line from 1, lines."""
     for batch in batches:
         out, removed = [], []
-        for count, lists in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-            gone = sorted({line for part in lists for line in part})
-            edges = [-1, *gone, count]
+        for lines, lists in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+            gone = with_blanks(lines, {line for part in lists for line in part})
+            edges = [-1, *gone, len(lines)]
             out.append([{"at": a + 2, "n": b - a - 1} for a, b in zip(edges, edges[1:]) if b - a > 1])
             removed.append(len(gone))
         yield pa.RecordBatch.from_arrays(
@@ -114,13 +124,13 @@ def _kept_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                         gram_words: int = 10, window_words: int = 10) -> DataFrame:
-    """Delete runs of lines that an earlier document, or the same one, has already.
+    """Delete lines that an earlier document, or the same one, has already.
 
     Documents come in order of their ids, and the first copy of every line
-    stays.  Repeated runs of ``gram_words + window_words`` words or more are
-    always found, and so are single lines of ``window_words`` or more; runs
-    under ``gram_words`` words stay.  Lines are compared without white space at
-    their ends.  Returns all columns and rows of ``docs`` with the shortened text, and
+    stays.  Repeated lines are found at any length.  Blank lines go if they lie
+    between deleted ones, and next to them if they belong to a repeated run; such
+    runs are always found from ``gram_words + window_words`` words on.  Lines are
+    compared without white space at their ends.  Returns all columns and rows of ``docs`` with the shortened text, and
     ``lines_removed``.  A document whose lines all repeat is left with an empty
     text.  A null text stays null; rows with equal id and text count as one
     document, so all of them keep their lines.  A null id comes first.
@@ -133,12 +143,19 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
                       .mapInArrow(_fingerprints(gram_words, window_words),
                                   f"doc {kind}, lines array<long>, found array<struct<gram:long,line:int>>"),
                   "lines").dropDuplicates(["doc"])
-    marks = lines.select("doc", F.inline("found"))
+    # Besides the grams, every line is a mark of its own.
+    mark = lambda gram, line, single: F.struct(gram.alias("gram"), line.alias("line"), F.lit(single).alias("single"))
+    marks = lines.select("doc", F.inline(F.concat(
+        F.transform("found", lambda m: mark(m["gram"], m["line"], False)),
+        F.transform("lines", lambda h, at: mark(h, at, True))))).where(~F.col("single") | (F.col("gram") != BLANK))
     first = marks.groupBy("gram").agg(F.min(F.struct("doc", "line")).alias("first"), F.count(F.lit(1)).alias("n"))
-    later = (marks.join(first.where("n > 1").drop("n"), "gram")
-                  .where(F.struct("doc", "line") > F.col("first"))
-                  .groupBy("doc", F.col("first.doc").alias("source"), (F.col("line") - F.col("first.line")).alias("shift"))
-                  .agg(F.collect_set("line").alias("at")))
+    of_run = lambda c: F.when(~F.col("single"), c)
+    repeated = stage(marks.join(first.where("n > 1").drop("n"), "gram")
+                          .where(F.struct("doc", "line") > F.col("first"))
+                          .groupBy("doc", "single", of_run(F.col("first.doc")).alias("source"),
+                                   of_run(F.col("line") - F.col("first.line")).alias("shift"))
+                          .agg(F.collect_set("line").alias("at")), "repeated")
+    later = repeated.where("not single").drop("single")
     begin = F.greatest(F.lit(0), F.col("shift"), F.array_min("at") - REACH)
     spans = later.withColumn("begin", begin).withColumn("n", F.array_max("at") + REACH + 1 - F.col("begin"))
     of_source = lines.select(F.col("doc").alias("source"), F.col("lines").alias("source_lines"))
@@ -146,10 +163,10 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
         "doc", "begin", "at", "n", F.slice("source_lines", F.col("begin") - F.col("shift") + 1, F.col("n")).alias("other"))
     spans = spans.join(lines.select("doc", "lines"), "doc").select(
         "doc", "begin", "at", F.slice("lines", F.col("begin") + 1, F.col("n")).alias("own"), "other")
-    gone = spans.mapInArrow(_extend, f"doc {kind}, gone array<int>").groupBy("doc").agg(
-        F.collect_list("gone").alias("gone"))
-    runs = stage(gone.join(lines.select("doc", F.size("lines").alias("count")), "doc")
-                     .select("doc", "count", "gone")
+    gone = spans.mapInArrow(_extend, f"doc {kind}, gone array<int>").union(
+        repeated.where("single").select("doc", "at")).groupBy("doc").agg(F.collect_list("gone").alias("gone"))
+    runs = stage(gone.join(lines.select("doc", "lines"), "doc")
+                     .select("doc", "lines", "gone")
                      .mapInArrow(_kept_runs, f"doc {kind}, kept array<struct<at:int,n:int>>, removed long"), "runs")
     joined = docs.select(*names, key.alias("_doc")).join(
         runs.select(F.col("doc").alias("_doc"), F.col("kept").alias("_kept"), F.col("removed").alias("lines_removed")),

@@ -35,7 +35,15 @@ def test_runs_of_short_lines_are_found_together(spark):
             (3, "\n".join([passage[5], "own words"]))]
     found = {r["doc_id"]: r["text"] for r in drop_repeated_lines(
         spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert found == {1: rows[0][1], 2: "second one\nends", 3: rows[2][1]}
+    assert found == {1: rows[0][1], 2: "second one\nends", 3: "own words"}
+
+
+def test_short_lines_are_found_alone(spark):
+    rows = [(1, "Menu\n\nnews of today\n\nRead more"), (2, "Menu\n\nother news\nRead more\n\nMenu\n\nthe end"),
+            (3, "Read more\n\n\nMenu\n")]
+    found = {r["doc_id"]: (r["text"], r["lines_removed"]) for r in drop_repeated_lines(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: (rows[0][1], 0), 2: ("\nother news\n\nthe end", 4), 3: ("", 5)}
 
 
 def test_odd_rows(spark):
