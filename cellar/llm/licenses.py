@@ -4,7 +4,8 @@ A block of text that repeats a notice compresses to almost nothing when the
 notice serves as the dictionary.  Blocks around words that notices use are
 compressed with every template, the templates are ranked by the bytes they
 save, and the best one whose wording really agrees is reported with the
-differences.
+differences.  What is left of the block on both sides is searched again, so
+notices that stand together are all found.
 """
 
 from __future__ import annotations
@@ -47,7 +48,9 @@ _WORD = re.compile(r"\w+(?:[.-]\w+)*")
 FILLER = frozenset("""a all and any are as associated by copy copying released distributed licensed license licenses
     under is in of on or the this these terms to with work software program code document file source project see
     version v subject""".split())
-BEFORE, AFTER = 120, 400  # characters around a clue that make a block
+BEFORE, AFTER = 160, 600  # characters around a clue that make a block
+LONGEST = 360  # characters that a notice takes from its clue on, with indents and comment signs
+_PARAGRAPH_END = re.compile(r"\n[^\S\n]*\n")
 LEAST_MATCH = 0.8
 
 
@@ -62,21 +65,14 @@ def _compressors() -> list[tuple[str, list[str], zstandard.ZstdCompressor]]:
     return made
 
 
-def blocks(text: str) -> Iterator[tuple[int, str]]:
-    """Stretches around clues, within one paragraph and joined where they meet,
-    with the place where they start."""
-    start = end = -1
-    for clue in _CLUE.finditer(text):
-        if clue.start() < end:
-            continue
-        low = max(text.rfind("\n", 0, clue.start()) + 1, clue.start() - BEFORE, end, 0)
-        stop = text.find("\n", clue.end())
-        start, end = low, min(len(text) if stop < 0 else stop, clue.end() + AFTER)
-        yield start, text[start:end]
+def match_license(block: str) -> tuple[str, int, list[str], list[str]] | None:
+    """License, bytes saved, and words that the block lacks or has besides."""
+    found = find_notice(block)
+    return found and found[2:]
 
 
-def match_license(block: str) -> tuple[str, int, list[str], list[str]] | None:
-    """License, bytes saved, and words that the block lacks or has besides.
+def find_notice(block: str) -> tuple[int, int, str, int, list[str], list[str]] | None:
+    """Start and end of the notice in a block, and what ``match_license`` tells of it.
 
     Templates are tried from the one that saves most.  One is confirmed if
     most of its words come in order and no telling word is missing or replaced.
@@ -85,30 +81,69 @@ def match_license(block: str) -> tuple[str, int, list[str], list[str]] | None:
     plain = len(zstandard.ZstdCompressor(level=3, write_content_size=False).compress(data))
     ranked = sorted(((plain - len(c.compress(data)), k) for k, (_, _, c) in enumerate(_compressors())),
                     key=lambda x: (-x[0], x[1]))
-    words = _WORD.findall(block.lower())
+    places = list(_WORD.finditer(block))
+    words = [m[0].lower() for m in places]
     for saved, k in ranked:
         if saved <= 0:
             return None
         name, notice, _ = _compressors()[k]
-        steps = SequenceMatcher(None, notice, words, autojunk=False).get_opcodes()
-        missing = [w for op, a, b, _, _ in steps if op in ("delete", "replace") for w in notice[a:b]]
-        inner = steps[steps[0][0] == "insert":len(steps) - (steps[-1][0] in ("insert", "replace"))]
-        added = [w for op, _, _, a, b in inner if op in ("insert", "replace") for w in words[a:b]]
-        if (len(missing) <= (1 - LEAST_MATCH) * len(notice) and FILLER.issuperset(missing)
-                and FILLER.issuperset(added)):
-            return name, saved, missing, added
+        parts = [m for m in SequenceMatcher(None, notice, words, autojunk=False).get_matching_blocks() if m.size]
+        if not parts:
+            continue
+        # From the longest common part on, words farther off belong to the notice
+        # only if nothing but filler lies between.
+        first = last = max(range(len(parts)), key=lambda n: parts[n].size)
+        between = lambda n: words[parts[n].b + parts[n].size:parts[n + 1].b]
+        while first and FILLER.issuperset(between(first - 1)):
+            first -= 1
+        while last + 1 < len(parts) and FILLER.issuperset(between(last)):
+            last += 1
+        kept = {at for m in parts[first:last + 1] for at in range(m.a, m.a + m.size)}
+        missing = [w for at, w in enumerate(notice) if at not in kept]
+        if len(missing) <= (1 - LEAST_MATCH) * len(notice) and FILLER.issuperset(missing):
+            added = [w for n in range(first, last) for w in between(n)]
+            return (places[parts[first].b].start(), places[parts[last].b + parts[last].size - 1].end(),
+                    name, saved, missing, added)
     return None
 
 
+def _all_in(block: str, at: int) -> Iterator[tuple[int, int, str, int, list[str], list[str]]]:
+    """All notices of a block that starts at ``at``, in order."""
+    found = find_notice(block) if _CLUE.search(block) else None
+    if found:
+        start, end, *rest = found
+        yield from _all_in(block[:start], at)
+        yield at + start, at + end, *rest
+        yield from _all_in(block[end:], at + end)
+
+
+def notices(text: str) -> Iterator[tuple[int, str, int, list[str], list[str]]]:
+    """Place, license, bytes saved, missing and added words of every notice.
+
+    Blocks run over line ends but stay within one paragraph.  They overlap by the
+    length of a notice, so none is cut in two.
+    """
+    searched = told = 0
+    for clue in _CLUE.finditer(text):
+        if clue.start() < searched:
+            continue
+        low = max(clue.start() - BEFORE, told)
+        for gap in _PARAGRAPH_END.finditer(text, low, clue.start()):
+            low = gap.end()
+        stop = _PARAGRAPH_END.search(text, clue.end(), clue.end() + AFTER)
+        end = stop.start() if stop else min(len(text), clue.end() + AFTER)
+        for start, told, *rest in _all_in(text[low:end], low):
+            yield start, *rest
+        searched = max(told, end if stop or end == len(text) else end - LONGEST)
+
+
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows, found = [], []
         for k, text in enumerate(batch.column(1)):
-            for at, block in blocks(text.as_py()):
-                match = match_license(block)
-                if match:
-                    rows.append(k)
-                    found.append((at, *match))
+            for notice in notices(text.as_py()):
+                rows.append(k)
+                found.append(notice)
         columns = list(zip(*found)) or [[]] * 5
         yield pa.RecordBatch.from_arrays(
             [batch.column(0).take(pa.array(rows, pa.int64())),
@@ -120,7 +155,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row for each license notice in each whole text.
 
-    Returns ``doc_id``, ``position`` (characters before the block), ``license``,
+    Returns ``doc_id``, ``position`` (characters before the notice), ``license``,
     ``bytes_saved``, and the words that the notice's wording has ``missing`` or
     ``added``.  Texts without a notice, null and empty ones give no rows;
     repeated rows give their notices again.  Other columns are not read.

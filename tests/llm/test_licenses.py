@@ -1,8 +1,10 @@
 """License notices in made-up texts."""
 
+import textwrap
+
 import pytest
 
-from cellar.llm.licenses import TEMPLATES, match_license, scan_licenses
+from cellar.llm.licenses import TEMPLATES, match_license, notices, scan_licenses
 
 
 @pytest.mark.parametrize("name,notice", [(n, t) for n, notices in TEMPLATES.items() for t in notices])
@@ -18,6 +20,22 @@ def test_wording_decides():
     assert (name, missing) == ("MIT", []) and saved > 0
 
 
+@pytest.mark.parametrize("name,notice", [(n, t) for n, notices in TEMPLATES.items() for t in notices])
+def test_notices_may_run_over_lines(name, notice):
+    lines = "\n".join(f"    # {line}" for line in textwrap.wrap(notice, 40))
+    text = f"Some words of the work before.\n{lines}\nThe software goes on here, with other words."
+    assert [n[1] for n in notices(text)] == [name]
+
+
+def test_every_notice_of_a_block_is_told():
+    both = "Licensed under the Apache License, Version 2.0. Released under the MIT License. All rights reserved."
+    assert [n[1] for n in notices(both)] == ["Apache-2.0", "MIT", "LicenseRef-all-rights-reserved"]
+    many = "A license is a license. " * 60 + both + " No license. " * 60 + both
+    found = list(notices(many))
+    assert [n[1] for n in found] == 2 * ["Apache-2.0", "MIT", "LicenseRef-all-rights-reserved"]
+    assert many[found[1][0]:].startswith("Released under the MIT")
+
+
 def test_odd_rows(spark):
     long = "words " * 30_000 + "\nAll rights reserved.\n" + "more " * 30_000 + "Released under the MIT License."
     rows = [(1, None), (2, ""), (3, long), (4, "All rights reserved."), (4, "All rights reserved."),
