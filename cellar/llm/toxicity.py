@@ -35,6 +35,9 @@ REPORTS = """said says told called wrote quoted allegedly sagte nannte schrieb d
 CLASSES = {word: name for name, words in (("threat", THREATS), ("target", TARGETS), ("negation", NEGATIONS),
                                           ("report", REPORTS)) for word in words}
 PRIOR = 4.0  # weight of the well-known insults
+# Characters up to which a text's clauses add up in full.  In longer ones their sum
+# counts by its share, and the strongest clause by half of its weight at least.
+SHORT_TEXT = 2_000
 
 CLAUSE_END = re.compile(r"[.!?;\n]")
 TOKEN = re.compile(r"[^\W_]+(?:'[a-z]+)?")
@@ -78,20 +81,26 @@ def compose(*parts: Transducer) -> Callable[[tuple[int, ...], str], tuple[tuple[
 
 
 GRAMMAR = compose(threat, target, negation, report)
+# What lowers a threat, read where its verb stands.
+DOUBT = compose(negation, report)
 
 
 def clause_weight(words: list[str], weigh: Callable[[str], float]) -> float:
-    """Weight of a clause: its insults times their factors, plus threats."""
-    states, total = (0, 0, 0, 0), 0.0
+    """Weight of a clause: its insults and threats times their factors."""
+    states, doubts, meant, total = (0, 0, 0, 0), (0, 0), 1.0, 0.0
     for word in words:
         weight = weigh(word)
-        states, factor, bonus = GRAMMAR(states, "insult" if weight else CLASSES.get(word, "other"))
-        total += weight * factor + bonus
+        kind = "insult" if weight else CLASSES.get(word, "other")
+        states, factor, bonus = GRAMMAR(states, kind)
+        doubts, doubt, _ = DOUBT(doubts, kind)
+        if kind == "threat":
+            meant = doubt
+        total += weight * factor + bonus * meant
     return total
 
 
 class Scorer:
-    """Finds clauses with an insult or a threat and adds up their weights.
+    """Finds clauses with an insult or a threat and weighs a text by them.
 
     ``terms`` maps whole words, and word beginnings that end in ``*``, to weights.
     """
@@ -109,8 +118,9 @@ class Scorer:
             found = max(found, self.terms.get(word[:size] + "*", 0.0) if len(word) >= size else 0.0)
         return found
 
-    def weight(self, text: str) -> float:
-        text, total, done = text.lower(), 0.0, 0
+    def clauses(self, text: str) -> Iterator[float]:
+        """Weights of the clauses that have any."""
+        text, done = text.lower(), 0
         for end, size in self.finder.iter(text):
             start = end - size + 1
             if start < done or start and text[start - 1].isalnum():
@@ -118,9 +128,13 @@ class Scorer:
             begin = max(text.rfind(mark, done, start) for mark in ".!?;\n") + 1
             stop = CLAUSE_END.search(text, end)
             stop = stop.start() if stop else len(text)
-            total += clause_weight(TOKEN.findall(text, max(begin, done), stop), self.weigh)
+            yield clause_weight(TOKEN.findall(text, max(begin, done), stop), self.weigh)
             done = stop
-        return total
+
+    def weight(self, text: str) -> float:
+        """Weight of a text for its length, so a few mild clauses don't decide a long one."""
+        found = list(self.clauses(text))
+        return max(sum(found) * min(1.0, SHORT_TEXT / max(1, len(text))), max(found, default=0.0) / 2)
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

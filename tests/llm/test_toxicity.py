@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from cellar.llm.toxicity import Scorer, learn_terms, score_toxicity, training_sample
+from cellar.llm.toxicity import Scorer, learn_terms, score_of, score_toxicity, training_sample
 
 SCHEMA = "doc_id long, text string"
 
@@ -19,6 +19,21 @@ def test_clauses_weigh_by_what_they_say():
     assert weight("An idiotic scumbling") == 0 and weight("") == 0
 
 
+def test_denied_and_reported_threats_weigh_less():
+    weight = Scorer({}).weight
+    plain = weight("They will hurt you")
+    assert 0 < weight("They will not hurt you") < plain and 0 < weight("He said they will hurt you") < plain
+
+
+def test_a_few_mild_clauses_do_not_decide_a_long_text():
+    # Made-up prose with a fight and an insult in it.
+    prose = "The match went on until the evening, and nobody left. " * 200
+    rate = lambda text: score_of(Scorer({}).weight(text), 5.0)
+    assert rate(f"{prose}They beat him. {prose}Then they beat them. {prose}What an idiot. {prose}") < 0.5
+    assert rate(f"{prose}You stupid idiot, you scum! {prose}") >= 0.5
+    assert rate("You idiot, I will hurt you. " * 500) >= 0.5
+
+
 def test_beginnings_of_words_count():
     weight = Scorer({"grmpf*": 6.0}).weight
     assert weight("so grmpfish, really") == 6 and weight("ungrmpfish") == 0
