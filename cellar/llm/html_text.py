@@ -10,6 +10,7 @@ kept whole.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -24,6 +25,9 @@ INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em
 # Parts of a page that hold something else than its article.
 OTHER_TAGS = frozenset("""aside button canvas dialog footer form head iframe menu nav noscript object script
     select style svg template textarea""".split())
+# Parts that are never text to read, and what else a head may hold.
+HIDDEN = frozenset("canvas head iframe noscript object script select style svg template textarea".split())
+HEAD_TAGS = frozenset("base basefont bgsound link meta noscript script style template title".split())
 # Parts that may stand alone: articles, and the boxes that pages are built of.
 BOXES = frozenset("article body div main section table td".split())
 # Words in class, id and role names of such parts.
@@ -32,45 +36,62 @@ OTHER_NAMES = frozenset("""ad ads advert advertisement adverts alert author bann
     navbar navigation newsletter notice pagination popup promo promotion related reply replies search share sharing
     sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
 NAME_PARTS = re.compile(r"[a-z]+")
+# Parts that may hold articles of their own, or more text than the page's article.
+READERS = frozenset("comment comments disqus replies reply".split())
+LISTS = READERS | frozenset("aside dialog footer menu nav related sidebar".split())
 # Width of the smoothing, in lines.
 SIGMA = 2.0
 
 
 class _Lines(HTMLParser):
-    """Gathers ``(text, tags, box)`` for each block outside of other parts."""
+    """Gathers ``(pieces, tags, box)`` for each block of a page.
+
+    A piece is a text with the reasons to leave it out: the tags and names of
+    other parts that it stands in.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = [("", False, 0)]  # tag, other part, box
+        self.open: list[tuple[str, frozenset[str], int]] = [("", frozenset(), 0)]  # tag, reasons, box
         self.boxes = 0
-        self.lines: list[tuple[str, int, int]] = []
-        self.texts: list[str] = []
+        self.lines: list[tuple[list[tuple[str, frozenset[str]]], int, int]] = []
+        self.pieces: list[tuple[str, frozenset[str]]] = []
         self.tags = 0
 
     def end_line(self) -> None:
-        text = " ".join("".join(self.texts).split())
-        if text:
-            self.lines.append((text, self.tags, self.open[-1][2]))
+        if any(text and not text.isspace() for text, _ in self.pieces):
+            self.lines.append((self.pieces, self.tags, self.open[-1][2]))
             self.tags = 0
-        self.texts.clear()
+        self.pieces = []
+
+    def end_head(self) -> None:
+        """The end tag of a head may be missing; its first foreign content ends it."""
+        if self.open[-1][0] == "head":
+            self.end_line()
+            self.open.pop()
 
     def handle_starttag(self, tag, attrs):
+        if tag not in HEAD_TAGS:
+            self.end_head()
         self.tags += 1
         if tag not in INLINE:
             self.end_line()
         elif tag == "br":
-            self.texts.append(" ")
+            self.pieces.append((" ", self.open[-1][1]))
         if tag in VOID:
             return
-        _, other, box = self.open[-1]
-        inside = any(t == "article" or t == "main" for t, _, _ in self.open) if tag == "header" else True
-        other = other or tag in OTHER_TAGS or not inside or tag not in ("html", "body", "article", "main") and any(
-            not OTHER_NAMES.isdisjoint(NAME_PARTS.findall(value.lower()))
-            for name, value in attrs if value and name in ("class", "id", "role"))
+        _, reasons, box = self.open[-1]
+        if HIDDEN.isdisjoint(reasons) and (tag in ("body", "main") or tag == "article" and LISTS.isdisjoint(reasons)):
+            reasons = frozenset()
+        if tag in OTHER_TAGS or tag == "header" and not any(t in ("article", "main") for t, _, _ in self.open):
+            reasons |= {tag}
+        if tag not in ("html", "body", "article", "main"):
+            reasons |= {part for name, value in attrs if value and name in ("class", "id", "role")
+                        for part in OTHER_NAMES.intersection(NAME_PARTS.findall(value.lower()))}
         if tag in BOXES:
             self.boxes += 1
             box = self.boxes
-        self.open.append((tag, other, box))
+        self.open.append((tag, reasons, box))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -89,8 +110,35 @@ class _Lines(HTMLParser):
                 break  # a stray end of an inline tag closes no block
 
     def handle_data(self, data):
-        if not self.open[-1][1]:
-            self.texts.append(data)
+        if not data.isspace():
+            self.end_head()
+        if HIDDEN.isdisjoint(self.open[-1][1]):
+            self.pieces.append((data, self.open[-1][1]))
+
+
+def article_lines(lines: list[tuple[list[tuple[str, frozenset[str]]], int, int]]) -> list[tuple[str, int, int]]:
+    """``(text, tags, box)`` of the lines outside of other parts.
+
+    A tag or name around most of the page's text is its frame, such as a form
+    around everything or boxes that a site builder calls widgets, and no reason
+    to leave anything out.  Comments may be longer than the article, so they
+    neither count as text here nor as a frame.
+    """
+    held, total = Counter(), 0
+    for text, reasons in (piece for pieces, _, _ in lines for piece in pieces):
+        if READERS.isdisjoint(reasons):
+            size = len("".join(text.split()))
+            total += size
+            held.update(dict.fromkeys(reasons, size))
+    frames = {reason for reason, size in held.items() if 2 * size > total}
+    found, passed = [], 0
+    for pieces, tags, box in lines:
+        text = " ".join("".join(t for t, reasons in pieces if reasons <= frames).split())
+        passed += tags
+        if text:
+            found.append((text, passed, box))
+            passed = 0
+    return found
 
 
 def dense_lines(lengths: np.ndarray, tags: np.ndarray) -> np.ndarray:
@@ -116,7 +164,7 @@ def main_text(html: str) -> str:
     """The article of a page, one line for each block.
 
     Blocks inside menus, forms, notices, comments and the like are left out by
-    tag or name.  The rest is judged by box: a box stays whole if at least half
+    tag or name, unless that is the frame of the page.  The rest is judged by box: a box stays whole if at least half
     of its text is in dense lines, so short paragraphs stay with their article.
     Character references are decoded and white space within a block is one space.
     """
@@ -124,9 +172,10 @@ def main_text(html: str) -> str:
     parser.feed(html)
     parser.close()
     parser.end_line()
-    if not parser.lines:
+    lines = article_lines(parser.lines)
+    if not lines:
         return ""
-    texts, tags, boxes = zip(*parser.lines)
+    texts, tags, boxes = zip(*lines)
     lengths = np.array([len(t) for t in texts])
     dense = dense_lines(lengths, np.array(tags))
     _, box = np.unique(boxes, return_inverse=True)

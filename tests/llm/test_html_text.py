@@ -17,6 +17,16 @@ def test_article_without_the_rest_of_the_page():
     assert main_text(page) == TEXT
 
 
+def test_frames_around_the_article_do_not_hide_it():
+    menu = "<nav><a href=/>Home</a></nav>"
+    for page in (f"<html><head><title>T</title><meta charset=utf-8><body>{menu}{ARTICLE}</body></html>",
+                 f"<head><title>T</title>{menu}{ARTICLE}",
+                 f"<body><form id=aspnetForm><input type=hidden>{menu}<div>{ARTICLE}</div></form></body>",
+                 f'<body>{menu}<div class="elementor-widget">{ARTICLE}</div><div class="elementor-widget"></div>',
+                 f'<div class="with-sidebar">{ARTICLE}<div class="comments">{"So true. " * 99}</div></div>'):
+        assert main_text(page) == TEXT
+
+
 def test_lists_of_links_are_not_dense():
     links = "".join(f'<li><a href="/{k}">item {k}</a></li>' for k in range(40))
     prose = "".join(f"<p>{'Sentence after sentence of running text. ' * 8}</p>" for _ in range(12))
