@@ -53,7 +53,7 @@ class _Lines(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, frozenset[str], int]] = [("", frozenset(), 0)]  # tag, reasons, box
-        self.boxes = 0
+        self.boxes = [("", 0)]  # tag, box around it
         self.lines: list[tuple[list[tuple[str, frozenset[str]]], int, int]] = []
         self.pieces: list[tuple[str, frozenset[str]]] = []
         self.tags = 0
@@ -88,9 +88,9 @@ class _Lines(HTMLParser):
         if tag not in ("html", "body", "article", "main"):
             reasons |= {part for name, value in attrs if value and name in ("class", "id", "role")
                         for part in OTHER_NAMES.intersection(NAME_PARTS.findall(value.lower()))}
-        if tag in BOXES:
-            self.boxes += 1
-            box = self.boxes
+        if tag in BOXES and self.boxes[box][0] != "article":  # an article is one box with all that is in it
+            self.boxes.append((tag, box))
+            box = len(self.boxes) - 1
         self.open.append((tag, reasons, box))
 
     def handle_startendtag(self, tag, attrs):
@@ -160,12 +160,31 @@ def dense_lines(lengths: np.ndarray, tags: np.ndarray) -> np.ndarray:
     return smooth >= (low + high) / 2 if high > 2 * low else np.ones(len(ratio), dtype=bool)
 
 
+def kept_boxes(boxes: list[tuple[str, int]], size: np.ndarray, dense: np.ndarray) -> np.ndarray:
+    """Boxes to keep, by the ``size`` of their own text and how much of it is ``dense``.
+
+    One stays if at least half of it is dense, or if it belongs to a region that
+    stays: tables go with the text around them, and so do boxes with less text than
+    that.  Directly in the body only tables do, as menus stand there too.
+    """
+    kept = 2 * dense >= size
+    regions = [-1] * len(boxes)  # nearest kept box with text of its own, from each box outwards
+    for k, (tag, around) in enumerate(boxes):
+        region = regions[around]
+        if region >= 0 and (tag in ("table", "td") or boxes[region][0] not in ("", "body")
+                                   and size[k] <= size[region]):
+            kept[k] = True
+        regions[k] = (k if kept[k] else -1) if size[k] else region
+    return kept
+
+
 def main_text(html: str) -> str:
     """The article of a page, one line for each block.
 
     Blocks inside menus, forms, notices, comments and the like are left out by
-    tag or name, unless that is the frame of the page.  The rest is judged by box: a box stays whole if at least half
-    of its text is in dense lines, so short paragraphs stay with their article.
+    tag or name, unless that is the frame of the page.  The rest is judged by box:
+    a box stays whole if at least half of its text is in dense lines, so short
+    paragraphs and tables stay with their article.
     Character references are decoded and white space within a block is one space.
     """
     parser = _Lines()
@@ -178,9 +197,9 @@ def main_text(html: str) -> str:
     texts, tags, boxes = zip(*lines)
     lengths = np.array([len(t) for t in texts])
     dense = dense_lines(lengths, np.array(tags))
-    _, box = np.unique(boxes, return_inverse=True)
-    kept = 2 * np.bincount(box, lengths * dense) >= np.bincount(box, lengths)
-    return "\n".join(t for t, b in zip(texts, box) if kept[b])
+    count = len(parser.boxes)
+    kept = kept_boxes(parser.boxes, np.bincount(boxes, lengths, count), np.bincount(boxes, lengths * dense, count))
+    return "\n".join(t for t, b in zip(texts, boxes) if kept[b])
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -35,6 +35,15 @@ def test_lists_of_links_are_not_dense():
     assert found.startswith("Title\nSentence") and "item" not in found and found.count("\n") == 12
 
 
+def test_tables_stay_with_their_article():
+    prose = f"<p>{'Sentence after sentence of running text. ' * 8}</p>" * 6
+    table = "<table>" + "".join(f"<tr><td>{k}</td><td>{k * k}</td></tr>" for k in range(60)) + "</table>"
+    cells = [str(n) for k in range(60) for n in (k, k * k)]
+    for page in (f"<body><article><div>{prose}</div><div>{table}</div>{prose}</article></body>",
+                 f"<body><div>{prose}{table}{prose}</div></body>", f"<h1>Squares</h1>{prose}{table}{prose}"):
+        assert [line for line in main_text(page).split("\n") if line.isdigit()] == cells
+
+
 def test_odd_pages(spark):
     pages = [(1, None), (2, ""), (3, "plain text &am"), (4, "<p>unclosed <b>tags<div>and more"), (5, "<script>only"),
              (6, "</div></p>stray"), (7, "<p>" + "long " * 50_000), (7, "<a <b <c")]
