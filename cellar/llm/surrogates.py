@@ -14,6 +14,45 @@ from pyspark.sql import functions as F
 
 from cellar.llm.staging import stage
 
+# Country codes of phone numbers, by their length.
+COUNTRY = r"(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d{2})"
+TITLES = r"(?:Mrs?|Ms|Dr|Herr|Frau|Señora?|Sra?|Monsieur|Madame|Mme)"
+# Common first names in English, German, French and Spanish, without those that are
+# also usual words or places.
+FIRST_NAMES = """Aaron Adam Adrian Agnes Alain Alan Albert Alejandro Alexander Alexandra Alexandre Alfred Alfonso Alice
+    Alicia Amanda Amelia Ana Andrea Andreas Andrés Andrew Angela Angelika Anja Anita Ann Anna Anne Annette Anthony Antoine
+    Antonio Arthur Astrid Barbara Beatriz Benjamin Bernard Bernd Bernhard Birgit Brandon Brian Brigitte Bruno Camille Carl
+    Carlos Carmen Carol Caroline Catherine Cécile Céline Charles Charlotte Chloé Christian Christina Christine Christoph
+    Christophe Christopher Claire Claudia Claire Concepción Cristina Cynthia Daniel Daniela David Deborah Denis Dennis
+    Diego Dieter Dietmar Donald Donna Dorothy Edward Elena Elisabeth Elizabeth Élodie Emily Emma Émilie Enrique Éric Eric
+    Erika Esther Eva Felix Fernando Florian François Françoise Francisco Franz Friedrich Gabriel Gabriele Gary George Georg
+    Gérard Gerhard Gisela Gregory Guillaume Günter Günther Hannah Hans Heather Heike Heinrich Heinz Helen Helena Helga
+    Helmut Henri Henry Herbert Horst Hugo Ignacio Ingrid Irene Isabel Isabelle Jacqueline Jacques Jakob James Jan Jane
+    Janet Jason Javier Jean Jeanne Jeffrey Jennifer Jérôme Jessica Jesús Joachim Joan Johann Johannes John Jonathan Jorge
+    José Josef Joseph Joshua Juan Juana Judith Julia Julian Julie Julien Jürgen Karen Karin Karl Katharina Kathleen
+    Katrin Kenneth Kevin Kimberly Klaus Kurt Larry Laura Laurent Léa Lena Leon Linda Lisa Louis Louise Lucas Lucía Luis
+    Lukas Manfred Manon Manuel Manuela Marcel Marco Marcus Margaret Margarita María Maria Marie Marion Markus Marta Martin
+    Martina Martine Mary Mateo Mathilde Matthew Matthias Maximilian Melissa Michael Michel Michelle Miguel Monica Monika
+    Monique Nancy Natalia Nathalie Nicholas Nicolas Nicole Olaf Olivier Oskar Oscar Otto Pablo Pamela Pascal Patricia
+    Patrick Paul Paula Pedro Peter Petra Philip Philipp Philippe Pierre Pilar Rachel Rafael Rainer Ralf Ramón Raúl Rebecca
+    Renate Richard Robert Roberto Roger Roland Ronald Rosario Ruth Ryan Sabine Samantha Samuel Sandra Sara Sarah Scott
+    Sébastien Sebastian Sergio Sharon Silvia Simon Simone Sofía Sophia Sophie Stefan Stefanie Stephanie Stéphane Stephen
+    Steven Susan Susanne Sylvie Teresa Theresa Thierry Thomas Timothy Tobias Ulrich Ulrike Ursula Uwe Valérie Vanessa
+    Véronique Vicente Victoria Vincent Virginie Walter Werner William Wolfgang Xavier Yves Yvonne""".split()
+
+
+def _any_name(names: list[str]) -> str:
+    """A pattern of all names, by first letter, so that most words are given up at once."""
+    letters = sorted({name[0] for name in names})
+    return "(?:" + "|".join(f"{c}(?:{'|'.join(sorted({n[1:] for n in names if n[0] == c}))})" for c in letters) + ")"
+
+
+PART = r"\p{Lu}[\p{L}'’]*\p{L}"
+# More parts of a name: initials, words such as "von" and "de la", and names.
+MORE = rf"(?:[ -](?:\p{{Lu}}\. ?){{0,2}}(?:(?:van|von|zu|de|der|den|del|du|la|di|y) ){{0,3}}{PART})"
+SAYS_NAME = (r"(?:[Mm]y name is|[Ii]ch heiße|[Mm]ein Name ist|[Jj]e m['’]appelle|[Mm]on nom est|[Mm]e llamo|"
+             r"[Mm]i nombre es|Name:|Nom:|Nombre:) ")
+
 # What is detected, in order of precedence: type and pattern.
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+",
@@ -23,8 +62,14 @@ PATTERNS = {
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)",
     "card": r"(?<![\w.+-])\d(?:[ -]?\d){12,18}(?![\w]|[.-]\d)",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?![\w]|[.-]\d)",
-    "person": r"(?<!\w)(?:Mrs?|Ms|Dr|Herr|Frau|Señora?|Sra?|Monsieur|Madame|Mme)\.? \p{Lu}\p{L}+(?:[ -]\p{Lu}\p{L}+)*",
+    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?![\w]|[.-]\d)"
+             # With a country code, 8 to 15 digits in any grouping.
+             rf"|(?<![\w+])(?:\+|00(?=\d{{1,3}}[ .-])){COUNTRY}(?:[ ()./-]{{0,3}}\d){{6,13}}(?![\w]|[.-]\d)"
+             # French and German numbers as they are dialled within the country.
+             r"|(?<![\w+.-])0[1-9](?:[ .-]\d{2}){4}(?![\w]|[.-]\d)"
+             r"|(?<![\w+.-])(?:\(0[1-9]\d{1,3}\)|0[1-9]\d{1,3})(?: ?[/-] ?| )\d{3,4}(?: ?\d){2,5}(?![\w]|[.-]\d)",
+    "person": rf"(?<!\w)(?:{TITLES}\.? (?:(?:van|von|de|du|del|la) ){{0,2}}{PART}{MORE}*"
+              rf"|{_any_name(FIRST_NAMES)}(?!\p{{L}}){MORE}+|(?<={SAYS_NAME}){PART}{MORE}*)",
 }
 # No pattern starts within a word; saying so first skips most places at once.
 ANY = rf"(?<!\w)(?:{'|'.join(PATTERNS.values())})"
@@ -39,8 +84,13 @@ SAME_LENGTH_DRAWS = 3
 
 
 def entity_type(entity: Column) -> Column:
-    """The first type whose pattern fits the whole entity."""
-    found = F.lit("secret")
+    """The first type whose pattern fits the whole entity.
+
+    Secrets and some names are known by the words before them only.  Of these,
+    names have several parts or are short.
+    """
+    found = F.when(entity.rlike(f"^{PART}{MORE}*$") & (entity.contains(" ") | (F.length(entity) < 12)),
+                   "person").otherwise("secret")
     for name, pattern in reversed(PATTERNS.items()):
         if name != "secret":
             found = F.when(entity.rlike(f"^(?:{pattern})$"), name).otherwise(found)
@@ -49,8 +99,8 @@ def entity_type(entity: Column) -> Column:
 
 def kept_letters(kind: Column, entity: Column) -> Column:
     """How many characters at the start stay: titles, prefixes and country codes."""
-    title = F.length(F.regexp_extract(entity, r"^\p{L}+\.? ", 0))
-    code = F.length(F.regexp_extract(entity, r"^(?:\+\d{1,3}[ .-]?)?\(?", 0))
+    title = F.length(F.regexp_extract(entity, rf"^{TITLES}\.? ", 0))
+    code = F.length(F.regexp_extract(entity, rf"^(?:(?:\+|00(?=\d{{1,3}}[ .-])){COUNTRY}[ .-]?)?\(?", 0))
     return (F.when(kind == "person", title).when(kind == "phone", code).when(kind == "key", 4)
              .when(kind == "iban", 2).when(kind == "card", 1).otherwise(0))
 
@@ -99,7 +149,8 @@ def with_surrogates(table: DataFrame, key: str) -> DataFrame:
     longer = F.when(kind == "person", F.concat(entity, F.repeat(F.substring(entity, -1, 1), more))).otherwise(
         F.concat(F.substring(entity, F.lit(1), start), F.repeat(F.lit("a"), more), after_start(entity)))
     steps = table.withColumn("_start", kept_letters(kind, entity))
-    steps = steps.withColumn("_plain", F.when(numbers, digits(after_start(entity))).otherwise(F.lower(entity)))
+    steps = steps.withColumn("_plain", F.when(numbers, digits(after_start(entity))).when(
+        kind == "person", F.lower(after_start(entity))).otherwise(F.lower(entity)))
     steps = steps.withColumns({
         "_digest": F.concat(*(F.sha2(F.concat_ws("|", F.lit(key), F.lit(str(n)), kind, plain, attempt.cast("string")), 256)
                               for n in range(4))),
@@ -122,9 +173,11 @@ def with_surrogates(table: DataFrame, key: str) -> DataFrame:
 
 
 def _same(kind: Column, text: Column) -> Column:
-    """What must differ between distinct entities: digits, or the text in lower case."""
-    return F.when(kind.isin("phone", "card", "ssn"), F.regexp_replace(
-        F.substring(text, kept_letters(kind, text) + 1, F.length(text)), r"\D", "")).otherwise(F.lower(text))
+    """What must differ between distinct entities: digits, or the text in lower case.
+    A person is the same with and without a title."""
+    own = F.substring(text, kept_letters(kind, text) + 1, F.length(text))
+    return F.when(kind.isin("phone", "card", "ssn"), F.regexp_replace(own, r"\D", "")).when(
+        kind == "person", F.lower(own)).otherwise(F.lower(text))
 
 
 def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
@@ -161,6 +214,9 @@ def replace_entities(docs: DataFrame, key: str, doc_id: str = "doc_id", text: st
     """Replace the personal data in every text; adds ``entities``, how many there were.
 
     ``key`` decides the stand-ins: with another key they cannot be matched up.
+    Not detected are names without a title, a common first name or words that
+    introduce them, postal addresses, and phone numbers without a country code that
+    are not grouped as in North America, France or Germany.
     All rows and other columns stay.  Null texts stay null, and texts without
     personal data are unchanged.
     """
