@@ -36,10 +36,16 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near copies."""
-    classes = ngram_join.near_duplicate_classes(docs, words=5, percent=80)
-    copies = stage(classes.where("component_id <> doc_id").select("doc_id").distinct(), "copies")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the smallest id of each class of near copies.
+    Documents that share an id are told apart by their texts."""
+    keyed = docs.withColumn("_key", F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash")))
+    classes = ngram_join.near_duplicate_classes(keyed, "_key", words=5, percent=80)
+    copies = stage(classes.where("n_shingles > 0").groupBy(F.col("doc_id").alias("_key")).agg(
+        F.max(F.col("component_id") != F.col("doc_id")).alias("copy"), F.count(F.lit(1)).alias("n"))
+        .where("copy or n > 1"), "copies")
+    # Of identical rows that are first in their class, one stays.
+    first = keyed.join(copies.where("not copy"), "_key", "left_semi").dropDuplicates(["_key"])
+    return keyed.join(copies, "_key", "left_anti").unionByName(first).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

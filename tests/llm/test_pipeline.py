@@ -19,6 +19,14 @@ def test_stages_in_order(spark, sf001):
     assert full.max() <= 4096 and full.mean() > 0.9 * 4096
 
 
+def test_near_copies_with_repeated_ids(spark):
+    text = " ".join(f"word{k}" for k in range(80))
+    rows = [(1, text), (1, text), (2, f"{text} more"), (2, "another text with words of its own"), (3, None), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([rows[0], *rows[3:]], key=str)
+
+
 def test_no_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").limit(0)
     for _, apply in corpus_pipeline.STAGES:
