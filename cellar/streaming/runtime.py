@@ -30,7 +30,7 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 
 # Input of one micro-batch, so that a backlog is worked off in steps.
-MAX_BATCH_BYTES = "64g"
+MAX_BATCH_BYTES = 64 * 1024**3
 
 
 def use_disk_state(spark: SparkSession) -> None:
