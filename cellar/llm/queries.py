@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellar.llm import (fingerprints, html_text, licenses, line_dedup, mixing, ngram_join, packing, surrogates,
-                        topk, toxicity)
+                        token_links, topk, toxicity)
 from cellar.llm.staging import stage
 from cellar.sources.tables import read_table
 
@@ -74,3 +74,9 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five vectors with the highest inner product for every fiftieth id."""
     return topk.top_k(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def linked_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer correspond in all documents."""
+    linked = token_links.link_tokens(read_table(spark, data_dir, "documents"), digest=True)
+    return linked.withColumnRenamed("groups", "groups_sha256")
