@@ -6,17 +6,22 @@ Each function takes a session and a folder with ``documents``, ``labels``,
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellar.llm import (fingerprints, html_text, licenses, line_dedup, mixing, ngram_join, packing, surrogates,
-                        token_links, topk, toxicity)
+from cellar.llm import (codebooks, fingerprints, html_text, licenses, line_dedup, mixing, ngram_join, packing,
+                        surrogates, token_links, topk, toxicity, url_filter)
 from cellar.llm.staging import stage
 from cellar.sources.tables import read_table
 
 # Toxic texts that the words of the toxicity grammar are learned from, at most.
 TOXIC_SAMPLE = 3_000
 
+# Sites that the corpus leaves out, and the parts of them that it takes.
+URL_RULES = "VALUES ('net/', 'block'), ('example.net/en/', 'allow'), ('example.com/de/', 'block'), ('org/fr/', 'allow')"
+
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near copies that each document belongs to."""
@@ -80,3 +85,32 @@ def linked_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of a byte-level and a SentencePiece tokenizer correspond in all documents."""
     linked = token_links.link_tokens(read_table(spark, data_dir, "documents"), digest=True)
     return linked.withColumnRenamed("groups", "groups_sha256")
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All vectors as codes of four bytes, with the error that this makes for them and their label."""
+    codes, books = codebooks.encode_vectors(read_table(spark, data_dir, "embeddings"), keep=["label"])
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    coded = codes.select("vec_id", "label", codebooks.code_text(F.col("code")).alias("code"),
+                         F.aggregate("distance", F.lit(0).cast("long"), lambda x, y: x + y).alias("error"))
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the corpus takes each page, by the rules for its URL."""
+    rules = spark.sql(f"SELECT * FROM {URL_RULES} AS rules(rule, verdict)")
+    return url_filter.judge_urls(read_table(spark, data_dir, "pages"), rules)
+
+
+JUDGED_URLS_SQL = f"""
+WITH parts AS (SELECT page_id, CASE WHEN contains(url, '://') THEN
+    regexp_extract(substr(url, strpos(url, '://') + 3), '^[^?#]*') ELSE '' END AS plain FROM pages),
+urls AS (SELECT page_id, translate(regexp_extract(plain, '^[^/]*'), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+    AS host, substr(plain, length(regexp_extract(plain, '^[^/]*')) + 1) AS path FROM parts),
+fits AS (SELECT page_id, arg_max(rule, length(rule)) AS rule, arg_max(verdict, length(rule)) AS verdict
+    FROM urls JOIN ({URL_RULES}) AS rules(rule, verdict)
+    ON ends_with('.' || host, '.' || split_part(rule, '/', 1)) AND starts_with(path, substr(rule, strpos(rule, '/')))
+    GROUP BY page_id)
+SELECT page_id, host, path, rule, coalesce(verdict, 'allow') AS verdict FROM urls LEFT JOIN fits USING (page_id)"""
