@@ -32,6 +32,11 @@ def piece(pieces: Column, position: int) -> Column:
     return F.get(pieces, position)
 
 
+def is_integer(text) -> Column:
+    """Whether the piece is written as an integer, however large."""
+    return F.trim(_col(text)).rlike(INTEGER_PATTERN)
+
+
 def parse_int(text, type_name: str = "int") -> Column:
     """The piece as an integer, or null when it is not one or overflows."""
     trimmed = F.trim(_col(text))

@@ -122,30 +122,27 @@ def dense_index(df: DataFrame, order_by: list[str], start: int = 0,
                 name: str = "idx") -> DataFrame:
     """Add a dense 0-based position (plus ``start``) in ``order_by`` order.
 
-    ``order_by`` must be unique.  A global ``row_number`` would pull every
-    row into one task; instead the rows are range-partitioned and sorted,
-    the result is checkpointed so partition ids stay fixed, each row's
-    position inside its partition is read from
-    ``monotonically_increasing_id`` (partition id in the high bits,
-    position in the low 33 bits), and the per-partition row counts (one
-    row per partition) are turned into offsets and broadcast.
+    ``order_by`` must be unique and hold no nulls.  A global ``row_number`` would pull
+    every row into one task; instead the keys alone are range-partitioned and sorted,
+    and checkpointed so that partition ids stay fixed.  A key's position inside its
+    partition is read from ``monotonically_increasing_id`` (partition id in the high
+    bits, position in the low 33 bits), and the per-partition counts (one row per
+    partition) are turned into offsets and broadcast.  The positions are then joined
+    to the rows, which stay where they are if they are already grouped by their keys.
     """
     shared_dir(df.sparkSession)  # makes sure that there is a checkpoint folder
-    ranged = (df.repartitionByRange(*order_by)
-                .sortWithinPartitions(*order_by)
-                .checkpoint(eager=True))
-    with_id = ranged.withColumn("_mid", F.monotonically_increasing_id()) \
-                    .withColumn("_pid", F.shiftright(F.col("_mid"), 33))
+    keys = (df.select(*order_by).repartitionByRange(*order_by)
+              .sortWithinPartitions(*order_by).checkpoint(eager=True))
+    with_id = keys.withColumn("_mid", F.monotonically_increasing_id()) \
+                  .withColumn("_pid", F.shiftright(F.col("_mid"), 33))
     sizes = with_id.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_pid",
         (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(
             Window.unboundedPreceding, -1))).alias("_off"))
-    return (with_id.join(F.broadcast(offsets), "_pid")
-                   .withColumn(name, F.coalesce(F.col("_off"), F.lit(0))
-                               + F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))
-                               + F.lit(start))
-                   .drop("_mid", "_pid", "_off"))
+    position = F.coalesce(F.col("_off"), F.lit(0)) + F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)) + F.lit(start)
+    numbered = with_id.join(F.broadcast(offsets), "_pid").select(*order_by, position.alias(name))
+    return df.join(numbered, order_by).select(*df.columns, name)
 
 
 def composite_key(parts: list[str], sep: str = "-") -> Column:

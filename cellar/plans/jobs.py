@@ -19,13 +19,13 @@ from cellar.plans import cells as cell_queries
 from cellar.plans import line_jobs as lj
 from cellar.plans.adult_lines import PROJECTION_FIELDS as ADULT_PROJECTION
 from cellar.plans.loads import WINE_LOAD_KEY_DESIGN_SQL as L_SQL
-from cellar.plans.loads import adult_cells, read_loaded_table, run_wine_load
+from cellar.plans.loads import IncrementalKeyDesignLoad, adult_cells, read_loaded_table, run_wine_load
 from cellar.plans.wine_lines import PROJECTION_FIELDS as WINE_PROJECTION
 from cellar.schemas import ADULT_FIELDS, WINE_FIELDS
 from cellar.session import scratch_path
 from cellar.sources import delimited, sinks
 from cellar.sources.sequence_file import read_sequence_file
-from cellar.sources.tables import table_path
+from cellar.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -196,3 +196,31 @@ def wine_key_design_roundtrip_scan(spark: SparkSession, data_dir: str) -> DataFr
 WINE_KEY_DESIGN_ROUNDTRIP_SCAN_SQL = (
     "SELECT row_key, string_agg(qualifier || ':' || value, ',' ORDER BY family, qualifier) AS line "
     f"FROM ({L_SQL}) WHERE starts_with(row_key, 'type_3-0-') GROUP BY row_key")
+
+
+def wine_load_scan_all_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the delivered wine records under composite keys into a new keyed table,
+    then print every row of that table."""
+    table = scratch_path(spark, "wine-key-design")
+    run_load(spark, "key_design", table_path(data_dir, "wine_records"), table)
+    return scan_table(spark, "all", table)
+
+
+WINE_LOAD_SCAN_ALL_SQL = (
+    "SELECT row_key, string_agg(qualifier || ':' || value, ',' ORDER BY family, qualifier) AS line "
+    f"FROM ({L_SQL}) GROUP BY row_key")
+
+
+def wine_incremental_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the wine records run by run, stop after two runs and load on, then print the
+    type, region and flav of the type_3 rows of region 0 with a counter from 1 up to 5 as text."""
+    table, records = scratch_path(spark, "wine-incremental"), read_table(spark, data_dir, "wine_records")
+    IncrementalKeyDesignLoad(spark, records, table).run(max_batches=2)
+    IncrementalKeyDesignLoad(spark, records, table, runs_per_batch=4).run()
+    return scan_table(spark, "range", table, start="type_3-0-1", stop="type_3-0-5", families=["q1"], prefix=["type_3", "0"])
+
+
+WINE_INCREMENTAL_SCAN_SQL = (
+    "SELECT row_key, string_agg(qualifier || ':' || value, ',' ORDER BY family, qualifier) AS line "
+    f"FROM ({L_SQL}) WHERE family = 'q1' AND starts_with(row_key, 'type_3-0-') AND row_key >= 'type_3-0-1' "
+    "AND row_key < 'type_3-0-5' GROUP BY row_key")

@@ -114,6 +114,16 @@ def equi_join_on(lines: DataFrame, fields: list[str], tag: str, left_value: str,
                .select("left_key", "left_line", "right_key", "right_line", on))
 
 
+def text_join_on(lines: DataFrame, fields: list[str], tag: str, left_value: str,
+                 right_value: str, on: str) -> DataFrame:
+    """Inner many-to-many join of the two sides on a field as exact text, which
+    comes back as ``join_value``.  Rows without the field join nothing."""
+    left, right = tagged_sides(lines, fields, tag, left_value, right_value)
+    l = left.select(F.col("rec_key").alias("left_key"), F.col("line").alias("left_line"), field(fields, on).alias("join_value"))
+    r = right.select(F.col("rec_key").alias("right_key"), F.col("line").alias("right_line"), field(fields, on).alias("join_value"))
+    return rel.equi_join(l, r, "join_value").select("left_key", "left_line", "right_key", "right_line", "join_value")
+
+
 def join_pair_counts(lines: DataFrame, fields: list[str], tag: str, left_value: str,
                      right_value: str, on: str) -> DataFrame:
     l, r = _keyed_sides(lines, fields, tag, left_value, right_value, on)

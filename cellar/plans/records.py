@@ -169,6 +169,52 @@ WINE_ALC_PROLINE_CORRELATION_BY_TYPE_SQL = (
     "run_pos) GROUP BY type HAVING count(*) >= 2")
 
 
+def weighted_median(rows: DataFrame, by: str, value: str, weight: str) -> DataFrame:
+    """Per ``by``, the least value at which the weights up to it reach half of all.
+
+    Weights are added up per distinct value first, so the windows hold one row for each
+    value, however many rows there are and however much they weigh.  Null values don't
+    count.  Returns ``by`` and ``value``.
+    """
+    weights = rows.where(F.col(value).isNotNull()).groupBy(by, value).agg(F.sum(weight).alias("w"))
+    group = Window.partitionBy(by)
+    upto = F.sum("w").over(group.orderBy(value))
+    return (weights.withColumns({"upto": upto, "all": F.sum("w").over(group)})
+                   .where(F.col("upto") * 2 >= F.col("all")).groupBy(by).agg(F.min(value).alias(value)))
+
+
+def adult_population_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each native country's people, mean hours, median age and share above the salary
+    threshold, with every census record counting for the fnlwgt people it stands for."""
+    weight = F.col("fnlwgt").cast("long")
+    people = distinct_records(_adult(spark, data_dir)).where(
+        F.col("native_country").isNotNull() & (F.col("fnlwgt") > 0)).withColumn("people", weight)
+    where_known = lambda column: F.sum(F.when(F.col(column).isNotNull(), F.col("people")))
+    above = F.coalesce(F.sum(F.when(F.col("salary_range") == "above_50k", F.col("people"))), F.lit(0))
+    profile_rows = people.groupBy("native_country").agg(
+        F.count(F.lit(1)).alias("records"), F.sum("people").alias("population"),
+        (F.sum(F.col("people") * F.col("hours_per_week")) / where_known("hours_per_week")).alias("mean_hours"),
+        F.when(where_known("salary_range").isNotNull(), above / where_known("salary_range")).alias("above_share"))
+    ages = weighted_median(people, "native_country", "age", "people").withColumnRenamed("age", "median_age")
+    return profile_rows.join(ages, "native_country", "left").select(
+        "native_country", "records", "population", "mean_hours", "median_age", "above_share")
+
+
+ADULT_POPULATION_PROFILE_SQL = """
+WITH people AS (SELECT * FROM (SELECT DISTINCT ON (seq_no) * FROM adult_records ORDER BY seq_no, run_id, run_pos)
+    WHERE native_country IS NOT NULL AND fnlwgt > 0),
+ages AS (SELECT native_country, min(age) AS median_age FROM (
+    SELECT native_country, age, sum(fnlwgt) OVER (PARTITION BY native_country ORDER BY age) AS upto,
+        sum(fnlwgt) OVER (PARTITION BY native_country) AS every FROM people WHERE age IS NOT NULL)
+    WHERE 2 * upto >= every GROUP BY native_country)
+SELECT native_country, count(*) AS records, CAST(sum(fnlwgt) AS BIGINT) AS population,
+    CAST(sum(fnlwgt * hours_per_week) AS DOUBLE) / sum(fnlwgt) FILTER (WHERE hours_per_week IS NOT NULL) AS mean_hours,
+    any_value(median_age) AS median_age,
+    CAST(coalesce(sum(fnlwgt) FILTER (WHERE salary_range = 'above_50k'), 0) AS DOUBLE)
+        / sum(fnlwgt) FILTER (WHERE salary_range IS NOT NULL) AS above_share
+FROM people LEFT JOIN ages USING (native_country) GROUP BY native_country"""
+
+
 def adult_salary_rate_by_education(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of labelled records above the threshold, per education."""
     recs = distinct_records(_adult(spark, data_dir).where(

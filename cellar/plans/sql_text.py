@@ -16,8 +16,12 @@ def sql_piece(position: int, parts: str = "s") -> str:
     return f"{parts}[{position + 1}]"
 
 
+def sql_is_integer(expr: str) -> str:
+    return f"regexp_full_match(trim({expr}, ' '), '{INTEGER_RE}')"
+
+
 def sql_int(expr: str) -> str:
-    return (f"(CASE WHEN regexp_full_match(trim({expr}, ' '), '{INTEGER_RE}') "
+    return (f"(CASE WHEN {sql_is_integer(expr)} "
             f"THEN try_cast(trim({expr}, ' ') AS INTEGER) END)")
 
 

@@ -16,7 +16,7 @@ from cellar.functions.text import split_pieces, piece
 from cellar.operators import profile
 from cellar.operators.relational import sort_by_key
 from cellar.plans import line_jobs as lj
-from cellar.plans.sql_text import sql_decimal, sql_int, sql_piece, sql_split
+from cellar.plans.sql_text import sql_decimal, sql_int, sql_is_integer, sql_piece, sql_split
 from cellar.schemas import WINE_FIELDS, WINE_MEASURES, WINE_TYPES
 from cellar.session import scratch_path
 from cellar.sources import delimited
@@ -40,7 +40,7 @@ def _known_types(valid: DataFrame) -> DataFrame:
 
 # SQL fragments over a split wine line ``s``.
 _VALID_WINE_WHERE = (
-    "line IS NOT NULL AND len(s) >= 15 AND " + sql_int(sql_piece(1)) + " IS NOT NULL AND "
+    "line IS NOT NULL AND len(s) >= 15 AND " + sql_is_integer(sql_piece(1)) + " AND "
     + " AND ".join(sql_decimal(sql_piece(i)) + " IS NOT NULL" for i in range(2, 15)))
 _TYPED_WINE_COLUMNS = ", ".join(
     ["rec_key", f"{sql_piece(0)} AS type", f"{sql_int(sql_piece(1))} AS region"]
@@ -188,7 +188,7 @@ def wine_bad_line_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 WINE_BAD_LINE_REASONS_SQL = (
     "SELECT reason, count(*) AS rows, count(DISTINCT rec_key) AS keys FROM (SELECT rec_key, CASE "
     "WHEN line IS NULL THEN 'null_line' WHEN len(s) < 15 THEN 'too_few_fields' "
-    f"WHEN {sql_int('s[2]')} IS NULL THEN 'bad_region' WHEN "
+    f"WHEN NOT coalesce({sql_is_integer('s[2]')}, false) THEN 'bad_region' WHEN "
     + " OR ".join(sql_decimal(f"s[{i}]") + " IS NULL" for i in range(3, 16))
     + f" THEN 'bad_measure' ELSE 'ok' END AS reason FROM ({sql_split('wine_lines')})) "
     "GROUP BY reason")

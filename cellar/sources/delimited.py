@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellar.functions.text import parse_decimal, parse_int, piece, split_pieces
+from cellar.functions.text import is_integer, parse_decimal, parse_int, piece, split_pieces
 from cellar.schemas import ADULT_FIELDS, ADULT_INT_FIELDS, WINE_FIELDS, WINE_MEASURES
 
 FieldSpec = tuple[str, int, str]
@@ -87,13 +87,14 @@ def parse_strict(df: DataFrame, specs: list[FieldSpec], line: str = "line",
 
 def wine_reason(line: str = "line") -> Column:
     """First reason that makes a parsed wine line unusable, or ``ok``; over
-    the columns of :func:`parsed_lines` with :data:`WINE_SPECS`."""
+    the columns of :func:`parsed_lines` with :data:`WINE_SPECS`.  A region that is
+    an integer but too large for its type is usable, and null in typed rows."""
     bad_measure = F.lit(False)
     for name, _, _ in WINE_SPECS[2:]:
         bad_measure = bad_measure | F.col(name).isNull()
     return (F.when(F.col(line).isNull(), "null_line")
              .when(F.col("_n") < len(WINE_FIELDS), "too_few_fields")
-             .when(F.col("region").isNull(), "bad_region")
+             .when(F.col("region").isNull() & ~is_integer(F.split_part(line, F.lit(","), F.lit(2))), "bad_region")
              .when(bad_measure, "bad_measure")
              .otherwise("ok"))
 

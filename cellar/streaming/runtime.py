@@ -42,17 +42,18 @@ def use_disk_state(spark: SparkSession) -> None:
 
 
 def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-                schema: StructType | None = None) -> DataFrame:
+                schema: StructType | None = None, whole: bool = False) -> DataFrame:
     """A Parquet stream over one file or a folder of files, in file order.
 
     A single file is streamed from its folder with a name filter; new files
-    dropped into a folder arrive as new micro-batches.
+    dropped into a folder arrive as new micro-batches.  With ``whole``, all
+    files that are there at the start come in the first micro-batch.
     """
     schema = schema or spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    else:
+    elif not whole:
         reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
     if path.endswith(".parquet") and os.path.isfile(path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(
@@ -160,8 +161,9 @@ def start_batch_log(df: DataFrame, out: str, handler, output_mode: str = "append
 
     def each(batch: DataFrame, batch_id: int) -> None:
         # A stop between this log's commit and the stream's own replays the
-        # batch; its rows are already here.
+        # batch.  Its rows are already here, but its state is yet to be stored.
         if batch_id <= last_commit(spark, out):
+            batch.write.format("noop").mode("overwrite").save()
             return
         attempt = new_attempt()
         # The handler may read the batch more than once; keep one copy so

@@ -46,7 +46,7 @@ def py_parse(line):
         reason = "null_line"
     elif len(parts) < 15:
         reason = "too_few_fields"
-    elif region is None:
+    elif not INT_RE.fullmatch(parts[1].strip(" ")):
         reason = "bad_region"
     elif any(m is None for m in measures):
         reason = "bad_measure"

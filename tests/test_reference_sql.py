@@ -9,9 +9,12 @@ import pytest
 
 from cellar.plans import adult_lines as A
 from cellar.plans import cells as C
+from cellar.plans import compaction as K
 from cellar.plans import jobs as J
+from cellar.plans import line_settings as N
 from cellar.plans import loads as L
 from cellar.plans import records as R
+from cellar.plans import table_jobs as T
 from cellar.plans import wine_lines as W
 from cellar.streaming import jobs as S
 
@@ -62,6 +65,13 @@ PAIRS = [
     (L.adult_load_plain_job, L.ADULT_LOAD_PLAIN_SQL),
     (L.adult_scan_job, L.ADULT_SCAN_SQL),
     (J.wine_key_design_roundtrip_scan, J.WINE_KEY_DESIGN_ROUNDTRIP_SCAN_SQL),
+    (J.wine_load_scan_all_job, J.WINE_LOAD_SCAN_ALL_SQL),
+    (J.wine_incremental_scan_job, J.WINE_INCREMENTAL_SCAN_SQL),
+    (N.adult_join_settings_job, N.ADULT_JOIN_SETTINGS_SQL),
+    (R.adult_population_profile_job, R.ADULT_POPULATION_PROFILE_SQL),
+    (K.cell_repeated_compaction_job, K.CELL_REPEATED_COMPACTION_SQL),
+    (T.cell_history_job, T.CELL_HISTORY_SQL),
+    (T.wine_table_rekey_job, T.WINE_TABLE_REKEY_SQL),
     (C.wine_scan_all_job, C.WINE_SCAN_ALL_SQL),
     (C.wine_scan_q1_job, C.WINE_SCAN_Q1_SQL),
     (C.wine_scan_prefix_job, C.WINE_SCAN_PREFIX_SQL),

@@ -43,6 +43,13 @@ def test_reasons_in_order(spark, odd_wine):
     assert reasons["o8"] == "bad_measure"   # 1.2.3
 
 
+def test_a_region_too_large_for_its_type_is_still_an_integer(spark):
+    line = ",".join(["type_1", " +99999999999 "] + ["1.0"] * 13)
+    df = spark.createDataFrame([("k", line)], "rec_key string, line string")
+    valid, quarantine = delimited.validate(df, delimited.WINE_SPECS, delimited.wine_reason)
+    assert quarantine.count() == 0 and valid.first()["region"] is None
+
+
 def test_permissive_parse_keeps_every_row(spark, odd_wine):
     rows = {r.rec_key: r for r in delimited.parse_permissive(odd_wine, delimited.WINE_SPECS).collect()}
     assert len(rows) == 16
