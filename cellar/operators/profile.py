@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Relative standard deviation of the HyperLogLog++ distinct-count sketch.
@@ -51,12 +51,12 @@ def heavy_hitters(df: DataFrame, key: str, share: float) -> DataFrame:
     """Keys holding at least ``share`` of all rows, with their row counts.
 
     Counting is a partial aggregate (one row per key per task), so the
-    counts are exact at no extra shuffle cost; the total is their sum.
+    counts are exact at no extra shuffle cost; the total is their sum,
+    added up from partial sums as well.
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
-    total = F.sum("rows").over(Window.partitionBy())
-    return (counts.withColumn("_total", total).where(F.col("rows") >= F.col("_total") * share)
-                  .select(key, F.col("rows").cast("double").alias("rows")))
+    total = counts.agg(F.sum("rows")).scalar()
+    return counts.where(F.col("rows") >= total * share).select(key, F.col("rows").cast("double").alias("rows"))
 
 
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:

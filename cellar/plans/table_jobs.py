@@ -6,9 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellar.functions.text import is_integer, piece, split_pieces
 from cellar.operators import history, keyed
 from cellar.plans.cells import CELL_UPSERT_SQL, distinct_puts, merged_table, split_puts
+from cellar.plans.sql_text import sql_decimal, sql_int
+from cellar.schemas import WINE_FIELDS, WINE_VERTICAL_FAMILIES
 from cellar.session import scratch_path, staged
+from cellar.sources import delimited
 from cellar.sources.tables import read_table
 
 KEY_RANGES = 16
@@ -107,3 +111,67 @@ numbered AS (SELECT row_key AS old_row_key, type || '-' || region || '-' || (row
     FROM parts WHERE NOT contains(type, '-') AND NOT contains(region, '-'))
 SELECT new_key AS row_key, old_row_key, family, qualifier, value, version
 FROM cells JOIN numbered ON cells.row_key = old_row_key"""
+
+
+# Appending -------------------------------------------------------------------------
+
+def loadable_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Wine lines whose fields can become cells under a composite key, as ``rec_key, line``
+    and the text of every field, and the others with a reason."""
+    tagged = delimited.tag_lines(lines, delimited.WINE_SPECS, delimited.wine_reason)
+    usable_key = (F.col("type") != "") & ~F.col("type").contains("-") & (F.coalesce("region", F.lit(-1)) >= 0)
+    reason = F.when((F.col("reason") == "ok") & ~usable_key, "bad_key").otherwise(F.col("reason"))
+    tagged = tagged.select("rec_key", "line", "region", reason.alias("reason"))
+    pieces = split_pieces("line")
+    text = {name: piece(pieces, n) if name == "type" else F.trim(piece(pieces, n)) for n, name in enumerate(WINE_FIELDS)}
+    text["region"] = F.col("region").cast("string")
+    good = tagged.where(F.col("reason") == "ok").select("rec_key", "line", *[value.alias(name) for name, value in text.items()])
+    return good, tagged.where(F.col("reason") != "ok").select("rec_key", "line", "reason")
+
+
+def next_counter(cells: DataFrame) -> int:
+    """One above the greatest number at the end of a row key, or 0."""
+    last = F.regexp_extract("row_key", "-([0-9]+)$", 1).try_cast("long")
+    greatest = cells.agg(F.max(last)).first()[0]
+    return 0 if greatest is None else greatest + 1
+
+
+def append_lines(lines: DataFrame, table: str, quarantine: str) -> DataFrame:
+    """Load wine lines into the keyed table at ``table`` and return their cells.
+
+    Rows are numbered on after the last one of the table, by record key and line, so a
+    load never writes to a stored row.  New files are added to the family folders and no
+    other file is touched.  Lines that cannot be loaded go to ``quarantine``.
+    """
+    good, bad = loadable_lines(lines)
+    bad.write.mode("error").parquet(quarantine)
+    # Equal lines are counted, then numbered one by one.
+    counted = good.groupBy(*good.columns).agg(F.count(F.lit(1)).alias("copies"))
+    each = staged(counted.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).drop("copies"), "new-lines")
+    start = next_counter(keyed.read_keyed_table(lines.sparkSession, table))
+    numbered = keyed.dense_index(each, ["rec_key", "line", "copy"], start, "counter")
+    keys = numbered.withColumn("key", keyed.composite_key(["type", "region", "counter"]))
+    cells = staged(keyed.to_cells(keys, "key", WINE_VERTICAL_FAMILIES), "new-cells")
+    (cells.withColumn("version", F.localtimestamp()).repartitionByRange("row_key")
+          .sortWithinPartitions("family", "row_key", "qualifier").write.mode("append").partitionBy("family").parquet(table))
+    return cells
+
+
+def wine_lines_append_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the raw wine lines to a copy of the wine keyed table; returns the new cells."""
+    out = scratch_path(spark, "wine-appended")
+    keyed.write_keyed_table(read_table(spark, data_dir, "wine_cells"), f"{out}/table")
+    return append_lines(read_table(spark, data_dir, "wine_lines"), f"{out}/table", f"{out}/quarantine")
+
+
+_FIELD_TEXT = {"type": "s[1]", "region": "CAST(region AS VARCHAR)"}
+WINE_LINES_APPEND_SQL = f"""
+WITH loaded AS (SELECT *, row_number() OVER (ORDER BY rec_key, line) + (
+        SELECT coalesce(max(try_cast(regexp_extract(row_key, '-([0-9]+)$', 1) AS BIGINT)), -1) FROM wine_cells) AS counter
+    FROM (SELECT rec_key, line, string_split(line, ',') AS s, {sql_int("string_split(line, ',')[2]")} AS region FROM wine_lines)
+    WHERE len(s) >= 15 AND s[1] <> '' AND NOT contains(s[1], '-') AND region >= 0
+        AND {" AND ".join(f"{sql_decimal(f's[{n}]')} IS NOT NULL" for n in range(3, 16))})
+""" + " UNION ALL ".join(
+    f"SELECT s[1] || '-' || region || '-' || counter AS row_key, '{WINE_VERTICAL_FAMILIES[name]}' AS family, "
+    f"'{name}' AS qualifier, {_FIELD_TEXT.get(name, f"trim(s[{n}], ' ')")} AS value FROM loaded"
+    for n, name in enumerate(WINE_FIELDS, 1))

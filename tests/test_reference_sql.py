@@ -72,6 +72,8 @@ PAIRS = [
     (K.cell_repeated_compaction_job, K.CELL_REPEATED_COMPACTION_SQL),
     (T.cell_history_job, T.CELL_HISTORY_SQL),
     (T.wine_table_rekey_job, T.WINE_TABLE_REKEY_SQL),
+    (T.wine_lines_append_job, T.WINE_LINES_APPEND_SQL),
+    (S.wine_table_averages_stream, S.WINE_TABLE_AVERAGES_SQL),
     (C.wine_scan_all_job, C.WINE_SCAN_ALL_SQL),
     (C.wine_scan_q1_job, C.WINE_SCAN_Q1_SQL),
     (C.wine_scan_prefix_job, C.WINE_SCAN_PREFIX_SQL),

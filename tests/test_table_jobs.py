@@ -156,3 +156,18 @@ def test_line_jobs_take_settings(spark, small_wine, tmp_out):
     line_settings.write_line_job(build("sum", **settings), "sum", settings, f"{tmp_out}/sum")
     assert sorted(r["value"] for r in spark.read.text(f"{tmp_out}/sum").collect()) == [
         "type_1\t1600.0", "type_2\t1500.0", "type_3\t2840.0"]
+
+
+def test_appended_lines_get_new_numbers(spark, odd_wine, tmp_out):
+    stored = spark.createDataFrame([("type_1-0-41", "q1", "type", "type_1", HOUR[0]), ("odd-key", "q1", "type", "x", HOUR[0])], CELLS)
+    keyed.write_keyed_table(stored, f"{tmp_out}/table")
+    for n, start in [(1, 42), (2, 42 + 10)]:
+        added = table_jobs.append_lines(odd_wine.unionByName(odd_wine.where("rec_key = 'k3'")), f"{tmp_out}/table", f"{tmp_out}/bad{n}")
+        keys = {r["row_key"] for r in added.select("row_key").distinct().collect()}
+        assert sorted(int(k.rsplit("-", 1)[1]) for k in keys) == list(range(start, start + 10))
+    table = keyed.read_keyed_table(spark, f"{tmp_out}/table")
+    assert rows(table.where("version < '2026-01-02'")) == rows(stored)
+    assert table.select("row_key").distinct().count() == 22
+    reasons = {r["rec_key"]: r["reason"] for r in spark.read.parquet(f"{tmp_out}/bad1").collect()}
+    assert reasons == {"o1": "null_line", "o2": "too_few_fields", "o3": "too_few_fields", "o5": "bad_measure",
+                       "o6": "bad_measure", "o7": "bad_region", "o8": "bad_measure"}
