@@ -1,11 +1,18 @@
 """The corpus pipeline from documents to sequences."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from cellar.llm.staging import stage
 
 
 def test_stages_in_order(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    # Made up: two near copies without a common line, which only the n-gram join can find.
+    words = [f"word{k}" for k in range(200)]
+    near = [(10 ** 9 + n, " ".join([*words[:99 + n], "changed", *words[100 + n:]])) for n in range(2)]
+    docs = docs.unionByName(spark.createDataFrame(near, "doc_id long, text string").withColumn(
+        "n_chars", F.length("text").cast("long")), allowMissingColumns=True)
     columns, sizes = docs.columns, [docs.count()]
     for name, apply in corpus_pipeline.STAGES:
         docs = stage(apply(spark, docs, sf001), "test")
