@@ -228,8 +228,9 @@ def replace_entities(docs: DataFrame, key: str, doc_id: str = "doc_id", text: st
     table = surrogate_table(found.select("entity"), key)
     by_text = stage(found.join(table, "entity").groupBy("doc").agg(
         F.array_sort(F.collect_list(F.struct("at", "surrogate"))).alias("found")), "replacements")
+    # The same join for few and for many entities: every text is shuffled once.
     joined = docs.select(*names, row.alias("_doc")).join(
-        by_text.select(F.col("doc").alias("_doc"), F.col("found.surrogate").alias("_new")), "_doc", "left")
+        by_text.select(F.col("doc").alias("_doc"), F.col("found.surrogate").alias("_new")).hint("merge"), "_doc", "left")
     between = F.split(F.col(text), ANY, -1)
     filled = F.array_join(F.flatten(F.zip_with(between, "_new", lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
     return joined.withColumn(text, F.when(F.col("_new").isNull(), F.col(text)).otherwise(filled)).select(
