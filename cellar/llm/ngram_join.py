@@ -31,8 +31,6 @@ SPARE = 4
 LARGE_BUCKET = 32
 FAMILY_SHARES = 3
 BLOCK_TEXTS = 1_000
-# Ids of texts to compare that may be sent to all executors.
-SENT_IDS = 1_000_000
 # Shingles in so large a share of the sets say nothing about two texts.  At most
 # 1 / COMMON times the mean set size can be so common.
 COMMON = 0.01
@@ -166,14 +164,49 @@ def _signed(width: int, percent: int, common: np.ndarray):
     return run
 
 
-def _true_texts(width: int):
-    """Keep texts whose set is the one that the row's node stands for."""
+def bit_set(shingles: np.ndarray) -> bytes:
+    """A bit for each remainder of a set's shingles; there are about as many bits as shingles."""
+    bits = max(8, 1 << (len(shingles) - 1).bit_length())
+    held = np.zeros(bits, dtype=bool)
+    held[shingles & np.uint64(bits - 1)] = True
+    return np.packbits(held, bitorder="little").tobytes()
+
+
+def least_difference(one: bytes, two: bytes) -> int:
+    """Shingles that two sets differ in, at least: each bit that only one of them has is one."""
+    short, long = sorted((np.frombuffer(x, dtype=np.uint8) for x in (one, two)), key=len)
+    return int(np.bitwise_count(short ^ np.bitwise_or.reduce(long.reshape(-1, len(short)), axis=0)).sum())
+
+
+def _distinct_texts(width: int):
+    """One text for each set that a task meets, with the set's size and bits."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
-            for lo, hi, data, offsets in text_groups(batch.column(1)):
-                keys = set_keys(*shingle_sets(data, offsets, width))
-                part = batch.slice(lo, hi - lo)
-                yield part.filter(pa.array(keys == part.column(0).to_numpy()))
+            for lo, hi, data, offsets in text_groups(batch.column(0)):
+                sets, counts = shingle_sets(data, offsets, width)
+                keys, ends = set_keys(sets, counts).tolist(), np.cumsum(counts)
+                fresh = []
+                for k, key in enumerate(keys):
+                    if counts[k] and key not in seen:
+                        seen.add(key)
+                        fresh.append(k)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([keys[k] for k in fresh], pa.int64()), batch.column(0)[lo:hi].take(pa.array(fresh, pa.int64())),
+                     pa.array([int(counts[k]) for k in fresh], pa.int64()),
+                     pa.array([bit_set(sets[ends[k] - counts[k]:ends[k]]) for k in fresh], pa.binary())],
+                    names=["node", "text", "size", "bits"])
+    return run
+
+
+def _may_link(percent: int):
+    """Keep pairs whose bits don't rule out that they are similar enough."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch.column("a_size").to_numpy() + batch.column("b_size").to_numpy()
+            differ = [least_difference(a.as_py(), b.as_py()) for a, b in zip(batch.column("a_bits"), batch.column("b_bits"))]
+            near = (100 + percent) * np.array(differ, dtype=np.int64) <= (100 - percent) * sizes
+            yield batch.select(["a", "b"]).filter(pa.array(near))
     return run
 
 
@@ -260,21 +293,21 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
              .withColumn("bucket", F.count(F.lit(1)).over(by_signature))
              .where("centre <> most").drop("most"), "signatures")
 
-    # One text for each node that shares a signature.
-    chosen = (shared.select("node").distinct().join(digests, "node")
-                    .groupBy("node").agg(F.min("doc_id").alias("doc_id")))
-    chosen = stage(chosen, "chosen")
-    if chosen.count() <= SENT_IDS:  # 16 bytes each; more are joined by a shuffle
-        chosen = F.broadcast(chosen)
-    texts = stage(plain.join(chosen, "doc_id").select("node", "text")
-                  .mapInArrow(_true_texts(words), "node long, text string")
-                  .dropDuplicates(["node"]), "texts")
+    # One text for each node that shares a signature.  Texts always go to their nodes,
+    # so the plan is the same for all sizes.
+    chosen = stage(shared.select("node").distinct(), "chosen")
+    texts = stage(plain.select("text").mapInArrow(_distinct_texts(words), "node long, text string, size long, bits binary")
+                       .join(chosen.hint("merge"), "node", "left_semi").dropDuplicates(["node"]), "texts")
 
     def verified(pairs: DataFrame) -> DataFrame:
-        one = texts.select(F.col("node").alias("a"), F.col("text").alias("a_text"))
-        two = texts.select(F.col("node").alias("b"), F.col("text").alias("b_text"))
-        return stage(pairs.join(one, "a").join(two, "b").select("a", "b", "a_text", "b_text")
-                          .mapInArrow(_linked(words, percent), "a long, b long"), "verified")
+        """The pairs that link.  Bits, a few in a hundred of the texts' length, rule most others out."""
+        def both(pairs: DataFrame, *columns: str) -> DataFrame:
+            for end in ("a", "b"):
+                pairs = pairs.join(texts.select(F.col("node").alias(end), *[F.col(c).alias(f"{end}_{c}") for c in columns]), end)
+            return pairs
+        near = stage(both(pairs, "size", "bits").mapInArrow(_may_link(percent), "a long, b long"), "near")
+        return stage(both(near, "text").select("a", "b", "a_text", "b_text")
+                                       .mapInArrow(_linked(words, percent), "a long, b long"), "verified")
 
     # Families: a node goes with the first of its large buckets, and with the one
     # that comes first in most of its buckets.  So pairs across families come from
@@ -286,7 +319,7 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     families = connected_components(stars)
     sizes = families.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS).alias("blocks"))
     block = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    cells = (texts.join(families.join(sizes, "root"), "node").withColumn("one", block)
+    cells = (texts.select("node", "text").join(families.join(sizes, "root"), "node").withColumn("one", block)
                   .withColumn("two", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
                   .select("root", F.least("one", "two").alias("low"), F.greatest("one", "two").alias("high"), "node", "text"))
     within = stage(cells.groupBy("root", "low", "high").applyInArrow(_linked_within(words, percent), "a long, b long"),

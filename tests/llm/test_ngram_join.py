@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from cellar.llm import ngram_join
 from cellar.llm.components import connected_components
 from cellar.llm.ngram_join import near_duplicate_classes, signatures
 
@@ -93,3 +94,16 @@ def test_components_of_a_chain_a_star_and_a_loop(spark):
     for node, root in found:
         groups.setdefault(root, set()).add(node)
     assert sorted(map(sorted, groups.values())) == [list(range(41)), list(range(100, 130)), [200, 201]]
+
+
+def test_bits_never_rule_out_a_link():
+    rng = np.random.default_rng(8)
+    for size in (1, 2, 7, 8, 9, 60, 300):
+        for kept in (0, size // 2, size):
+            one = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64))
+            two = np.unique(np.concatenate([one[:kept], rng.integers(0, 1 << 63, rng.integers(1, 2 * size + 1), dtype=np.uint64)]))
+            differ = len(np.setxor1d(one, two))
+            assert ngram_join.least_difference(ngram_join.bit_set(one), ngram_join.bit_set(two)) <= differ
+            assert ngram_join.least_difference(ngram_join.bit_set(two), ngram_join.bit_set(two)) == 0
+    unrelated = [ngram_join.bit_set(rng.integers(0, 1 << 63, 400, dtype=np.uint64)) for _ in range(2)]
+    assert ngram_join.least_difference(*unrelated) > 0.25 * 400
