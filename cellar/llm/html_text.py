@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import numpy as np
@@ -43,6 +44,16 @@ LISTS = READERS | frozenset("aside dialog footer menu nav related sidebar".split
 SIGMA = 2.0
 
 
+@lru_cache(maxsize=100_000)
+def other_names(name: str) -> frozenset[str]:
+    """The words in a class, id or role name that tell of another part."""
+    return OTHER_NAMES.intersection(NAME_PARTS.findall(name.lower()))
+
+
+def _speak_of(reasons: frozenset[str], parts: frozenset[str]) -> bool:
+    return any(reason in parts or not parts.isdisjoint(other_names(reason)) for reason in reasons)
+
+
 class _Lines(HTMLParser):
     """Gathers ``(pieces, tags, box)`` for each block of a page.
 
@@ -81,13 +92,13 @@ class _Lines(HTMLParser):
         if tag in VOID:
             return
         _, reasons, box = self.open[-1]
-        if HIDDEN.isdisjoint(reasons) and (tag in ("body", "main") or tag == "article" and LISTS.isdisjoint(reasons)):
+        if HIDDEN.isdisjoint(reasons) and (tag in ("body", "main") or tag == "article" and not _speak_of(reasons, LISTS)):
             reasons = frozenset()
         if tag in OTHER_TAGS or tag == "header" and not any(t in ("article", "main") for t, _, _ in self.open):
             reasons |= {tag}
         if tag not in ("html", "body", "article", "main"):
             reasons |= {part for name, value in attrs if value and name in ("class", "id", "role")
-                        for part in OTHER_NAMES.intersection(NAME_PARTS.findall(value.lower()))}
+                        for part in value.split() if other_names(part)}
         if tag in BOXES and self.boxes[box][0] != "article":  # an article is one box with all that is in it
             self.boxes.append((tag, box))
             box = len(self.boxes) - 1
@@ -121,12 +132,13 @@ def article_lines(lines: list[tuple[list[tuple[str, frozenset[str]]], int, int]]
 
     A tag or name around most of the page's text is its frame, such as a form
     around everything or boxes that a site builder calls widgets, and no reason
-    to leave anything out.  Comments may be longer than the article, so they
+    to leave anything out.  Another name with the same word still is: a frame called
+    ``with-sidebar`` doesn't excuse the ``sidebar`` in it.  Comments may be longer than the article, so they
     neither count as text here nor as a frame.
     """
     held, total = Counter(), 0
     for text, reasons in (piece for pieces, _, _ in lines for piece in pieces):
-        if READERS.isdisjoint(reasons):
+        if not _speak_of(reasons, READERS):
             size = len("".join(text.split()))
             total += size
             held.update(dict.fromkeys(reasons, size))
@@ -168,6 +180,11 @@ def kept_boxes(boxes: list[tuple[str, int]], size: np.ndarray, dense: np.ndarray
     that.  Directly in the body only tables do, as menus stand there too.
     """
     kept = 2 * dense >= size
+    # A main part without text of its own is a region as large as what stays in it.
+    below = np.zeros(len(boxes))
+    for k in range(len(boxes) - 1, 0, -1):
+        below[boxes[k][1]] += below[k] + size[k] * kept[k]
+    size = np.where([tag == "main" and not own for (tag, _), own in zip(boxes, size)], below, size)
     regions = [-1] * len(boxes)  # nearest kept box with text of its own, from each box outwards
     for k, (tag, around) in enumerate(boxes):
         region = regions[around]

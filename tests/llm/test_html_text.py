@@ -27,6 +27,21 @@ def test_frames_around_the_article_do_not_hide_it():
         assert main_text(page) == TEXT
 
 
+def test_a_frame_named_after_its_sidebar_keeps_it_out():
+    for frame in ("layout-with-sidebar", "wide has-sidebar"):
+        page = f'<body><div class="{frame}"><div>{ARTICLE}</div><div class="sidebar"><p>Most read: other things</p></div></div>'
+        assert main_text(page) == TEXT
+
+
+def test_an_article_in_several_sections_stays_whole():
+    prose = "".join(f"<p>{'Sentence after sentence of running text. ' * 8}</p>" for _ in range(8))
+    items = "".join(f"<li><b>{k}</b> <i>g</i> <a href=/{k}>salt</a></li>" for k in range(30))
+    for wrap in ("{}", "<div>{}</div>"):
+        sections = wrap.format(f"<section>{prose}</section><section><h2>Ingredients</h2><ul>{items}</ul></section>")
+        found = main_text(f"<body><nav><a href=/>Home</a></nav><main>{sections}</main></body>")
+        assert found.startswith("Sentence") and "Ingredients" in found and found.endswith("29 g salt") and "Home" not in found
+
+
 def test_lists_of_links_are_not_dense():
     links = "".join(f'<li><a href="/{k}">item {k}</a></li>' for k in range(40))
     prose = "".join(f"<p>{'Sentence after sentence of running text. ' * 8}</p>" for _ in range(12))
