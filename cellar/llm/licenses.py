@@ -41,9 +41,26 @@ TEMPLATES = {
        for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND") for version in ("3.0", "4.0")},
 }
 
-CLUE = r"(?i)licen[sc]e|rights reserved|hereby granted|redistribution and use|public domain|\bCC0\b"
+# The file headers of GNU licenses: what they call the work, and the license with its version.
+for _short, _work, _name, _version in (
+        ("GPL-2.0", "program", "", "2"), ("GPL-3.0", "program", "", "3"), ("LGPL-2.1", "library", "Lesser ", "2.1"),
+        ("LGPL-3.0", "library", "Lesser ", "3"), ("AGPL-3.0", "program", "Affero ", "3")):
+    TEMPLATES.setdefault(_short, []).append(
+        f"This {_work} is free software: you can redistribute it and/or modify it under the terms of the GNU {_name}General "
+        f"Public License as published by the Free Software Foundation, either version {_version} of the License")
+# Creative Commons licenses by their long names.
+for _kind, _long in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+                     ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")):
+    for _version in ("3.0 Unported", "4.0 International"):
+        TEMPLATES[f"CC-{_kind}-{_version[:3]}"].append(f"Creative Commons {_long} {_version} License")
+# One line that names the license, as tools write it.
+for _name in [n for n in TEMPLATES if not n.startswith("LicenseRef")]:
+    TEMPLATES[_name] += [f"SPDX-License-Identifier: {_name}{end}" for end in ("", *("-only", "-or-later") * ("GPL" in _name))]
+
+CLUE = r"(?i)licen[sc]e|creative commons|rights reserved|hereby granted|redistribution and use|public domain|\bCC0\b"
 _CLUE = re.compile(CLUE)
-_WORD = re.compile(r"\w+(?:[.-]\w+)*")
+_WORD = re.compile(r"\w+(?:\.\w+)*")
 # Words that may differ without changing the license.
 FILLER = frozenset("""a all and any are as associated by copy copying released distributed licensed license licenses
     under is in of on or the this these terms to with work software program code document file source project see

@@ -27,6 +27,14 @@ def test_notices_may_run_over_lines(name, notice):
     assert [n[1] for n in notices(text)] == [name]
 
 
+def test_usual_file_headers():
+    header = ("/* This file is part of a made-up tool.\n *\n * This program is free software; you can redistribute it and/or modify\n"
+              " * it under the terms of the GNU General Public License as published by\n * the Free Software Foundation, either "
+              "version 3 of the License, or\n * (at your option) any later version.\n */\n// SPDX-License-Identifier: GPL-3.0-or-later\n")
+    assert {n[1] for n in notices(header)} == {"GPL-3.0"}
+    assert [n[1] for n in notices("Photo: Creative Commons Attribution 4.0 International")] == ["CC-BY-4.0"]
+
+
 def test_every_notice_of_a_block_is_told():
     both = "Licensed under the Apache License, Version 2.0. Released under the MIT License. All rights reserved."
     assert [n[1] for n in notices(both)] == ["Apache-2.0", "MIT", "LicenseRef-all-rights-reserved"]
