@@ -30,7 +30,7 @@ def test_long_lines_keep_their_first_copy_only(spark):
 
 def test_runs_of_short_lines_are_found_together(spark):
     rng = random.Random(6)
-    passage = [made_up_line(rng, 3) for _ in range(40)]
+    passage = [made_up_line(rng, 5 if k == 5 else 3) for k in range(40)]
     rows = [(1, "\n".join(["first one", *passage, "goes on"])), (2, "\n".join(["second one", *passage, "ends"])),
             (3, "\n".join([passage[5], "own words"]))]
     found = {r["doc_id"]: r["text"] for r in drop_repeated_lines(
@@ -42,10 +42,38 @@ def test_short_lines_are_found_alone(spark):
     rows = [(1, "Menu\n\nnews of today\n\nRead more"), (2, "Menu\n\nother news\nRead more\n\nMenu\n\nthe end"),
             (3, "Read more\n\n\nMenu\n")]
     found = {r["doc_id"]: (r["text"], r["lines_removed"]) for r in drop_repeated_lines(
-        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+        spark.createDataFrame(rows, "doc_id long, text string"), gram_words=1, window_words=1).collect()}
     assert found == {1: (rows[0][1], 0), 2: ("\nother news\n\nthe end", 4), 3: ("", 5)}
 
 
+def test_code_and_dialogue_stay_whole(spark):
+    # Made-up snippets that share short lines, and one notice of the site around them.
+    notice = "Please accept all cookies now"
+    rows = [(1, f"{notice}\nif a:\n    return x\n}}"), (2, f"while b:\n    return x\n}}\n{notice}"),
+            (3, f'"Yes."\n"No."\n{notice}\n\n"Yes."')]
+    found = {r["doc_id"]: r["text"] for r in drop_repeated_lines(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: rows[0][1], 2: "while b:\n    return x\n}", 3: '"Yes."\n"No."\n\n"Yes."'}
+
+
+def test_runs_of_ten_words_are_found_wherever_they_stand(spark):
+    rng = random.Random(9)
+    rows, runs = [], {}
+    for k in range(0, 200, 2):
+        run = [made_up_line(rng, rng.randint(1, 4)) for _ in range(10)]
+        around = lambda: [made_up_line(rng, rng.randint(1, 9)) for _ in range(rng.randrange(6))]
+        before, after = around(), around()
+        rows += [(k, "\n".join([*around(), *run, *around()])), (k + 1, "\n\n".join([*before, *run, *after]))]
+        runs[k + 1] = set(run)
+    found = {r["doc_id"]: r["text"] for r in drop_repeated_lines(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(found[k] == text for k, text in rows if k % 2 == 0)
+    for k, text in rows:
+        if k % 2:
+            assert [line for line in found[k].split("\n") if line] == [
+                line for line in text.split("\n") if line and line not in runs[k]]
+
+
 def test_odd_rows(spark):
     line = "one two three four five six seven eight nine ten eleven"
     rows = [(1, None, "a"), (2, "", "b"), (3, f"{line}\n{line}\n", "c"), (4, f"  {line} ", "d"), (4, f"  {line} ", "d"),
