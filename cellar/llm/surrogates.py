@@ -3,12 +3,16 @@
 Detected entities are replaced letter by letter and digit by digit, by a keyed
 hash of their normalized form, so a stand-in keeps the type, script, case and
 punctuation of what it replaces.  The distinct entities are checked against each
-other, and one whose stand-in is taken draws again.  All steps are DataFrame
-expressions.
+other, and one whose stand-in is taken draws again.  People are renamed part by
+part: a first name becomes another one of the same gender, and whoever is called
+by surname or first name alone later in a text gets that part of the new name.
+All steps are DataFrame expressions.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,26 +23,28 @@ COUNTRY = r"(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d
 TITLES = r"(?:Mrs?|Ms|Dr|Herr|Frau|Señora?|Sra?|Monsieur|Madame|Mme)"
 # Common first names in English, German, French and Spanish, without those that are
 # also usual words or places.
-FIRST_NAMES = """Aaron Adam Adrian Agnes Alain Alan Albert Alejandro Alexander Alexandra Alexandre Alfred Alfonso Alice
-    Alicia Amanda Amelia Ana Andrea Andreas Andrés Andrew Angela Angelika Anja Anita Ann Anna Anne Annette Anthony Antoine
-    Antonio Arthur Astrid Barbara Beatriz Benjamin Bernard Bernd Bernhard Birgit Brandon Brian Brigitte Bruno Camille Carl
-    Carlos Carmen Carol Caroline Catherine Cécile Céline Charles Charlotte Chloé Christian Christina Christine Christoph
-    Christophe Christopher Claire Claudia Claire Concepción Cristina Cynthia Daniel Daniela David Deborah Denis Dennis
-    Diego Dieter Dietmar Donald Donna Dorothy Edward Elena Elisabeth Elizabeth Élodie Emily Emma Émilie Enrique Éric Eric
-    Erika Esther Eva Felix Fernando Florian François Françoise Francisco Franz Friedrich Gabriel Gabriele Gary George Georg
-    Gérard Gerhard Gisela Gregory Guillaume Günter Günther Hannah Hans Heather Heike Heinrich Heinz Helen Helena Helga
-    Helmut Henri Henry Herbert Horst Hugo Ignacio Ingrid Irene Isabel Isabelle Jacqueline Jacques Jakob James Jan Jane
-    Janet Jason Javier Jean Jeanne Jeffrey Jennifer Jérôme Jessica Jesús Joachim Joan Johann Johannes John Jonathan Jorge
-    José Josef Joseph Joshua Juan Juana Judith Julia Julian Julie Julien Jürgen Karen Karin Karl Katharina Kathleen
-    Katrin Kenneth Kevin Kimberly Klaus Kurt Larry Laura Laurent Léa Lena Leon Linda Lisa Louis Louise Lucas Lucía Luis
-    Lukas Manfred Manon Manuel Manuela Marcel Marco Marcus Margaret Margarita María Maria Marie Marion Markus Marta Martin
-    Martina Martine Mary Mateo Mathilde Matthew Matthias Maximilian Melissa Michael Michel Michelle Miguel Monica Monika
-    Monique Nancy Natalia Nathalie Nicholas Nicolas Nicole Olaf Olivier Oskar Oscar Otto Pablo Pamela Pascal Patricia
-    Patrick Paul Paula Pedro Peter Petra Philip Philipp Philippe Pierre Pilar Rachel Rafael Rainer Ralf Ramón Raúl Rebecca
-    Renate Richard Robert Roberto Roger Roland Ronald Rosario Ruth Ryan Sabine Samantha Samuel Sandra Sara Sarah Scott
-    Sébastien Sebastian Sergio Sharon Silvia Simon Simone Sofía Sophia Sophie Stefan Stefanie Stephanie Stéphane Stephen
-    Steven Susan Susanne Sylvie Teresa Theresa Thierry Thomas Timothy Tobias Ulrich Ulrike Ursula Uwe Valérie Vanessa
-    Véronique Vicente Victoria Vincent Virginie Walter Werner William Wolfgang Xavier Yves Yvonne""".split()
+WOMEN = """Agnes Alexandra Alice Alicia Amanda Amelia Ana Andrea Angela Angelika Anita Anja Ann Anna Anne Annette Astrid
+    Barbara Beatriz Birgit Brigitte Camille Carmen Carol Caroline Catherine Cécile Céline Charlotte Chloé Christina
+    Christine Claire Claudia Concepción Cristina Cynthia Daniela Deborah Donna Dorothy Elena Elisabeth Elizabeth Élodie
+    Emily Emma Émilie Erika Esther Eva Françoise Gabriele Gisela Hannah Heather Heike Helen Helena Helga Ingrid Irene
+    Isabel Isabelle Jacqueline Jane Janet Jeanne Jennifer Jessica Joan Juana Judith Julia Julie Karen Karin Katharina
+    Kathleen Katrin Kimberly Laura Léa Lena Linda Lisa Louise Lucía Manon Manuela Margaret Margarita María Maria Marie
+    Marion Marta Martina Martine Mary Mathilde Melissa Michelle Monica Monika Monique Nancy Natalia Nathalie Nicole Pamela
+    Patricia Paula Petra Pilar Rachel Rebecca Renate Rosario Ruth Sabine Samantha Sandra Sara Sarah Sharon Silvia Simone
+    Sofía Sophia Sophie Stefanie Stephanie Susan Susanne Sylvie Teresa Theresa Ulrike Ursula Valérie Vanessa Véronique
+    Victoria Virginie Yvonne""".split()
+MEN = """Aaron Adam Adrian Alain Alan Albert Alejandro Alexander Alexandre Alfonso Alfred Andreas Andrés Andrew Anthony
+    Antoine Antonio Arthur Benjamin Bernard Bernd Bernhard Brandon Brian Bruno Carl Carlos Charles Christian Christoph
+    Christophe Christopher Daniel David Denis Dennis Diego Dieter Dietmar Donald Edward Enrique Eric Éric Felix Fernando
+    Florian Francisco François Franz Friedrich Gabriel Gary Georg George Gérard Gerhard Gregory Guillaume Günter Günther
+    Hans Heinrich Heinz Helmut Henri Henry Herbert Horst Hugo Ignacio Jacques Jakob James Jan Jason Javier Jean Jeffrey
+    Jérôme Jesús Joachim Johann Johannes John Jonathan Jorge José Josef Joseph Joshua Juan Julian Julien Jürgen Karl
+    Kenneth Kevin Klaus Kurt Larry Laurent Leon Louis Lucas Luis Lukas Manfred Manuel Marcel Marco Marcus Markus Martin
+    Mateo Matthew Matthias Maximilian Michael Michel Miguel Nicholas Nicolas Olaf Olivier Oscar Oskar Otto Pablo Pascal
+    Patrick Paul Pedro Peter Philip Philipp Philippe Pierre Rafael Rainer Ralf Ramón Raúl Richard Robert Roberto Roger
+    Roland Ronald Ryan Samuel Scott Sebastian Sébastien Sergio Simon Stefan Stéphane Stephen Steven Thierry Thomas Timothy
+    Tobias Ulrich Uwe Vicente Vincent Walter Werner William Wolfgang Xavier Yves""".split()
+INITIALS = ["ABCDEFGHIJKLMNOPQRSTUVWXYZ", "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЩЭЮЯ"]
 
 
 def _any_name(names: list[str]) -> str:
@@ -47,7 +53,10 @@ def _any_name(names: list[str]) -> str:
     return "(?:" + "|".join(f"{c}(?:{'|'.join(sorted({n[1:] for n in names if n[0] == c}))})" for c in letters) + ")"
 
 
-PART = r"\p{Lu}[\p{L}'’]*\p{L}"
+# A capital letter and more letters; an apostrophe belongs to O'Neill, but not to Neill's.
+IN_NAME = r"(?:[\p{L}\p{M}]|['’](?=\p{L}{2}))"
+PART = rf"\p{{Lu}}{IN_NAME}+"
+NAME_WORD = rf"(?<![\p{{L}}\p{{M}}'’])\p{{Lu}}{IN_NAME}*"
 # More parts of a name: initials, words such as "von" and "de la", and names.
 MORE = rf"(?:[ -](?:\p{{Lu}}\. ?){{0,2}}(?:(?:van|von|zu|de|der|den|del|du|la|di|y) ){{0,3}}{PART})"
 SAYS_NAME = (r"(?:[Mm]y name is|[Ii]ch heiße|[Mm]ein Name ist|[Jj]e m['’]appelle|[Mm]on nom est|[Mm]e llamo|"
@@ -69,15 +78,22 @@ PATTERNS = {
              r"|(?<![\w+.-])0[1-9](?:[ .-]\d{2}){4}(?![\w]|[.-]\d)"
              r"|(?<![\w+.-])(?:\(0[1-9]\d{1,3}\)|0[1-9]\d{1,3})(?: ?[/-] ?| )\d{3,4}(?: ?\d){2,5}(?![\w]|[.-]\d)",
     "person": rf"(?<!\w)(?:{TITLES}\.? (?:(?:van|von|de|du|del|la) ){{0,2}}{PART}{MORE}*"
-              rf"|{_any_name(FIRST_NAMES)}(?!\p{{L}}){MORE}+|(?<={SAYS_NAME}){PART}{MORE}*)",
+              rf"|{_any_name([form for name in WOMEN + MEN for form in (name, name.upper())])}(?!\p{{L}}){MORE}+|(?<={SAYS_NAME}){PART}{MORE}*)",
 }
 # No pattern starts within a word; saying so first skips most places at once.
 ANY = rf"(?<!\w)(?:{'|'.join(PATTERNS.values())})"
 
-# Letters stay in their group, which keeps script, case and how a name sounds.
-GROUPS = ["0123456789", "aeiouy", "bcdfghjklmnpqrstvwxz", "AEIOUY", "BCDFGHJKLMNPQRSTVWXZ",
-          "аеиоу", "бвгдклмнпрст",
-          "АЕИОУ", "БВГДКЛМНПРСТ"]
+# Which characters are replaced by which, in lower case; the first rule that fits counts.
+# Vowels come with the "a" first, which often marks women's names at the end.
+LETTERS = [
+    ("[0-9]", "0123456789"),
+    ("[aàáâãäåāăą]", "aeiouy"), ("[eiouyæèéêëēėęěìíîïīįıòóôõöøōőœùúûüūůűųýÿ]", "aeiouy"),
+    (r"\p{IsLatin}", "bcdfghjklmnpqrstvwxz"),
+    ("[αά]", "αειουω"), ("[εηιουωέήίόύώϊϋΐΰ]", "αειουω"), (r"\p{IsGreek}", "βγδζθκλμνξπρτφχψ"),
+    ("[ая]", "аеиоу"), ("[еёиоуыэюіїє]", "аеиоу"), (r"\p{IsCyrillic}", "бвгдклмнпрст"),
+    (r"\p{IsArmenian}", "աբգդեզիլխկհմնոպռսվտրքօ"),
+    (r"\p{L}", "aeiouy"),
+]
 HEX = "0123456789abcdef"
 # Draws before a stand-in may be longer than what it replaces.
 SAME_LENGTH_DRAWS = 3
@@ -105,19 +121,44 @@ def kept_letters(kind: Column, entity: Column) -> Column:
              .when(kind == "iban", 2).when(kind == "card", 1).otherwise(0))
 
 
+def next_names(key: str) -> dict[str, str]:
+    """For every common first name and initial, in lower case, another of its kind.
+    Each kind is one circle in an order that depends on ``key``, so no two get the same."""
+    out = {}
+    for kind in (WOMEN, MEN, *INITIALS):
+        order = sorted(kind, key=lambda name: hashlib.sha256(f"{key}|{name}".encode()).digest())
+        out |= {name.lower(): after for name, after in zip(order, order[1:] + order[:1])}
+    return out
+
+
+def _known_name(word: Column, key: str) -> Column:
+    """What a common first name or an initial becomes; null for other words."""
+    names = next_names(key)
+    table = F.map_from_arrays(F.array(*map(F.lit, names)), F.array(*map(F.lit, names.values())))
+    return F.try_element_at(table, F.lower(word))
+
+
+def _in_capitals(word: Column) -> Column:
+    return (F.length(word) > 1) & (word == F.upper(word))
+
+
 def _drawn(entity: Column, start: Column, digest: Column, hexadecimal: Column, name: Column) -> Column:
-    """Replace every letter and digit after ``start`` by one of its group.  The last
-    letter of each part of a ``name`` stays, as it often marks the gender."""
+    """Replace every letter and digit after ``start`` by one of its group, and leave out
+    accents that are characters of their own.  A ``name`` ends in "a" if it did before."""
     def letter(c: Column, i: Column) -> Column:
         number = F.conv(F.substring(digest, F.greatest(F.lit(0), 2 * (i - start)) % 248 + 1, F.lit(4)), 16, 10).cast("int")
-        out = c
-        for group in GROUPS:
-            out = F.when(F.instr(F.lit(group), c) > 0,
-                         F.substring(F.lit(group), number % len(group) + 1, F.lit(1))).otherwise(out)
-        out = F.when(hexadecimal & (F.instr(F.lit(HEX), c) > 0),
-                     F.substring(F.lit(HEX), number % 16 + 1, F.lit(1))).otherwise(out)
-        ends = name & ~F.substring(entity, i + 2, F.lit(1)).rlike(r"\p{L}")
-        return F.when((i < start) | ends, c).otherwise(out)
+        low, ends = F.lower(c), name & (i == F.length(entity) - 1)
+        out = F.when(hexadecimal & (F.instr(F.lit(HEX), c) > 0), F.substring(F.lit(HEX), number % 16 + 1, F.lit(1)))
+        for members, group in LETTERS:
+            drawn = F.substring(F.lit(group), number % len(group) + 1, F.lit(1))
+            if members[1] in "aαа":
+                drawn = F.when(ends, group[0]).otherwise(drawn)
+            elif group[0] in "aαа":
+                drawn = F.when(ends, F.substring(F.lit(group), number % (len(group) - 1) + 2, F.lit(1))).otherwise(drawn)
+            elif group[0] == "β":
+                drawn = F.when(ends, "ς").otherwise(drawn)
+            out = out.when(low.rlike(members), F.when(c == low, drawn).otherwise(F.upper(drawn)))
+        return F.when(i < start, c).otherwise(out.when(c.rlike(r"\p{M}"), "").otherwise(c))
     return F.array_join(F.transform(F.split(entity, ""), letter), "")
 
 
@@ -146,17 +187,16 @@ def with_surrogates(table: DataFrame, key: str) -> DataFrame:
     after_start = lambda text: F.substring(text, start + 1, F.length(text))
     # Short entities may have no free stand-in of their length, so later draws are longer.
     more = F.greatest(F.lit(0), attempt - SAME_LENGTH_DRAWS)
-    longer = F.when(kind == "person", F.concat(entity, F.repeat(F.substring(entity, -1, 1), more))).otherwise(
+    longer = F.when(kind == "name", F.concat(entity, F.repeat(F.substring(entity, -1, 1), more))).otherwise(
         F.concat(F.substring(entity, F.lit(1), start), F.repeat(F.lit("a"), more), after_start(entity)))
     steps = table.withColumn("_start", kept_letters(kind, entity))
-    steps = steps.withColumn("_plain", F.when(numbers, digits(after_start(entity))).when(
-        kind == "person", F.lower(after_start(entity))).otherwise(F.lower(entity)))
+    steps = steps.withColumn("_plain", F.when(numbers, digits(after_start(entity))).otherwise(F.lower(entity)))
     steps = steps.withColumns({
         "_digest": F.concat(*(F.sha2(F.concat_ws("|", F.lit(key), F.lit(str(n)), kind, plain, attempt.cast("string")), 256)
                               for n in range(4))),
         "_compact": F.when(numbers, F.concat(F.substring(entity, F.lit(1), start), plain)).otherwise(longer)})
     steps = steps.withColumn("_drawn", _drawn(
-        compact, start, digest, (kind == "secret") & entity.rlike("^[0-9a-f]+$"), kind == "person"))
+        compact, start, digest, (kind == "secret") & entity.rlike("^[0-9a-f]+$"), kind == "name"))
     valid_card = (kind == "card") & (F.substring(compact, -1, 1) == _luhn(but_last(compact)))
     steps = steps.withColumn("_checked", F.when(
         valid_card, F.concat(but_last(drawn), _luhn(but_last(drawn)))).otherwise(drawn))
@@ -168,27 +208,27 @@ def with_surrogates(table: DataFrame, key: str) -> DataFrame:
     domain = F.concat(F.lit("m"), F.substring(F.sha2(F.concat(F.lit(key), F.lower(F.substring_index(entity, "@", -1))), 256), 1, 6))
     found = (F.when(kind == "ip", F.concat_ws(".", *(byte(n) for n in range(4))))
               .when(kind == "email", F.concat(F.substring_index(drawn, "@", 1), F.lit("@"), domain, F.lit(".example.com")))
-              .when(numbers, spelled).otherwise(drawn))
+              .when(numbers, spelled)
+              .when(kind == "name", F.coalesce(_known_name(entity, key), drawn)).otherwise(drawn))
     return steps.select(*table.columns, found.alias("surrogate"))
 
 
 def _same(kind: Column, text: Column) -> Column:
-    """What must differ between distinct entities: digits, or the text in lower case.
-    A person is the same with and without a title."""
+    """What must differ between distinct entities: digits, or the text in lower case."""
     own = F.substring(text, kept_letters(kind, text) + 1, F.length(text))
-    return F.when(kind.isin("phone", "card", "ssn"), F.regexp_replace(own, r"\D", "")).when(
-        kind == "person", F.lower(own)).otherwise(F.lower(text))
+    return F.when(kind.isin("phone", "card", "ssn"), F.regexp_replace(own, r"\D", "")).otherwise(F.lower(text))
 
 
 def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
-    """``entity, type, surrogate`` for the distinct strings of ``entities(entity)``.
+    """``entity, type, surrogate`` for the distinct rows of ``entities(entity, type)``.
 
+    People come as the parts of their names, of type ``name``.
     An entity draws again while its stand-in is that of another entity, or is
     itself an entity of the corpus.  After a few draws the stand-ins get longer,
-    so short names and scripts without listed letters find a free one too.
+    so short names find a free one too.
     """
     kind = F.col("type")
-    table = stage(entities.distinct().withColumn("type", entity_type(F.col("entity")))
+    table = stage(entities.select("entity", "type").distinct()
                           .withColumn("same", _same(kind, F.col("entity"))).withColumn("attempt", F.lit(0)), "entities")
     known = table.select(F.col("type").alias("t"), F.col("same").alias("s")).distinct()
     settled = None
@@ -201,7 +241,10 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
         owners = owners.groupBy("type", "taken").agg(F.min(F.struct("turn", "owner"))["owner"].alias("owner"))
         checked = drawn.join(owners, ["type", "taken"]).join(
             known, (F.col("type") == F.col("t")) & (F.col("taken") == F.col("s")), "left")
-        checked = stage(checked.withColumn("free", (F.col("owner") == F.col("same")) & F.col("s").isNull())
+        # Common names swap among themselves, and others keep clear of them.
+        common = lambda column: (kind == "name") & F.col(column).isin(*next_names(key))
+        free = (F.col("owner") == F.col("same")) & F.col("s").isNull() & ~common("taken")
+        checked = stage(checked.withColumn("free", common("same") | free)
                                .select("entity", "type", "same", "attempt", "surrogate", "taken", "free"), "checked")
         fine = checked.where("free").drop("free")
         settled = fine if settled is None else settled.union(fine)
@@ -210,10 +253,46 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
             return settled.select("entity", "type", "surrogate")
 
 
+def _renamed(text: Column, word: str, names: Column) -> Column:
+    """``text`` with every match of ``word`` replaced that ``names`` has in lower case."""
+    def new(found: Column) -> Column:
+        name = F.try_element_at(names, F.lower(found))
+        return F.coalesce(F.when(_in_capitals(found), F.upper(name)).otherwise(name), found, F.lit(""))
+    return F.array_join(F.flatten(F.zip_with(
+        F.split(text, word, -1), F.regexp_extract_all(text, F.lit(word), F.lit(0)),
+        lambda between, found: F.array(between, new(found)))), "")
+
+
+def entity_surrogates(entities: DataFrame, key: str) -> DataFrame:
+    """``entity, surrogate, names`` for all distinct strings of ``entities(entity)``;
+    ``names`` maps the parts of a person's name, in lower case, to new ones and is
+    null for others."""
+    typed = stage(entities.distinct().withColumn("type", entity_type(F.col("entity"))), "typed")
+    title = kept_letters(F.col("type"), F.col("entity"))
+    people = typed.where("type = 'person'").select(
+        "entity", F.substring("entity", F.lit(1), title).alias("title"),
+        F.substring("entity", title + 1, F.length("entity")).alias("name"))
+    parts = people.select("entity", "title", "name", F.explode(F.array_distinct(
+        F.regexp_extract_all("name", F.lit(NAME_WORD), F.lit(0)))).alias("part"))
+    part = F.col("part")
+    usual = F.when(_in_capitals(part), F.concat(F.substring(part, 1, 1), F.lower(F.substring(part, 2, 1 << 30)))).otherwise(part)
+    table = surrogate_table(typed.where("type != 'person'").union(parts.select(usual, F.lit("name").alias("type"))), key)
+    # Spellings that differ in capitals share one new name.
+    new = table.where("type = 'name'").groupBy(F.lower("entity").alias("part")).agg(F.max("surrogate").alias("surrogate"))
+    renamed = parts.withColumn("part", F.lower("part")).distinct().join(new, "part").groupBy("entity", "title", "name").agg(
+        F.map_from_entries(F.collect_list(F.struct("part", "surrogate"))).alias("names"))
+    return table.where("type != 'name'").select("entity", "surrogate", F.lit(None).cast("map<string,string>").alias("names")).union(
+        renamed.select("entity", F.concat("title", _renamed(F.col("name"), NAME_WORD, F.col("names"))), "names"))
+
+
 def replace_entities(docs: DataFrame, key: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Replace the personal data in every text; adds ``entities``, how many there were.
 
     ``key`` decides the stand-ins: with another key they cannot be matched up.
+    Once a text has a person's name, its parts are replaced wherever they stand alone
+    in that text, also where such a word means something else.  These later mentions
+    are not counted in ``entities``.
+
     Not detected are names without a title, a common first name or words that
     introduce them, postal addresses, and phone numbers without a country code that
     are not grouped as in North America, France or Germany.
@@ -225,13 +304,18 @@ def replace_entities(docs: DataFrame, key: str, doc_id: str = "doc_id", text: st
     found = stage(docs.where(F.col(text).rlike(ANY)).select(
         row.alias("doc"), F.posexplode(F.regexp_extract_all(F.col(text), F.lit(ANY), F.lit(0))).alias("at", "entity"))
         .distinct(), "found")
-    table = surrogate_table(found.select("entity"), key)
+    table = entity_surrogates(found.select("entity"), key)
     by_text = stage(found.join(table, "entity").groupBy("doc").agg(
-        F.array_sort(F.collect_list(F.struct("at", "surrogate"))).alias("found")), "replacements")
+        F.array_sort(F.collect_list(F.struct("at", "surrogate"))).alias("found"),
+        F.array_distinct(F.flatten(F.collect_list(F.map_entries("names")))).alias("names")), "replacements")
     # The same join for few and for many entities: every text is shuffled once.
-    joined = docs.select(*names, row.alias("_doc")).join(
-        by_text.select(F.col("doc").alias("_doc"), F.col("found.surrogate").alias("_new")).hint("merge"), "_doc", "left")
+    joined = docs.select(*names, row.alias("_doc")).join(by_text.select(
+        F.col("doc").alias("_doc"), F.col("found.surrogate").alias("_new"),
+        F.when(F.size("names") > 0, F.map_from_entries("names")).alias("_names")).hint("merge"), "_doc", "left")
+    alone = rf"(?<![\p{{L}}\p{{M}}'’]){PART}"
     between = F.split(F.col(text), ANY, -1)
+    between = F.when(F.col("_names").isNull(), between).otherwise(
+        F.transform(between, lambda part: _renamed(part, alone, F.col("_names"))))
     filled = F.array_join(F.flatten(F.zip_with(between, "_new", lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
     return joined.withColumn(text, F.when(F.col("_new").isNull(), F.col(text)).otherwise(filled)).select(
         *names, F.when(F.col("_new").isNull(), 0).otherwise(F.size("_new")).cast("int").alias("entities"))
