@@ -26,7 +26,8 @@ TEMPLATES = {
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files, to deal in the Software without restriction"],
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
-    "BSD-3-Clause": ["Licensed under the BSD 3-Clause License.", "Redistribution and use in source and binary forms, "
+    "BSD-3-Clause": ["Licensed under the BSD 3-Clause License."],
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License.", "Redistribution and use in source and binary forms, "
                      "with or without modification, are permitted provided that the following conditions are met"],
     "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
             "is hereby granted"],
@@ -67,6 +68,9 @@ FILLER = frozenset("""a all and any are as associated by copy copying released d
     version v subject""".split())
 BEFORE, AFTER = 160, 600  # characters around a clue that make a block
 LONGEST = 360  # characters that a notice takes from its clue on, with indents and comment signs
+# The clauses that tell the BSD licenses apart, and what ends their list of conditions.
+_BSD_CLAUSE = re.compile(r"(?i)(?P<names>endorse\W+or\W+promote)|(?P<adverts>advertising\W+materials\W+mentioning)|"
+                         r"software\W+is\W+provided|redistribution\W+and\W+use")
 _PARAGRAPH_END = re.compile(r"\n[^\S\n]*\n")
 LEAST_MATCH = 0.8
 
@@ -134,6 +138,18 @@ def _all_in(block: str, at: int) -> Iterator[tuple[int, int, str, int, list[str]
         yield from _all_in(block[end:], at + end)
 
 
+def bsd_form(text: str, at: int) -> str:
+    """Which BSD license a text has whose conditions start at ``at``."""
+    form = "BSD-2-Clause"
+    for clause in _BSD_CLAUSE.finditer(text, at):
+        if clause["adverts"]:
+            return "BSD-4-Clause"
+        if not clause["names"]:
+            break
+        form = "BSD-3-Clause"
+    return form
+
+
 def notices(text: str) -> Iterator[tuple[int, str, int, list[str], list[str]]]:
     """Place, license, bytes saved, missing and added words of every notice.
 
@@ -149,8 +165,10 @@ def notices(text: str) -> Iterator[tuple[int, str, int, list[str], list[str]]]:
             low = gap.end()
         stop = _PARAGRAPH_END.search(text, clue.end(), clue.end() + AFTER)
         end = stop.start() if stop else min(len(text), clue.end() + AFTER)
-        for start, told, *rest in _all_in(text[low:end], low):
-            yield start, *rest
+        for start, told, name, *rest in _all_in(text[low:end], low):
+            if name == "BSD-2-Clause" and "redistribution" in text[start:told].lower():
+                name = bsd_form(text, told)
+            yield start, name, *rest
         searched = max(told, end if stop or end == len(text) else end - LONGEST)
 
 

@@ -35,6 +35,19 @@ def test_usual_file_headers():
     assert [n[1] for n in notices("Photo: Creative Commons Attribution 4.0 International")] == ["CC-BY-4.0"]
 
 
+def test_bsd_licenses_differ_by_their_clauses():
+    grant = ("Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that "
+             "the following conditions are met:\n#\n# 1. Redistributions of source code must retain this notice.\n\n")
+    adverts = "# 3. All advertising materials mentioning features of this software must say so.\n\n"
+    names = "# 3. Neither the name of the holder nor others may be used to endorse\n# or promote products.\n\n"
+    end = "# THIS SOFTWARE IS PROVIDED AS IS.\n\n"
+    found = lambda text: [n[1] for n in notices(text)]
+    assert found(grant + end) == ["BSD-2-Clause"] == found(grant + end + "We endorse or promote nothing.")
+    assert found(grant + names + end) == ["BSD-3-Clause"] == found("Licensed under the BSD 3-Clause License.")
+    assert found(grant + adverts + names + end) == ["BSD-4-Clause"]
+    assert found(grant + end + grant + names + end) == ["BSD-2-Clause", "BSD-3-Clause"]
+
+
 def test_every_notice_of_a_block_is_told():
     both = "Licensed under the Apache License, Version 2.0. Released under the MIT License. All rights reserved."
     assert [n[1] for n in notices(both)] == ["Apache-2.0", "MIT", "LicenseRef-all-rights-reserved"]
