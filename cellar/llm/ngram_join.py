@@ -25,15 +25,18 @@ from cellar.llm.words import mix, shingle_sets, text_groups
 # so a set has partners in its own band and at most one next to it.
 BAND = 1.27
 # One group more for so many that are needed.
-SPARE = 4
+SPARE = 2
 # All texts of a bucket of so many, and texts that share so many signatures with
-# a third, are compared as one family, in blocks of so many texts.
+# a third, are compared as one family, in blocks of about so many shingles.
 LARGE_BUCKET = 32
 FAMILY_SHARES = 3
-BLOCK_TEXTS = 1_000
-# Shingles in so large a share of the sets say nothing about two texts.  At most
-# 1 / COMMON times the mean set size can be so common.
-COMMON = 0.01
+BLOCK_SHINGLES = 1 << 19
+# Shingles that so many of about so many texts have say little about two texts.  At most
+# COMMON_TEXTS / COMMON times the mean set size can be so common, however many texts there are.
+COMMON = 6
+COMMON_TEXTS = 20_000
+# Their weight, a power of two so that sums are exact in any order.
+COMMON_WEIGHT = 2.0 ** -10
 
 
 def size_bands(percent: int, largest: int) -> list[int]:
@@ -60,25 +63,16 @@ def band_plan(lower: int, upper: int, percent: int) -> tuple[int, int, int]:
     return needed + spare, 3 if differing <= 6 else 2, spare
 
 
-def common_shingles(sets: np.ndarray, counts: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Shingles that many of the distinct sets of a group of texts have."""
-    _, first = np.unique(keys, return_index=True)
-    fresh = np.zeros(len(keys), dtype=bool)
-    fresh[first] = True
-    found, n = np.unique(sets[np.repeat(fresh, counts)], return_counts=True)
-    return found[n >= max(8, COMMON * len(first))]
-
-
 def signatures(sets: np.ndarray, counts: np.ndarray, percent: int,
                common: np.ndarray = np.zeros(0, np.uint64)) -> tuple[np.ndarray, np.ndarray]:
     """Signatures of each set and the set's index, for all sets together.
 
     Sets that are too small to link with any but their equals have none.
-    Shingles in ``common``, which is sorted, don't count as content.
+    Shingles in ``common``, which is sorted, hardly count as content.
     """
     telling = np.ones(len(sets))
     if len(common):
-        telling = (common[np.minimum(np.searchsorted(common, sets), len(common) - 1)] != sets).astype(float)
+        telling[common[np.minimum(np.searchsorted(common, sets), len(common) - 1)] == sets] = COMMON_WEIGHT
     bounds = np.array(size_bands(percent, 2 * int(counts.max(initial=0)) + 2))
     plans = np.array([band_plan(lo, hi, percent) for lo, hi in zip(bounds, bounds[1:])])
     own = np.searchsorted(bounds, counts, side="right") - 1
@@ -111,6 +105,10 @@ def signatures(sets: np.ndarray, counts: np.ndarray, percent: int,
         by_group = np.repeat(np.arange(len(starts)), width[row[starts]])
         rest = np.add.reduceat(sums, starts)[by_group] - sums
         rest_n = np.add.reduceat(held, starts)[by_group] - held
+        label = ((band[rows][row] << 40) + inner).astype(np.uint64)
+        signature = mix(mix(rest + np.uint64(1)) ^ mix(label))
+        # Equal amounts of content are told apart by the signature, the same way in all sets.
+        rest_n += (signature >> np.uint64(44)) * 2.0 ** -32
         # Signatures on few telling shingles gather unrelated texts.  Each set leaves out
         # those below the highest content that spares no more groups than it may.
         # Of two linked sets the stricter one still keeps a group that agrees.
@@ -118,8 +116,7 @@ def signatures(sets: np.ndarray, counts: np.ndarray, percent: int,
         order = np.lexsort((least, row[starts]))
         floor = least[order][np.cumsum(groups) - groups + np.minimum(spare, groups - 1)]
         keep = rest_n >= floor[row]
-        label = ((band[rows][row] << 40) + inner).astype(np.uint64)
-        found.append(mix(mix(rest + np.uint64(1)) ^ mix(label))[keep])
+        found.append(signature[keep])
         owner.append(rows[row[keep]])
     return np.concatenate(found), np.concatenate(owner)
 
@@ -137,13 +134,30 @@ def _digests(width: int):
             for lo, hi, data, offsets in text_groups(batch.column(1)):
                 sets, counts = shingle_sets(data, offsets, width)
                 keys = set_keys(sets, counts)
-                common = [common_shingles(sets, counts, keys).view(np.int64), *[None] * (hi - lo - 1)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[lo:hi], pa.array(counts.astype(np.int64)), pa.array(keys, mask=counts == 0),
-                     pa.array(common, pa.list_(pa.int64()))], names=["doc_id", "n_shingles", "node", "common"])
+                    [batch.column(0)[lo:hi], pa.array(counts.astype(np.int64)), pa.array(keys, mask=counts == 0)],
+                    names=["doc_id", "n_shingles", "node"])
+    return run
+
+
+def _shingles(width: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, data, offsets in text_groups(batch.column(0)):
+                yield pa.RecordBatch.from_arrays([pa.array(shingle_sets(data, offsets, width)[0].view(np.int64))], names=["shingle"])
     return run
 
 
+def common_shingles(texts: DataFrame, n_texts: int, width: int) -> np.ndarray:
+    """Shingles that many different texts have, such as those of notices and quoted
+    passages, sorted.  They are counted in a sample, as they only make the join faster."""
+    share = 1 + n_texts // COMMON_TEXTS
+    some = texts.where(F.pmod(F.xxhash64("text"), F.lit(share)) == 0).dropDuplicates(["text"])
+    found = (some.mapInArrow(_shingles(width), "shingle long").groupBy("shingle").count()
+                 .where(F.col("count") >= COMMON).select("shingle").toArrow())
+    return np.sort(found.column(0).to_numpy().view(np.uint64))
+
+
 def _signed(width: int, percent: int, common: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # sets of this task: copies send nothing more
@@ -279,12 +293,8 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     plain = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     id_type = plain.schema["doc_id"].dataType.simpleString()
     digests = stage(plain.mapInArrow(
-        _digests(words), f"doc_id {id_type}, n_shingles long, node long, common array<long>"), "digests")
-    groups = digests.where("common is not null")
-    often = (groups.select(F.explode("common").alias("shingle")).groupBy("shingle").count()
-                   .where(F.col("count") >= groups.count() / 10).select("shingle").collect())
-    common = np.sort(np.array([r[0] for r in often], dtype=np.int64).view(np.uint64))
-    digests = digests.drop("common")
+        _digests(words), f"doc_id {id_type}, n_shingles long, node long"), "digests")
+    common = common_shingles(plain.select("text"), digests.count(), words)
     by_signature = Window.partitionBy("signature")
     shared = stage(
         plain.select("text").mapInArrow(_signed(words, percent, common), "signature long, node long")
@@ -317,7 +327,8 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     closest = stars.where(F.col("n") >= FAMILY_SHARES).groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b"))
     stars = stars.where(F.col("bucket") >= LARGE_BUCKET).select("a", "b").union(closest)
     families = connected_components(stars)
-    sizes = families.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS).alias("blocks"))
+    sizes = families.join(texts.select("node", "size"), "node").groupBy("root").agg(
+        F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks"))
     block = F.pmod(F.xxhash64("node"), F.col("blocks"))
     cells = (texts.select("node", "text").join(families.join(sizes, "root"), "node").withColumn("one", block)
                   .withColumn("two", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))

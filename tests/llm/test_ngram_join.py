@@ -107,3 +107,13 @@ def test_bits_never_rule_out_a_link():
             assert ngram_join.least_difference(ngram_join.bit_set(two), ngram_join.bit_set(two)) == 0
     unrelated = [ngram_join.bit_set(rng.integers(0, 1 << 63, 400, dtype=np.uint64)) for _ in range(2)]
     assert ngram_join.least_difference(*unrelated) > 0.25 * 400
+
+
+def test_unrelated_texts_share_few_signatures():
+    """Signatures of places where texts have no words used to gather unrelated texts."""
+    rng = np.random.default_rng(1)
+    for size in (100, 310, 640):
+        counts = rng.integers(size, size + 25, 3000)
+        sets = rng.integers(0, 1 << 63, counts.sum()).astype(np.uint64)
+        _, times = np.unique(signatures(sets, counts, 80)[0], return_counts=True)
+        assert times.max() < 32
