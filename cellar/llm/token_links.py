@@ -31,6 +31,9 @@ BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LONG_SPACE = re.compile(r"\s{10000}")
 
+# Rows of many MB: a task writes and reads a few of them at a time, not a hundred.
+FEW_LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.block.size": str(32 << 20)}
+
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 
 
@@ -274,7 +277,7 @@ def link_tokens(docs: DataFrame, first: str | None = None, second: str | None =
     blocks = stage(plain.mapInArrow(
         _blocks(first, second, digest),
         f"block string, doc_id array<{kind}>, {of_documents}, groups array<string>, own array<long>, "
-        "pair array<long>, links array<long>, place array<int>, times array<long>"), "token-links")
+        "pair array<long>, links array<long>, place array<int>, times array<long>"), "token-links", **FEW_LARGE_ROWS)
     pairs = blocks.select(F.col("block").alias("of"), F.posexplode(F.arrays_zip("pair", "links")).alias("at", "x")).select(
         "of", "at", "x.pair", "x.links")
     counts = stage(pairs.groupBy("pair").agg(F.sum("links").alias("count")), "token-pairs").withColumn(

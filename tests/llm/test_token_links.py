@@ -5,13 +5,15 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from cellar.llm import token_links
-from cellar.llm.token_links import link_tokens
+from cellar.llm.staging import stage
+from cellar.llm.token_links import FEW_LARGE_ROWS, link_tokens
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 
@@ -84,3 +86,10 @@ def test_no_documents_and_repeated_or_null_ids(spark):
     assert sorted(str(r["doc_id"]) for r in rows) == ["7", "7", "None"]
     assert {(r["n_links"], r["n_best"], r["count_sum"]) for r in rows} == {(2, 2, 6)}
     assert link_tokens(docs.where(F.lit(False))).collect() == []
+
+
+def test_large_rows_are_written_a_few_at_a_time(spark):
+    """Writers and readers hold a whole row group in memory, which had at least 100 rows."""
+    large = spark.range(0, 12, 1, 1).selectExpr("transform(sequence(1, 1000000), i -> xxhash64(i, id)) AS x")
+    path, = stage(large, "large-rows", **FEW_LARGE_ROWS).inputFiles()
+    assert pq.ParquetFile(path.removeprefix("file://")).metadata.num_row_groups >= 3
