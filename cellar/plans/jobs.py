@@ -19,7 +19,7 @@ from cellar.plans import cells as cell_queries
 from cellar.plans import line_jobs as lj
 from cellar.plans.adult_lines import PROJECTION_FIELDS as ADULT_PROJECTION
 from cellar.plans.loads import WINE_LOAD_KEY_DESIGN_SQL as L_SQL
-from cellar.plans.loads import IncrementalKeyDesignLoad, adult_cells, read_loaded_table, run_wine_load
+from cellar.plans.loads import IncrementalKeyDesignLoad, adult_cells, read_loaded_table, run_wine_load, runs_per_batch
 from cellar.plans.wine_lines import PROJECTION_FIELDS as WINE_PROJECTION
 from cellar.schemas import ADULT_FIELDS, WINE_FIELDS
 from cellar.session import scratch_path
@@ -212,11 +212,12 @@ WINE_LOAD_SCAN_ALL_SQL = (
 
 
 def wine_incremental_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the wine records run by run, stop after two runs and load on, then print the
+    """Load the wine records a few runs at a time, stop after two batches and load on, then print the
     type, region and flav of the type_3 rows of region 0 with a counter from 1 up to 5 as text."""
     table, records = scratch_path(spark, "wine-incremental"), read_table(spark, data_dir, "wine_records")
-    IncrementalKeyDesignLoad(spark, records, table).run(max_batches=2)
-    IncrementalKeyDesignLoad(spark, records, table, runs_per_batch=4).run()
+    runs = runs_per_batch(records)
+    IncrementalKeyDesignLoad(spark, records, table, runs).run(max_batches=2)
+    IncrementalKeyDesignLoad(spark, records, table, runs).run()
     return scan_table(spark, "range", table, start="type_3-0-1", stop="type_3-0-5", families=["q1"], prefix=["type_3", "0"])
 
 

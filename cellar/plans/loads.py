@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import logging
+import math
 import uuid
 from dataclasses import dataclass
 
@@ -35,6 +36,8 @@ log = logging.getLogger(__name__)
 
 LAYOUTS = ("plain", "vertical", "key_design")
 ADULT_PLAIN_FAMILIES = {f: "all" for f in ADULT_FIELDS}
+# Batches of a whole incremental load.
+LOAD_BATCHES = 8
 
 
 def ranked_records(records: DataFrame, fields: list[str]) -> DataFrame:
@@ -215,7 +218,8 @@ class IncrementalKeyDesignLoad:
         last = batch.agg(F.max(F.struct("run_id", "run_pos")).alias("m")).first()["m"]
         fresh = distinct_records(batch).select("seq_no", *WINE_FIELDS)
         if state["batch"] >= 0:
-            loaded = self._committed("keys", self.KEY_SCHEMA).select("seq_no")
+            # Merged, since all loaded keys would pass through the driver to be broadcast.
+            loaded = self._committed("keys", self.KEY_SCHEMA).select("seq_no").hint("merge")
             fresh = fresh.join(loaded, "seq_no", "left_anti")
         n_batch = state["batch"] + 1
         attempt = uuid.uuid4().hex
@@ -257,6 +261,15 @@ class IncrementalKeyDesignLoad:
         return self._committed("cells", self.CELL_SCHEMA).drop("batch", "attempt")
 
 
+def runs_per_batch(records: DataFrame, batches: int = LOAD_BATCHES) -> int:
+    """Runs to load at a time, so that all of them take at most ``batches`` batches.
+
+    Each batch looks at the keys of those before it, so a number of batches that
+    grows with the runs would make the work grow with its square.
+    """
+    return max(1, math.ceil(records.select("run_id").distinct().count() / batches))
+
+
 def read_loaded_table(spark: SparkSession, table: str) -> DataFrame:
     """Cells of a keyed table, whether it was loaded at once or in batches.
     Filters on families and keys reach the files of both."""
@@ -265,9 +278,9 @@ def read_loaded_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 def wine_load_restart_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the incremental composite-key load to the end, one run per batch,
+    """Run the incremental composite-key load to the end, a few runs per batch,
     into a new table under the shared folder, and return its cells."""
-    load = IncrementalKeyDesignLoad(spark, read_table(spark, data_dir, "wine_records"),
-                                    scratch_path(spark, "wine-incremental"))
+    records = read_table(spark, data_dir, "wine_records")
+    load = IncrementalKeyDesignLoad(spark, records, scratch_path(spark, "wine-incremental"), runs_per_batch(records))
     load.run()
     return load.cells().select("row_key", "family", "qualifier", "value")

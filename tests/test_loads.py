@@ -105,3 +105,9 @@ def test_out_of_order_record_is_refused(spark, records, tmp_out):
     load = loads.IncrementalKeyDesignLoad(spark, shuffled, f"{tmp_out}/bad")
     with pytest.raises(RuntimeError, match="renumber"):
         load.run()
+
+
+def test_many_runs_load_in_few_batches(spark):
+    """A batch for each run would read the keys of all batches before it, run after run."""
+    for runs, per_batch in [(0, 1), (5, 1), (8, 1), (9, 2), (4_000, 500)]:
+        assert loads.runs_per_batch(spark.range(2 * runs).selectExpr("id div 2 AS run_id")) == per_batch
