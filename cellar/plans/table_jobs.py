@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellar.functions.text import piece, split_pieces
+from cellar.functions.text import parse_int, piece, split_pieces
 from cellar.operators import history, keyed
 from cellar.plans.cells import CELL_UPSERT_SQL, distinct_puts, merged_table, split_puts
 from cellar.plans.sql_text import sql_decimal, sql_int
@@ -115,6 +115,14 @@ FROM cells JOIN numbered ON cells.row_key = old_row_key"""
 
 # Appending -------------------------------------------------------------------------
 
+def field_texts(region) -> list:
+    """The text of every field of a ``line`` as its cell holds it."""
+    pieces = split_pieces("line")
+    text = {name: piece(pieces, n) if name == "type" else F.trim(piece(pieces, n)) for n, name in enumerate(WINE_FIELDS)}
+    text["region"] = region.cast("string")
+    return [value.alias(name) for name, value in text.items()]
+
+
 def loadable_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Wine lines whose fields can become cells under a composite key, as ``rec_key, line``
     and the text of every field, and the others with a reason."""
@@ -122,10 +130,7 @@ def loadable_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     usable_key = (F.col("type") != "") & ~F.col("type").contains("-") & (F.coalesce("region", F.lit(-1)) >= 0)
     reason = F.when((F.col("reason") == "ok") & ~usable_key, "bad_key").otherwise(F.col("reason"))
     tagged = tagged.select("rec_key", "line", "region", reason.alias("reason"))
-    pieces = split_pieces("line")
-    text = {name: piece(pieces, n) if name == "type" else F.trim(piece(pieces, n)) for n, name in enumerate(WINE_FIELDS)}
-    text["region"] = F.col("region").cast("string")
-    good = tagged.where(F.col("reason") == "ok").select("rec_key", "line", *[value.alias(name) for name, value in text.items()])
+    good = tagged.where(F.col("reason") == "ok").select("rec_key", "line", *field_texts(F.col("region")))
     return good, tagged.where(F.col("reason") != "ok").select("rec_key", "line", "reason")
 
 
@@ -145,16 +150,17 @@ def append_lines(lines: DataFrame, table: str, quarantine: str) -> DataFrame:
     """
     good, bad = loadable_lines(lines)
     bad.write.mode("error").parquet(quarantine)
-    # Equal lines are counted, then numbered one by one.
-    counted = good.groupBy(*good.columns).agg(F.count(F.lit(1)).alias("copies"))
+    # Equal lines are counted, then numbered one by one.  Their fields are cut out last.
+    counted = good.groupBy("rec_key", "line").agg(F.count(F.lit(1)).alias("copies"))
     each = staged(counted.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).drop("copies"), "new-lines")
     start = next_counter(keyed.read_keyed_table(lines.sparkSession, table))
     numbered = keyed.dense_index(each, ["rec_key", "line", "copy"], start, "counter")
-    keys = numbered.withColumn("key", keyed.composite_key(["type", "region", "counter"]))
-    cells = staged(keyed.to_cells(keys, "key", WINE_VERTICAL_FAMILIES), "new-cells")
-    (cells.withColumn("version", F.localtimestamp()).repartitionByRange("row_key")
+    fields = numbered.select("counter", *field_texts(parse_int(piece(split_pieces("line"), 1))))
+    keys = staged(fields.withColumn("key", keyed.composite_key(["type", "region", "counter"])).drop("counter"), "new-rows")
+    # Whole rows move to their key range and become cells there.
+    (keyed.to_cells(keys.repartitionByRange("key"), "key", WINE_VERTICAL_FAMILIES).withColumn("version", F.localtimestamp())
           .sortWithinPartitions("family", "row_key", "qualifier").write.mode("append").partitionBy("family").parquet(table))
-    return cells
+    return keyed.to_cells(keys, "key", WINE_VERTICAL_FAMILIES)
 
 
 def wine_lines_append_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -165,6 +165,8 @@ def test_appended_lines_get_new_numbers(spark, odd_wine, tmp_out):
         added = table_jobs.append_lines(odd_wine.unionByName(odd_wine.where("rec_key = 'k3'")), f"{tmp_out}/table", f"{tmp_out}/bad{n}")
         keys = {r["row_key"] for r in added.select("row_key").distinct().collect()}
         assert sorted(int(k.rsplit("-", 1)[1]) for k in keys) == list(range(start, start + 10))
+        # Written once as cells, in the table; besides, one row for each line.
+        assert spark.read.parquet(*added.inputFiles()).count() == 10
     table = keyed.read_keyed_table(spark, f"{tmp_out}/table")
     assert rows(table.where("version < '2026-01-02'")) == rows(stored)
     assert table.select("row_key").distinct().count() == 22
