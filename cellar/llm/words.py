@@ -13,9 +13,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Texts handled together, in bytes; one longer text forms a group of its own,
-# and its bytes are hashed in segments of this size.
-GROUP_BYTES = 1 << 22
+# Texts handled together, in bytes; a task needs about 40 times as much memory.
+# One longer text forms a group of its own, and its bytes are hashed in segments
+# of this size.
+GROUP_BYTES = 1 << 20
 
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True

@@ -2,12 +2,14 @@
 
 import random
 import re
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from cellar.llm import ngram_join
+from cellar.llm import ngram_join, words
 from cellar.llm.components import connected_components
 from cellar.llm.ngram_join import near_duplicate_classes, signatures
 
@@ -117,3 +119,17 @@ def test_unrelated_texts_share_few_signatures():
         sets = rng.integers(0, 1 << 63, counts.sum()).astype(np.uint64)
         _, times = np.unique(signatures(sets, counts, 80)[0], return_counts=True)
         assert times.max() < 32
+
+
+def test_signatures_take_little_memory(monkeypatch):
+    """A task signs its texts a few at a time, however many a batch brings."""
+    monkeypatch.setattr(words, "_POWER_CACHE", {})
+    # 11 MB of texts, made up for the test.
+    texts = pa.array([" ".join(f"w{k}x{i}" for i in range(300)) for k in range(4_000)])
+    tracemalloc.start()
+    try:
+        for _ in ngram_join._signed(5, 80, np.zeros(0, np.uint64))(iter([pa.RecordBatch.from_arrays([texts], names=["text"])])):
+            pass
+        assert tracemalloc.get_traced_memory()[1] < 80_000_000
+    finally:
+        tracemalloc.stop()
