@@ -118,3 +118,14 @@ def test_empty_side_gives_no_pairs(small_wine):
                            "region").count() == 0
     assert tuple(lj.side_counts(small_wine, WINE_FIELDS, "type", "type_1", "type_9").first()) == (
         3, 0, 0)
+
+
+def test_rows_of_a_hot_key_are_sent_a_bounded_number_of_times(spark):
+    """However many pairs a key has, its rows aren't copied for more than so many tasks."""
+    counts = spark.createDataFrame(
+        [(k, n, m, n * m) for k, (n, m) in enumerate([(10_000, 10_000), (10**6, 10**6), (10**9, 3), (3, 10**9)])],
+        "k long, left_rows long, right_rows long, pairs long")
+    plan = {r["k"]: (r["_ls"], r["_rs"]) for r in rel._salt_plan(counts, 5_000_000).collect()}
+    assert plan[0] == (4, 5)
+    assert plan[1] == (8, 8)
+    assert all(max(parts) <= 8 for parts in plan.values())
