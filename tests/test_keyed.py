@@ -141,3 +141,10 @@ def test_split_families_row_form(small_records):
     assert len(rows.schema["others"].dataType.fieldNames()) == 12
     k6 = rows.where("row_key = 'k6'").first()
     assert (k6.q1.type, k6.q1.region, k6.q1.flav) == ("type_3", 0, 0.4)
+
+
+def test_dense_index_keeps_positions_off_the_driver(spark):
+    found = keyed.dense_index(spark.range(100).withColumn("half", F.expr("id div 2")), ["id"])
+    assert [tuple(r) for r in found.orderBy("id").collect()] == [(k, k // 2, k) for k in range(100)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [id" in plan
