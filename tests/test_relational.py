@@ -54,6 +54,18 @@ def test_cartesian_product(small_wine):
     assert tuple(counts) == (3, 2, 6)
 
 
+def test_product_deals_its_pairs_evenly(spark):
+    left = spark.range(1000).withColumnRenamed("id", "l")
+    right = spark.range(2000).withColumnRenamed("id", "r")
+    pairs = rel.cartesian_product(left, right, pairs_per_task=100_000)
+    tasks = pairs.groupBy(F.spark_partition_id()).agg(
+        F.count("*").alias("n"), F.sum(F.col("l") * 2000 + F.col("r")).alias("s")).collect()
+    assert len(tasks) == 20 and max(t.n for t in tasks) <= 120_000
+    # Every number below 2,000,000 stands for one pair.
+    assert sum(t.n for t in tasks) == 2_000_000
+    assert sum(t.s for t in tasks) == sum(range(2_000_000))
+
+
 def test_equi_join_on_region(small_wine, odd_wine):
     got = rows(lj.equi_join_on(small_wine, WINE_FIELDS, "type", "type_1", "type_2", "region")
                .select("left_key", "right_key", "region"))
