wine_lines_append_job: size key ranges by the cells to sort

Symptom: loading 4.3 million lines (0.55 GB of tables, 4 cores, 4 GB heap) spilled 828 MB to disk, 1,500 MB per GB.
Evidence: all of it came from the last sort. Its 10 tasks were sized by the 589 MB of whole rows that were moved, but each row becomes 15 cells before the sort; a task held up to 570 MB and 3,926 MB left memory in all.
Fix: the number of key ranges follows from the number of new cells, about a million for each task, so it grows with the load and tasks do not.
Effect: at 1 GB of input CPU 1312 -> 1284 s, shuffle 4.55 -> 4.56 GB, spill 1.42 -> 0.00 GB, read 5.81 -> 5.81 GB, longest task 26 -> 15 s, peak JVM execution memory of a task 940 -> 168 MB; at 6 GB of input CPU 5856 -> 4470 s, shuffle 27.29 -> 27.24 GB, spill 11.21 -> 0.00 GB, read 34.95 -> 34.96 GB, longest task 25 -> 19 s, peak JVM execution memory of a task 973 -> 403 MB; with hot keys, at 1 GB of input CPU 1297 -> 1031 s, shuffle 4.55 -> 4.56 GB, spill 1.54 -> 0.00 GB, read 5.81 -> 5.81 GB, longest task 28 -> 14 s, peak JVM execution memory of a task 940 -> 168 MB.

@@ -3,6 +3,8 @@ its split into key ranges, and a copy under keys that match its current content.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from cellar.sources import delimited
 from cellar.sources.tables import read_table
 
 KEY_RANGES = 16
+# New cells that a task sorts, about: some 150 MB.
+SORTED_CELLS = 1_000_000
 REKEYED = [*keyed.CELL_KEY, "value", "version", "old_row_key"]
 
 
@@ -157,8 +161,10 @@ def append_lines(lines: DataFrame, table: str, quarantine: str) -> DataFrame:
     numbered = keyed.dense_index(each, ["rec_key", "line", "copy"], start, "counter")
     fields = numbered.select("counter", *field_texts(parse_int(piece(split_pieces("line"), 1))))
     keys = staged(fields.withColumn("key", keyed.composite_key(["type", "region", "counter"])).drop("counter"), "new-rows")
-    # Whole rows move to their key range and become cells there.
-    (keyed.to_cells(keys.repartitionByRange("key"), "key", WINE_VERTICAL_FAMILIES).withColumn("version", F.localtimestamp())
+    # Whole rows move to their key range and become cells there.  These take many times the
+    # bytes that were moved, so the cells, not the bytes, tell how many ranges are needed.
+    ranges = math.ceil(keys.count() * len(WINE_VERTICAL_FAMILIES) / SORTED_CELLS) or 1
+    (keyed.to_cells(keys.repartitionByRange(ranges, "key"), "key", WINE_VERTICAL_FAMILIES).withColumn("version", F.localtimestamp())
           .sortWithinPartitions("family", "row_key", "qualifier").write.mode("append").partitionBy("family").parquet(table))
     return keyed.to_cells(keys, "key", WINE_VERTICAL_FAMILIES)
 

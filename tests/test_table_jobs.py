@@ -173,3 +173,15 @@ def test_appended_lines_get_new_numbers(spark, odd_wine, tmp_out):
     reasons = {r["rec_key"]: r["reason"] for r in spark.read.parquet(f"{tmp_out}/bad1").collect()}
     assert reasons == {"o1": "null_line", "o2": "too_few_fields", "o3": "too_few_fields", "o5": "bad_measure",
                        "o6": "bad_measure", "o7": "bad_region", "o8": "bad_measure"}
+
+
+def test_new_cells_are_sorted_in_tasks_of_bounded_size(spark, small_wine, tmp_out, monkeypatch):
+    """Lines are small when they move and many times larger as cells, so their bytes would put too many in a task."""
+    keyed.write_keyed_table(spark.createDataFrame([("type_1-0-0", "q1", "type", "type_1", HOUR[0])], CELLS), f"{tmp_out}/table")
+    monkeypatch.setattr(table_jobs, "SORTED_CELLS", 3 * 15)
+    added = table_jobs.append_lines(small_wine, f"{tmp_out}/table", f"{tmp_out}/bad")
+    written = keyed.read_keyed_table(spark, f"{tmp_out}/table").where("family = 'others'")
+    assert len(spark.read.parquet(f"{tmp_out}/table/family=others").inputFiles()) == 3
+    assert rows(written.drop("version")) == rows(added.where("family = 'others'"))
+    none = table_jobs.append_lines(small_wine.limit(0), f"{tmp_out}/table", f"{tmp_out}/bad-none")
+    assert none.count() == 0 and keyed.read_keyed_table(spark, f"{tmp_out}/table").count() == 1 + 8 * 15
